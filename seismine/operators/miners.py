@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from seismine.functions.labels import FAMILIES, family_of
 from seismine.operators.support import count_all_subsets, count_itemsets, support_predicate
 from seismine.operators.transactions import group_sizes
+from seismine.session import materialize
 
 DEFAULT_POLICY = {
     "exhaustive": "floor_ge",
@@ -142,7 +143,7 @@ def levelwise(
     weighted = _persist(weighted)
     sizes = _persist(group_sizes(weighted, keys))
     level = _frequent(single_items(weighted, keys), sizes, keys, min_support, policy)
-    level = _persist(level.withColumn("level", F.lit(1)))
+    level = materialize(level.withColumn("level", F.lit(1)))
     levels = [level]
     for k in range(2, max_len + 1):
         frequent = level.where("frequent").select(*keys, "itemset")
@@ -155,7 +156,7 @@ def levelwise(
         else:
             raise ValueError("candidates must be 'union' or 'extension'")
         counted = count_itemsets(weighted, cands, keys, sizes=[k])
-        level = _persist(_frequent(counted, sizes, keys, min_support, policy).withColumn("level", F.lit(k)))
+        level = materialize(_frequent(counted, sizes, keys, min_support, policy).withColumn("level", F.lit(k)))
         levels.append(level)
     out = levels[0]
     for lv in levels[1:]:
@@ -200,31 +201,25 @@ def pattern_growth(
     while max_len is None or depth < max_len:
         depth += 1
         grown = projected.select(
-            *keys,
-            "prefix",
-            F.posexplode("suffix").alias("pos", "item"),
-            "suffix",
-            "weight",
+            *keys, "prefix", F.posexplode("suffix").alias("pos", "item"), "suffix", "weight"
         ).select(
             *keys,
             F.concat("prefix", F.array("item")).alias("itemset"),
             F.slice("suffix", F.col("pos") + 2, F.greatest(F.size("suffix") - F.col("pos") - 1, F.lit(0))).alias("suffix"),
             "weight",
         )
-        grown = _persist(grown)
-        counts = grown.groupBy(*keys, "itemset").agg(F.sum("weight").cast("bigint").alias("freq"))
-        frequent = _persist(_frequent(counts, sizes, keys, min_support, policy).where("frequent").drop("frequent"))
+        # Identical projections under the same prefix are merged before anything else.
+        merged = materialize(
+            grown.groupBy(*keys, "itemset", "suffix").agg(F.sum("weight").cast("bigint").alias("weight"))
+        )
+        counts = merged.groupBy(*keys, "itemset").agg(F.sum("weight").cast("bigint").alias("freq"))
+        frequent = materialize(_frequent(counts, sizes, keys, min_support, policy).where("frequent").drop("frequent"))
         if frequent.isEmpty():
             break
         found.append(frequent)
-        projected = _persist(
-            grown.where(F.size("suffix") > 0)
-            .join(frequent.select(*keys, "itemset"), [*keys, "itemset"], "left_semi")
-            .groupBy(*keys, F.col("itemset").alias("prefix"), "suffix")
-            .agg(F.sum("weight").cast("bigint").alias("weight"))
-        )
-        if projected.isEmpty():
-            break
+        projected = merged.where(F.size("suffix") > 0).join(
+            frequent.select(*keys, "itemset"), [*keys, "itemset"], "left_semi"
+        ).select(*keys, F.col("itemset").alias("prefix"), "suffix", "weight")
     if not found:
         return sizes.where(F.lit(False)).select(
             *keys, F.array().cast("array<string>").alias("itemset"), F.lit(0).cast("bigint").alias("freq")
