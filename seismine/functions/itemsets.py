@@ -17,7 +17,7 @@ EMPTY_ITEMSET = F.array().cast("array<string>")
 
 def normalize(items: Column) -> Column:
     """Sorted, duplicate-free, NULL-free copy of an array."""
-    return F.array_sort(F.array_distinct(F.filter(items, lambda x: x.isNotNull())))
+    return F.sort_array(F.array_distinct(F.filter(items, lambda x: x.isNotNull())))
 
 
 def combinations(items: Column, k: int) -> Column:
@@ -59,15 +59,15 @@ def contains_all(container: Column, itemset: Column) -> Column:
 
 def union(a: Column, b: Column) -> Column:
     """Sorted union of two itemsets."""
-    return F.array_sort(F.array_union(a, b))
+    return F.sort_array(F.array_union(a, b))
 
 
 def render(itemset: Column) -> Column:
     """Items sorted ascending and joined by ', ', the text form used in rule files."""
-    return F.array_join(F.array_sort(itemset), ", ")
+    return F.array_join(F.sort_array(itemset), ", ")
 
 
 def parse_item_list(text: Column) -> Column:
     """Split comma-separated item text into an itemset: items trimmed, empty ones dropped."""
     parts = F.transform(F.split(text, ","), lambda x: F.regexp_replace(x, r"^\s+|\s+$", ""))
-    return F.array_sort(F.array_distinct(F.filter(parts, lambda x: x != "")))
+    return F.sort_array(F.array_distinct(F.filter(parts, lambda x: x != "")))

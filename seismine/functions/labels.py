@@ -67,7 +67,7 @@ def with_labels(events: DataFrame) -> DataFrame:
 def label_items(events: DataFrame) -> Column:
     """The sorted array of an event's four labels (its transaction)."""
     lat, lon = F.col("latitude"), F.col("longitude")
-    return F.array_sort(
+    return F.sort_array(
         F.array(
             hemisphere(lat),
             quadrant(lat, lon),

@@ -4,10 +4,10 @@ Two methods:
 
 * ``lloyd_1d`` is reproducible: values are quantized (``x = round(mag * 100)``) and reduced to a
   histogram ``(fit keys, x, weight)``, whose size is bounded by the value range, not by the row
-  count. Centers start evenly spread over ``[lo, hi]``; each round is one Spark aggregation of
-  exact integer sums over that histogram, and only the ``k`` centers of each fit return to the
-  driver. Ties go to the lower center and empty clusters are dropped. Many fits (datasets, or
-  every ``k`` of an elbow sweep) run together, keyed by their fit columns.
+  count. Centers start evenly spread over ``[lo, hi]``; each round assigns bins to the nearest
+  center and moves centers to their clusters' means from exact integer sums. Ties go to the
+  lower center and empty clusters are dropped. Many fits (datasets, or every ``k`` of an elbow
+  sweep) run together, keyed by their fit columns.
 * ``mllib_kmeans`` fits ``pyspark.ml`` k-means (k-means|| initialization, seeded) on the distinct
   values weighted by their counts, which is the same objective as fitting every row.
 
@@ -24,6 +24,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from seismine.session import materialize
+
 # Fits (and so model rows) above this count are joined without a broadcast hint.
 BROADCAST_MODEL_ROWS = 100_000
 
@@ -62,6 +64,27 @@ def with_model(df: DataFrame, model: DataFrame, keys: Sequence[str], model_rows:
     return df.join(F.broadcast(model) if small else model, list(keys))
 
 
+def lloyd_round(centers: Column, bins: Column) -> Column:
+    """One Lloyd round on a histogram ``bins`` (array of ``(x, w)``) given sorted ``centers``.
+
+    Every bin goes to its nearest center (ties to the lower one); each center with members
+    moves to the weighted mean of its bins, computed from exact integer sums with one division;
+    centers without members are dropped. Built-in array functions only.
+    """
+    tagged = F.transform(bins, lambda b: F.struct(b["x"].alias("x"), b["w"].alias("w"), nearest_index(b["x"], centers).alias("i")))
+    zero = F.struct(F.lit(0).cast("long").alias("sx"), F.lit(0).cast("long").alias("sw"))
+    sums = F.transform(
+        F.sequence(F.lit(0), F.size(centers) - 1),
+        lambda j: F.aggregate(
+            F.filter(tagged, lambda t: t["i"] == j),
+            zero,
+            lambda acc, t: F.struct((acc["sx"] + t["x"] * t["w"]).alias("sx"), (acc["sw"] + t["w"]).alias("sw")),
+        ),
+    )
+    kept = F.filter(sums, lambda s: s["sw"] > 0)
+    return F.transform(kept, lambda s: s["sx"].cast("double") / s["sw"].cast("double"))
+
+
 def lloyd_1d(
     hist: DataFrame,
     keys: Sequence[str],
@@ -72,36 +95,31 @@ def lloyd_1d(
 
     ``k`` is a number, or the name of a key column holding each fit's ``k``. Returns the model
     ``(keys, centers)`` with centers in units of ``x``, sorted ascending, and the number of fits.
+
+    Each fit's histogram is gathered into one array of bins; it has one bin per distinct
+    quantized value, so its size is bounded by the value range (a few thousand bins for
+    magnitudes in hundredths), whatever the row count. The rounds then run as built-in array
+    functions inside one task per fit, in a single stage. A round at a fixed point reproduces
+    its input, so running all ``max_rounds`` gives the same centers as stopping once they stop
+    changing. The model is checkpointed; only its row count returns to the driver.
     """
-    spark = hist.sparkSession
     keys = list(keys)
-    hist = hist.persist(StorageLevel.MEMORY_AND_DISK)
     k_col = F.col(k) if isinstance(k, str) else F.lit(int(k))
-    bounds = hist.groupBy(*keys).agg(F.min("x").alias("lo"), F.max("x").alias("hi"), F.first(k_col).alias("k"))
-    centers: dict[tuple, list[float]] = {}
-    for row in bounds.collect():
-        lo, hi, kk = int(row["lo"]), int(row["hi"]), int(row["k"])
-        key = tuple(row[c] for c in keys)
-        centers[key] = sorted(lo + (2 * j + 1) * float(hi - lo) / (2 * kk) for j in range(kk))
-    key_types = [hist.schema[c].dataType for c in keys]
-    for _ in range(max_rounds):
-        model = _model_frame(spark, keys, key_types, centers)
-        assigned = with_model(hist, model, keys, len(centers)).select(
-            *keys, nearest_index(F.col("x"), F.col("centers")).alias("i"), "x", "weight"
-        )
-        sums = assigned.groupBy(*keys, "i").agg(
-            (F.sum(F.col("x") * F.col("weight")).cast("double") / F.sum("weight").cast("double")).alias("c")
-        )
-        updated: dict[tuple, list[tuple[int, float]]] = {}
-        for row in sums.collect():
-            updated.setdefault(tuple(row[c] for c in keys), []).append((row["i"], row["c"]))
-        new_centers = {key: [c for _, c in sorted(pairs)] for key, pairs in updated.items()}
-        converged = new_centers == centers
-        centers = new_centers
-        if converged:
-            break
-    hist.unpersist()
-    return _model_frame(spark, keys, key_types, centers), len(centers)
+    per_fit = hist.groupBy(*keys).agg(
+        F.min("x").alias("lo"),
+        F.max("x").alias("hi"),
+        F.first(k_col).cast("int").alias("n_centers"),
+        F.collect_list(F.struct(F.col("x").cast("long").alias("x"), F.col("weight").cast("long").alias("w"))).alias("bins"),
+    )
+    start = F.transform(
+        F.sequence(F.lit(0), F.col("n_centers") - 1),
+        lambda j: F.col("lo") + (2 * j + 1) * (F.col("hi") - F.col("lo")).cast("double") / (2 * F.col("n_centers")),
+    )
+    fitted = F.aggregate(
+        F.sequence(F.lit(1), F.lit(int(max_rounds))), start, lambda cs, _r: lloyd_round(cs, F.col("bins"))
+    )
+    model = materialize(per_fit.select(*keys, F.sort_array(fitted).alias("centers")))
+    return model, model.count()
 
 
 def centers_table(model: DataFrame, keys: Sequence[str], scale: float = 1.0) -> DataFrame:

@@ -86,7 +86,7 @@ def union_candidates(level: DataFrame, keys: Sequence[str], k: int) -> DataFrame
         level.select(*keys, "itemset")
         .join(items, keys)
         .where(~F.array_contains("itemset", F.col("item")))
-        .select(*keys, F.array_sort(F.concat("itemset", F.array("item"))).alias("itemset"))
+        .select(*keys, F.sort_array(F.concat("itemset", F.array("item"))).alias("itemset"))
     )
     return (
         extended.groupBy(*keys, "itemset")
@@ -119,7 +119,7 @@ def extension_candidates(
     used = F.transform("itemset", lambda x: family_of(x, families))
     return (
         level.select(*keys, "itemset", F.explode(F.filter(vocab, lambda v: ~F.array_contains(used, v["family"]))).alias("v"))
-        .select(*keys, F.array_sort(F.concat("itemset", F.array(F.col("v")["item"]))).alias("itemset"))
+        .select(*keys, F.sort_array(F.concat("itemset", F.array(F.col("v")["item"]))).alias("itemset"))
         .distinct()
     )
 
@@ -242,7 +242,7 @@ def mllib_fpgrowth(baskets: DataFrame, min_support: float, num_partitions: int |
     if num_partitions:
         fp = fp.setNumPartitions(num_partitions)
     model = fp.fit(baskets.select(F.array_distinct("items").alias("items")))
-    return model.freqItemsets.select(F.array_sort("items").alias("itemset"), F.col("freq").cast("bigint").alias("freq"))
+    return model.freqItemsets.select(F.sort_array("items").alias("itemset"), F.col("freq").cast("bigint").alias("freq"))
 
 
 def mine(weighted: DataFrame, keys: Sequence[str], method: str, min_support: float = 0.6,

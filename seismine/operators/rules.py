@@ -69,7 +69,7 @@ def score_rules(rules: DataFrame, weighted: DataFrame, keys: Sequence[str]) -> D
     ``accuracy`` is NULL when no transaction holds the antecedent.
     """
     keys = list(keys)
-    with_union = rules.withColumn("union_set", F.array_sort(F.array_union("antecedent", "consequent")))
+    with_union = rules.withColumn("union_set", F.sort_array(F.array_union("antecedent", "consequent")))
     needed = (
         with_union.select(*keys, F.col("antecedent").alias("itemset"))
         .unionByName(with_union.select(*keys, F.col("union_set").alias("itemset")))

@@ -74,11 +74,11 @@ def count_itemsets(
         candidates.select(*keys, F.explode("itemset").alias("item"))
         .distinct()
         .groupBy(*keys)
-        .agg(F.array_sort(F.collect_list("item")).alias("universe"))
+        .agg(F.sort_array(F.collect_list("item")).alias("universe"))
     )
     restricted = weighted.join(universe, keys, "left").select(
         *keys,
-        F.array_sort(F.array_intersect("items", F.coalesce("universe", F.array().cast("array<string>")))).alias("items"),
+        F.sort_array(F.array_intersect("items", F.coalesce("universe", F.array().cast("array<string>")))).alias("items"),
         "weight",
     )
     counts = (

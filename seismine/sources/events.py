@@ -86,11 +86,12 @@ def validation_report(lines: DataFrame) -> DataFrame:
 def write_events_csv(events: DataFrame, path: str) -> None:
     """Write events as header CSV, one folder per dataset, replacing earlier output.
 
-    Rows are clustered by dataset before the write so each folder gets few, large files.
+    Rows are range-partitioned by dataset and then position, so each folder gets few files and
+    a large dataset is still written by several tasks.
     """
     (
         events.select("dataset", *EVENT_COLUMNS)
-        .repartition("dataset")
+        .repartitionByRange("dataset", "latitude", "longitude")
         .write.mode("overwrite")
         .partitionBy("dataset")
         .option("header", True)
