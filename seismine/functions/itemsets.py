@@ -12,7 +12,9 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-EMPTY_ITEMSET = F.array().cast("array<string>")
+def empty_itemset() -> Column:
+    """The empty itemset literal."""
+    return F.array().cast("array<string>")
 
 
 def normalize(items: Column) -> Column:
@@ -29,7 +31,7 @@ def combinations(items: Column, k: int) -> Column:
     if k < 0:
         raise ValueError("k must be >= 0")
     if k == 0:
-        return F.array(EMPTY_ITEMSET)
+        return F.array(empty_itemset())
     combos = F.transform(items, lambda x: F.array(x))
     for _ in range(k - 1):
         combos = F.flatten(

@@ -222,7 +222,7 @@ def pattern_growth(
         ).select(*keys, F.col("itemset").alias("prefix"), "suffix", "weight")
     if not found:
         return sizes.where(F.lit(False)).select(
-            *keys, F.array().cast("array<string>").alias("itemset"), F.lit(0).cast("bigint").alias("freq")
+            *keys, F.array().cast("array<string>").alias("itemset"), F.col("n").alias("freq")
         )
     out = found[0]
     for f in found[1:]:

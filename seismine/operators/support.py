@@ -67,9 +67,7 @@ def count_itemsets(
     keys = list(keys)
     if sizes is None:
         sizes = [r[0] for r in candidates.select(F.size("itemset")).distinct().collect()]
-    sizes = sorted(set(int(s) for s in sizes))
-    if not sizes:
-        return candidates.withColumn("freq", F.lit(0).cast("bigint"))
+    sizes = sorted(set(int(s) for s in sizes)) or [0]
     universe = (
         candidates.select(*keys, F.explode("itemset").alias("item"))
         .distinct()

@@ -44,3 +44,12 @@ def weigh(transactions: DataFrame, keys: Sequence[str], weight: str | None = Non
 def group_sizes(weighted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``(keys, n)``: the number of transactions in each group."""
     return weighted.groupBy(*keys).agg(F.sum("weight").cast("bigint").alias("n"))
+
+
+def collect_baskets(pairs: DataFrame, basket_col: str, item_col: str) -> DataFrame:
+    """Baskets ``(basket_id, items)`` from ``(basket, item)`` rows: the sorted distinct non-NULL
+    items of each basket. Repeated rows add nothing; a basket holds only its own items."""
+    kept = pairs.where(F.col(item_col).isNotNull())
+    return kept.groupBy(F.col(basket_col).alias("basket_id")).agg(
+        F.sort_array(F.collect_set(item_col)).alias("items")
+    )

@@ -55,8 +55,7 @@ valid AS (
     AND mag IS NOT NULL AND year IS NOT NULL)"""
 
 # Valid lines with their four labels and sorted label set.
-LABELLED_LINES_CTE = f"""{VALID_LINES_CTE},
-labelled AS (
+LABELLED_FROM_VALID_CTE = """labelled AS (
   SELECT *, list_sort([hemisphere, quadrant, mag_band, depth_band]) AS items FROM (
     SELECT *,
       CASE WHEN latitude >= 0 THEN 'NH' ELSE 'SH' END AS hemisphere,
@@ -65,6 +64,8 @@ labelled AS (
       CASE WHEN mag < 5 THEN 'LOW_MAG' WHEN mag < 6 THEN 'MED_MAG' ELSE 'HIGH_MAG' END AS mag_band,
       CASE WHEN depth < 70 THEN 'LOW_DEPTH' WHEN depth < 300 THEN 'MED_DEPTH' ELSE 'HIGH_DEPTH' END AS depth_band
     FROM valid))"""
+LABELLED_LINES_CTE = f"""{VALID_LINES_CTE},
+{LABELLED_FROM_VALID_CTE}"""
 
 
 def lloyd_centers_cte(source: str, key: str = "dataset", k: int = 5, rounds: int = 20) -> str:
@@ -240,21 +241,26 @@ def kmeans_wssse(spark: SparkSession, data_dir: str) -> DataFrame:
     return _cost(seg.assigned_values(), seg.model, seg.keys, seg.center_scale)
 
 
-def kmeans_mllib(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
-    """Seeded ``pyspark.ml`` k-means (k = 5, 20 iterations) on magnitude per dataset, with each
-    segment's center and size and the dataset's cost."""
-    seg = segment_events(valid_events(spark, data_dir), method="mllib", seed=seed)
+def segment_report(seg) -> DataFrame:
+    """``(keys, segment, center, rows, wssse)``: each segment's center and size, and the fit's
+    cost (sum of squared magnitude distances to the assigned centers) on each of its rows."""
     assigned = seg.assigned_values()
-    sizes = assigned.groupBy("dataset", "segment").agg(F.sum("weight").cast("bigint").alias("rows"))
-    cost = _cost(assigned, seg.model, seg.keys, 1.0)
+    sizes = assigned.groupBy(*seg.keys, "segment").agg(F.sum("weight").cast("bigint").alias("rows"))
+    cost = _cost(assigned, seg.model, seg.keys, seg.center_scale)
     return (
         seg.centers()
-        .join(sizes, ["dataset", "segment"], "left")
-        .join(cost, "dataset")
-        .select("dataset", "segment", "center", F.coalesce("rows", F.lit(0).cast("bigint")).alias("rows"), "wssse")
+        .join(sizes, [*seg.keys, "segment"], "left")
+        .join(cost, seg.keys)
+        .select(*seg.keys, "segment", "center", F.coalesce("rows", F.lit(0).cast("bigint")).alias("rows"), "wssse")
     )
 
 
+def kmeans_mllib(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """Seeded ``pyspark.ml`` k-means (k = 5, 20 iterations) on magnitude per dataset, with each
+    segment's center and size and the dataset's cost."""
+    return segment_report(segment_events(valid_events(spark, data_dir), method="mllib", seed=seed))
+
+
 def kmeans_elbow(spark: SparkSession, data_dir: str, k_values=range(2, 11)) -> DataFrame:
     """Cost of the reproducible magnitude k-means for every k of ``k_values``, per dataset.
 

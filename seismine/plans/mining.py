@@ -371,3 +371,19 @@ def rescored_rules_sql(algorithm: str) -> str:
     """SQL of one algorithm's end-to-end rule job output ``(dataset, antecedent, consequent, accuracy)``."""
     return f"""WITH RECURSIVE {RESCORED_RULES_CTE}
 SELECT dataset, antecedent, consequent, accuracy FROM rescored WHERE algorithm = '{algorithm}'"""
+
+
+def unsegmented_itemsets(baskets: DataFrame, min_support: float, policy: str = "ceil_ge") -> DataFrame:
+    """Frequent itemsets of any size over all baskets ``(items)`` as one group: ``(itemset, freq)``.
+
+    Identical baskets are weighed together first, then mined by pattern growth.
+    """
+    weighted = weigh(baskets.select(F.lit(0).alias("group"), "items"), ["group"])
+    return pattern_growth(materialize(weighted), ["group"], min_support, policy).select("itemset", "freq")
+
+
+def unsegmented_single_consequent_rules(baskets: DataFrame, min_support: float, min_confidence: float) -> DataFrame:
+    """Rules ``S - {c} -> c`` over all baskets: ``(antecedent, consequent, confidence)``."""
+    frequent = unsegmented_itemsets(baskets, min_support).withColumn("group", F.lit(0))
+    rules = generate_rules(frequent, ["group"], min_confidence, single_consequent=True)
+    return rules.select("antecedent", F.col("consequent")[0].alias("consequent"), "confidence")

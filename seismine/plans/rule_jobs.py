@@ -28,8 +28,8 @@ from seismine.plans.events import valid_events
 from seismine.plans.mining import ALGORITHMS, SEGMENT_KEYS, rescore, segment_rules
 from seismine.plans.segmentation import Segmented, segment_events
 from seismine.session import materialize, output_root
-from seismine.sources.rulefiles import RULES_CSV_SCHEMA, read_rules_csv, write_rules_csv
-from seismine.sources.runlog import RUN_LOG_SCHEMA, append_run_log, read_run_log
+from seismine.sources.rulefiles import read_rules_csv, write_rules_csv
+from seismine.sources.runlog import append_run_log, read_run_log
 
 
 def run_rule_job(
@@ -60,12 +60,20 @@ def run_rule_job(
     return out
 
 
+def events_rule_job(spark: SparkSession, events: DataFrame, algorithms, output_dir: str,
+                    method: str = "lloyd", seed: int | None = 42) -> DataFrame:
+    """The rule job over decoded events ``(dataset, latitude, longitude, depth, mag, ...)``:
+    segment each dataset once, then mine, merge, re-score and write per algorithm."""
+    seg = segment_events(events, method=method, seed=seed)
+    return run_rule_job(spark, seg, list(algorithms), output_dir)
+
+
 def rule_job(spark: SparkSession, data_dir: str, algorithm: str, output_dir: str | None = None,
              method: str = "lloyd", seed: int | None = 42) -> DataFrame:
     """One algorithm's rule job over every dataset of ``quake_lines``."""
     output_dir = output_dir or f"{output_root(spark)}/rule_jobs"
-    seg = segment_events(valid_events(spark, data_dir), method=method, seed=seed)
-    return run_rule_job(spark, seg, [algorithm], output_dir).drop("algorithm")
+    events = valid_events(spark, data_dir)
+    return events_rule_job(spark, events, [algorithm], output_dir, method, seed).drop("algorithm")
 
 
 def rules_job_exhaustive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,8 +107,7 @@ def rules_job_mllib_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def rules_all_algorithms(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """All four algorithms on one shared segmentation of each dataset."""
     output_dir = output_dir or f"{output_root(spark)}/all_algorithms"
-    seg = segment_events(valid_events(spark, data_dir))
-    return run_rule_job(spark, seg, list(ALGORITHMS), output_dir)
+    return events_rule_job(spark, valid_events(spark, data_dir), ALGORITHMS, output_dir)
 
 
 def mining_time_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,10 +129,3 @@ def rules_csv_write(spark: SparkSession, data_dir: str) -> DataFrame:
     write_rules_csv(rules_rescored(spark, data_dir), path, ["algorithm", "dataset"])
     return read_rules_csv(spark, path).select("algorithm", "dataset", "antecedent", "consequent", "accuracy")
 
-
-__all__ = [
-    "RULES_CSV_SCHEMA",
-    "RUN_LOG_SCHEMA",
-    "run_rule_job",
-    "rule_job",
-]
