@@ -70,6 +70,14 @@ def output_root(spark: SparkSession) -> str:
     return shared_dir(spark).rstrip("/") + "/outputs"
 
 
+def source_key(data_dir: str) -> str:
+    """A short stable name for an input folder, so that tables and stream checkpoints kept for
+    one input are never merged with those of another."""
+    import hashlib
+
+    return hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the shared folder for one intermediate table."""
     return f"{shared_dir(spark).rstrip('/')}/stages/{name}-{uuid.uuid4().hex[:12]}"
