@@ -38,9 +38,25 @@ DEFAULT_POLICY = {
 }
 
 
-def _frequent(counted: DataFrame, sizes: DataFrame, keys: Sequence[str], min_support: float, policy: str) -> DataFrame:
+# Group-size tables (one row per group) up to this many rows are broadcast.
+BROADCAST_GROUPS = 100_000
+
+
+class GroupSizes:
+    """``(keys, n)`` per group, materialized once, with its row count known on the driver."""
+
+    def __init__(self, weighted: DataFrame, keys: Sequence[str]):
+        self.frame = materialize(group_sizes(weighted, keys))
+        self.rows = self.frame.count()
+
+    def side(self) -> DataFrame:
+        return F.broadcast(self.frame) if self.rows <= BROADCAST_GROUPS else self.frame
+
+
+def _frequent(counted: DataFrame, sizes, keys: Sequence[str], min_support: float, policy: str) -> DataFrame:
     """Add ``frequent`` (policy test against the group size ``n``)."""
-    joined = counted.join(sizes, list(keys))
+    side = sizes.side() if isinstance(sizes, GroupSizes) else sizes
+    joined = counted.join(side, list(keys))
     return joined.withColumn(
         "frequent", (F.col("freq") > 0) & support_predicate(F.col("freq"), F.col("n"), min_support, policy)
     ).drop("n")
@@ -50,6 +66,15 @@ def _persist(df: DataFrame) -> DataFrame:
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
+# Transactions with at most this many items list their k-subsets directly; wider ones are first
+# cut down to the items that occur in some candidate of their group.
+NARROW_WIDTH = 8
+
+
+def _max_width(weighted: DataFrame) -> int:
+    return weighted.agg(F.max(F.size("items"))).first()[0] or 0
+
+
 def single_items(weighted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``(keys, itemset, freq)`` for every item that occurs, as a one-item itemset."""
     exploded = weighted.select(*keys, F.explode("items").alias("item"), "weight")
@@ -68,26 +93,32 @@ def exhaustive(
     """Count every subset of size 1..max_len that occurs, then keep the frequent ones."""
     keys = list(keys)
     counted = count_all_subsets(weighted, keys, max_len)
-    flagged = _frequent(counted, group_sizes(weighted, keys), keys, min_support, policy)
+    flagged = _frequent(counted, GroupSizes(weighted, keys), keys, min_support, policy)
     return flagged.where("frequent").select(*keys, "itemset", "freq")
 
 
-def union_candidates(level: DataFrame, keys: Sequence[str], k: int) -> DataFrame:
+def union_candidates(level: DataFrame, keys: Sequence[str], k: int, groups: int | None = None) -> DataFrame:
     """Distinct size-k unions ``A ∪ B`` of two itemsets of a size-(k-1) level, per group.
 
     A size-k set U is such a union exactly when at least two of its (k-1)-subsets are in the
     level, and then every item of U occurs in the level. So each member is extended by each
     item of its group's level, and the extensions reached from two or more members are kept.
-    This needs one join with the level's items, not a join of the level with itself.
+    This needs no join of the level with itself: each group's distinct level items form one
+    row (they are frequent items, so there are at most max-basket-size / min-support of them),
+    and that one-row-per-group table is broadcast when ``groups`` shows it is small.
     """
     keys = list(keys)
-    items = level.select(*keys, F.explode("itemset").alias("item")).distinct()
-    extended = (
-        level.select(*keys, "itemset")
-        .join(items, keys)
-        .where(~F.array_contains("itemset", F.col("item")))
-        .select(*keys, F.sort_array(F.concat("itemset", F.array("item"))).alias("itemset"))
+    items = (
+        level.select(*keys, F.explode("itemset").alias("item"))
+        .groupBy(*keys)
+        .agg(F.collect_set("item").alias("level_items"))
     )
+    side = F.broadcast(items) if groups is not None and groups <= BROADCAST_GROUPS else items
+    extended = level.select(*keys, "itemset").join(side, keys).select(
+        *keys,
+        "itemset",
+        F.explode(F.array_except("level_items", "itemset")).alias("item"),
+    ).select(*keys, F.sort_array(F.concat("itemset", F.array("item"))).alias("itemset"))
     return (
         extended.groupBy(*keys, "itemset")
         .agg(F.count(F.lit(1)).alias("members"))
@@ -141,7 +172,8 @@ def levelwise(
     """
     keys = list(keys)
     weighted = _persist(weighted)
-    sizes = _persist(group_sizes(weighted, keys))
+    sizes = GroupSizes(weighted, keys)
+    narrow = _max_width(weighted) <= NARROW_WIDTH
     level = _frequent(single_items(weighted, keys), sizes, keys, min_support, policy)
     level = materialize(level.withColumn("level", F.lit(1)))
     levels = [level]
@@ -150,12 +182,12 @@ def levelwise(
         if frequent.isEmpty():
             break
         if candidates == "union":
-            cands = union_candidates(frequent, keys, k)
+            cands = union_candidates(frequent, keys, k, sizes.rows)
         elif candidates == "extension":
             cands = extension_candidates(frequent, keys, families)
         else:
             raise ValueError("candidates must be 'union' or 'extension'")
-        counted = count_itemsets(weighted, cands, keys, sizes=[k])
+        counted = count_itemsets(weighted, cands, keys, sizes=[k], restrict=not narrow)
         level = materialize(_frequent(counted, sizes, keys, min_support, policy).withColumn("level", F.lit(k)))
         levels.append(level)
     out = levels[0]
@@ -194,12 +226,12 @@ def pattern_growth(
     """
     keys = list(keys)
     weighted = _persist(weighted)
-    sizes = _persist(group_sizes(weighted, keys))
+    sizes = GroupSizes(weighted, keys)
     projected = weighted.select(*keys, F.array().cast("array<string>").alias("prefix"), F.col("items").alias("suffix"), "weight")
     found = []
-    depth = 0
-    while max_len is None or depth < max_len:
-        depth += 1
+    width = _max_width(weighted)
+    levels = width if max_len is None else min(width, max_len)
+    for depth in range(1, levels + 1):
         grown = projected.select(
             *keys, "prefix", F.posexplode("suffix").alias("pos", "item"), "suffix", "weight"
         ).select(
@@ -208,20 +240,18 @@ def pattern_growth(
             F.slice("suffix", F.col("pos") + 2, F.greatest(F.size("suffix") - F.col("pos") - 1, F.lit(0))).alias("suffix"),
             "weight",
         )
-        # Identical projections under the same prefix are merged before anything else.
+        # Identical projections under the same prefix are merged; the level is checkpointed once.
         merged = materialize(
             grown.groupBy(*keys, "itemset", "suffix").agg(F.sum("weight").cast("bigint").alias("weight"))
         )
         counts = merged.groupBy(*keys, "itemset").agg(F.sum("weight").cast("bigint").alias("freq"))
-        frequent = materialize(_frequent(counts, sizes, keys, min_support, policy).where("frequent").drop("frequent"))
-        if frequent.isEmpty():
-            break
+        frequent = _frequent(counts, sizes, keys, min_support, policy).where("frequent").drop("frequent")
         found.append(frequent)
         projected = merged.where(F.size("suffix") > 0).join(
             frequent.select(*keys, "itemset"), [*keys, "itemset"], "left_semi"
         ).select(*keys, F.col("itemset").alias("prefix"), "suffix", "weight")
     if not found:
-        return sizes.where(F.lit(False)).select(
+        return sizes.frame.where(F.lit(False)).select(
             *keys, F.array().cast("array<string>").alias("itemset"), F.col("n").alias("freq")
         )
     out = found[0]

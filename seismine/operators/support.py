@@ -57,10 +57,14 @@ def count_itemsets(
     candidates: DataFrame,
     keys: Sequence[str],
     sizes: Sequence[int] | None = None,
+    restrict: bool = True,
 ) -> DataFrame:
     """Attach ``freq`` to every candidate ``(keys, itemset, ...)``: the weight of transactions
     of its group that contain the whole itemset (0 when none do).
 
+    With ``restrict`` (for wide transactions) each transaction is first cut down to the items
+    of its group's candidates, so it lists far fewer subsets; narrow transactions skip that.
+
     ``sizes`` are the itemset sizes present among the candidates; when not given they are read
     with one small query. The empty itemset counts every transaction of its group.
     """
@@ -68,6 +72,15 @@ def count_itemsets(
     if sizes is None:
         sizes = [r[0] for r in candidates.select(F.size("itemset")).distinct().collect()]
     sizes = sorted(set(int(s) for s in sizes)) or [0]
+    if not restrict:
+        counts = (
+            weighted.select(*keys, F.explode(subsets(F.col("items"), sizes)).alias("itemset"), "weight")
+            .groupBy(*keys, "itemset")
+            .agg(F.sum("weight").cast("bigint").alias("freq"))
+        )
+        return candidates.join(counts, [*keys, "itemset"], "left").withColumn(
+            "freq", F.coalesce(F.col("freq"), F.lit(0).cast("bigint"))
+        )
     universe = (
         candidates.select(*keys, F.explode("itemset").alias("item"))
         .distinct()

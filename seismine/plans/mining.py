@@ -168,16 +168,20 @@ def segment_rules(transactions: DataFrame, algorithm: str, keys=SEGMENT_KEYS) ->
     return rules.select(*keys, "antecedent", "consequent", "confidence")
 
 
-def rules_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-segment rules of all four algorithms, before merging."""
-    tx = segmented(spark, data_dir).transactions
+def all_segment_rules(transactions: DataFrame) -> DataFrame:
+    """Per-segment rules of all four algorithms, each algorithm's rules checkpointed once."""
     out = None
     for algorithm in ALGORITHMS:
-        rules = segment_rules(tx, algorithm).select(F.lit(algorithm).alias("algorithm"), "*")
+        rules = materialize(segment_rules(transactions, algorithm)).select(F.lit(algorithm).alias("algorithm"), "*")
         out = rules if out is None else out.unionByName(rules)
     return out
 
 
+def rules_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-segment rules of all four algorithms, before merging."""
+    return all_segment_rules(segmented(spark, data_dir).transactions)
+
+
 def rules_merged(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct rules per algorithm and dataset, with the number of segments that produced each."""
     return merge_rules(rules_by_segment(spark, data_dir), ["algorithm", "dataset"])
@@ -193,11 +197,8 @@ def rescore(merged: DataFrame, totals: DataFrame) -> DataFrame:
 def rules_rescored(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merged rules of all algorithms re-scored on all lines of their dataset."""
     seg = segmented(spark, data_dir)
-    rules = None
-    for algorithm in ALGORITHMS:
-        r = segment_rules(seg.transactions, algorithm).select(F.lit(algorithm).alias("algorithm"), "*")
-        rules = r if rules is None else rules.unionByName(r)
-    return rescore(merge_rules(rules, ["algorithm", "dataset"]), seg.totals)
+    merged = merge_rules(all_segment_rules(seg.transactions), ["algorithm", "dataset"])
+    return rescore(merged, seg.totals)
 
 
 # ---------------------------------------------------------------------------------------------
