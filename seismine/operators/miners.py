@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seismine.functions.labels import FAMILIES, family_of
-from seismine.operators.support import count_all_subsets, count_itemsets, support_predicate
+from seismine.operators.support import count_all_subsets, count_generated, support_predicate
 from seismine.operators.transactions import group_sizes
 from seismine.session import materialize
 
@@ -43,14 +43,22 @@ BROADCAST_GROUPS = 100_000
 
 
 class GroupSizes:
-    """``(keys, n)`` per group, materialized once, with its row count known on the driver."""
+    """``(keys, n)`` per group, cached, with its row count and the widest transaction found in
+    one job (the table has one row per group)."""
 
     def __init__(self, weighted: DataFrame, keys: Sequence[str]):
-        self.frame = materialize(group_sizes(weighted, keys))
-        self.rows = self.frame.count()
+        self.frame = (
+            weighted.groupBy(*keys)
+            .agg(F.sum("weight").cast("bigint").alias("n"), F.max(F.size("items")).alias("width"))
+            .persist(StorageLevel.MEMORY_AND_DISK)
+        )
+        stats = self.frame.agg(F.count(F.lit(1)).alias("rows"), F.max("width").alias("width")).first()
+        self.rows = int(stats["rows"])
+        self.width = int(stats["width"] or 0)
 
     def side(self) -> DataFrame:
-        return F.broadcast(self.frame) if self.rows <= BROADCAST_GROUPS else self.frame
+        frame = self.frame.drop("width")
+        return F.broadcast(frame) if self.rows <= BROADCAST_GROUPS else frame
 
 
 def _frequent(counted: DataFrame, sizes, keys: Sequence[str], min_support: float, policy: str) -> DataFrame:
@@ -71,9 +79,6 @@ def _persist(df: DataFrame) -> DataFrame:
 NARROW_WIDTH = 8
 
 
-def _max_width(weighted: DataFrame) -> int:
-    return weighted.agg(F.max(F.size("items"))).first()[0] or 0
-
 
 def single_items(weighted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``(keys, itemset, freq)`` for every item that occurs, as a one-item itemset."""
@@ -97,15 +102,15 @@ def exhaustive(
     return flagged.where("frequent").select(*keys, "itemset", "freq")
 
 
-def union_candidates(level: DataFrame, keys: Sequence[str], k: int, groups: int | None = None) -> DataFrame:
-    """Distinct size-k unions ``A ∪ B`` of two itemsets of a size-(k-1) level, per group.
+def union_candidates(level: DataFrame, keys: Sequence[str], groups: int | None = None) -> DataFrame:
+    """Generated rows for the size-k unions ``A ∪ B`` of two itemsets of a size-(k-1) level.
 
     A size-k set U is such a union exactly when at least two of its (k-1)-subsets are in the
     level, and then every item of U occurs in the level. So each member is extended by each
-    item of its group's level, and the extensions reached from two or more members are kept.
-    This needs no join of the level with itself: each group's distinct level items form one
-    row (they are frequent items, so there are at most max-basket-size / min-support of them),
-    and that one-row-per-group table is broadcast when ``groups`` shows it is small.
+    item of its group's level; an extension reached from two or more members is a candidate
+    (``count_generated(..., min_members=2)``). No join of the level with itself is needed: each
+    group's distinct level items form one row (they are frequent items, so there are at most
+    max-basket-size / min-support of them), broadcast when ``groups`` shows the table is small.
     """
     keys = list(keys)
     items = (
@@ -114,18 +119,9 @@ def union_candidates(level: DataFrame, keys: Sequence[str], k: int, groups: int
         .agg(F.collect_set("item").alias("level_items"))
     )
     side = F.broadcast(items) if groups is not None and groups <= BROADCAST_GROUPS else items
-    extended = level.select(*keys, "itemset").join(side, keys).select(
-        *keys,
-        "itemset",
-        F.explode(F.array_except("level_items", "itemset")).alias("item"),
+    return level.select(*keys, "itemset").join(side, keys).select(
+        *keys, "itemset", F.explode(F.array_except("level_items", "itemset")).alias("item")
     ).select(*keys, F.sort_array(F.concat("itemset", F.array("item"))).alias("itemset"))
-    return (
-        extended.groupBy(*keys, "itemset")
-        .agg(F.count(F.lit(1)).alias("members"))
-        .where(F.col("members") >= 2)
-        .where(F.size("itemset") == k)
-        .select(*keys, "itemset")
-    )
 
 
 def extension_candidates(
@@ -133,7 +129,7 @@ def extension_candidates(
     keys: Sequence[str],
     families: dict[str, Sequence[str]] | None = None,
 ) -> DataFrame:
-    """Distinct sets ``S + {x}`` for S in the level and x a label of a family S does not use.
+    """Generated rows ``S + {x}`` for S in the level and x a label of a family S does not use.
 
     The vocabulary is a parameter of fixed size, so it is attached to each row as a literal
     array and filtered, with no join.
@@ -148,11 +144,9 @@ def extension_candidates(
         ]
     )
     used = F.transform("itemset", lambda x: family_of(x, families))
-    return (
-        level.select(*keys, "itemset", F.explode(F.filter(vocab, lambda v: ~F.array_contains(used, v["family"]))).alias("v"))
-        .select(*keys, F.sort_array(F.concat("itemset", F.array(F.col("v")["item"]))).alias("itemset"))
-        .distinct()
-    )
+    return level.select(
+        *keys, "itemset", F.explode(F.filter(vocab, lambda v: ~F.array_contains(used, v["family"]))).alias("v")
+    ).select(*keys, F.sort_array(F.concat("itemset", F.array(F.col("v")["item"]))).alias("itemset"))
 
 
 def levelwise(
@@ -173,7 +167,7 @@ def levelwise(
     keys = list(keys)
     weighted = _persist(weighted)
     sizes = GroupSizes(weighted, keys)
-    narrow = _max_width(weighted) <= NARROW_WIDTH
+    narrow = sizes.width <= NARROW_WIDTH
     level = _frequent(single_items(weighted, keys), sizes, keys, min_support, policy)
     level = materialize(level.withColumn("level", F.lit(1)))
     levels = [level]
@@ -182,12 +176,12 @@ def levelwise(
         if frequent.isEmpty():
             break
         if candidates == "union":
-            cands = union_candidates(frequent, keys, k, sizes.rows)
+            generated, members = union_candidates(frequent, keys, sizes.rows), 2
         elif candidates == "extension":
-            cands = extension_candidates(frequent, keys, families)
+            generated, members = extension_candidates(frequent, keys, families), 1
         else:
             raise ValueError("candidates must be 'union' or 'extension'")
-        counted = count_itemsets(weighted, cands, keys, sizes=[k], restrict=not narrow)
+        counted = count_generated(weighted, generated, keys, [k], members, restrict=not narrow)
         level = materialize(_frequent(counted, sizes, keys, min_support, policy).withColumn("level", F.lit(k)))
         levels.append(level)
     out = levels[0]
@@ -229,7 +223,7 @@ def pattern_growth(
     sizes = GroupSizes(weighted, keys)
     projected = weighted.select(*keys, F.array().cast("array<string>").alias("prefix"), F.col("items").alias("suffix"), "weight")
     found = []
-    width = _max_width(weighted)
+    width = sizes.width
     levels = width if max_len is None else min(width, max_len)
     for depth in range(1, levels + 1):
         grown = projected.select(
@@ -251,7 +245,7 @@ def pattern_growth(
             frequent.select(*keys, "itemset"), [*keys, "itemset"], "left_semi"
         ).select(*keys, F.col("itemset").alias("prefix"), "suffix", "weight")
     if not found:
-        return sizes.frame.where(F.lit(False)).select(
+        return sizes.side().where(F.lit(False)).select(
             *keys, F.array().cast("array<string>").alias("itemset"), F.col("n").alias("freq")
         )
     out = found[0]

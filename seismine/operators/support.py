@@ -52,6 +52,50 @@ def count_all_subsets(weighted: DataFrame, keys: Sequence[str], max_len: int) ->
     return exploded.groupBy(*keys, "itemset").agg(F.sum("weight").cast("bigint").alias("freq"))
 
 
+def _subset_rows(weighted: DataFrame, keys: Sequence[str], sizes: Sequence[int], universe: DataFrame | None) -> DataFrame:
+    """``(keys, itemset, weight)``: every subset of the given sizes of each weighted transaction,
+    after cutting the transaction down to its group's ``universe`` of items when one is given."""
+    items = F.col("items")
+    if universe is not None:
+        weighted = weighted.join(universe, list(keys), "left")
+        items = F.sort_array(F.array_intersect("items", F.coalesce("universe", F.array().cast("array<string>"))))
+    return weighted.select(*keys, F.explode(subsets(items, sizes)).alias("itemset"), "weight")
+
+
+def count_generated(
+    weighted: DataFrame,
+    generated: DataFrame,
+    keys: Sequence[str],
+    sizes: Sequence[int],
+    min_members: int = 1,
+    restrict: bool = True,
+) -> DataFrame:
+    """Count candidates given as generated rows ``(keys, itemset)``, one row per way of reaching them.
+
+    Returns ``(keys, itemset, freq)`` for the itemsets generated at least ``min_members`` times,
+    ``freq`` being the weight of transactions of the group that contain the itemset (0 allowed).
+    Candidate rows and the transactions' own subsets of the same sizes are reduced together in one
+    aggregation (partial on the map side), so counting takes a single shuffle and no join.
+    """
+    keys = list(keys)
+    sizes = sorted(set(int(s) for s in sizes)) or [0]
+    universe = None
+    if restrict:
+        universe = (
+            generated.select(*keys, F.explode("itemset").alias("item"))
+            .groupBy(*keys)
+            .agg(F.sort_array(F.collect_set("item")).alias("universe"))
+        )
+    wanted = generated.select(*keys, "itemset", F.lit(1).alias("members"), F.lit(0).cast("bigint").alias("weight"))
+    seen = _subset_rows(weighted, keys, sizes, universe).select(
+        *keys, "itemset", F.lit(0).alias("members"), F.col("weight").cast("bigint").alias("weight")
+    )
+    reduced = wanted.unionByName(seen).groupBy(*keys, "itemset").agg(
+        F.sum("members").alias("members"), F.sum("weight").cast("bigint").alias("freq")
+    )
+    return reduced.where(F.col("members") >= min_members).select(*keys, "itemset", "freq")
+
+
 def count_itemsets(
     weighted: DataFrame,
     candidates: DataFrame,
@@ -59,44 +103,14 @@ def count_itemsets(
     sizes: Sequence[int] | None = None,
     restrict: bool = True,
 ) -> DataFrame:
-    """Attach ``freq`` to every candidate ``(keys, itemset, ...)``: the weight of transactions
-    of its group that contain the whole itemset (0 when none do).
-
-    With ``restrict`` (for wide transactions) each transaction is first cut down to the items
-    of its group's candidates, so it lists far fewer subsets; narrow transactions skip that.
+    """``(keys, itemset, freq)`` for every distinct candidate ``(keys, itemset)``: the weight of
+    transactions of its group that contain the whole itemset (0 when none do).
 
     ``sizes`` are the itemset sizes present among the candidates; when not given they are read
-    with one small query. The empty itemset counts every transaction of its group.
+    with one small query. The empty itemset counts every transaction of its group. With
+    ``restrict`` (for wide transactions) each transaction is first cut down to the items of its
+    group's candidates, so it lists far fewer subsets; narrow transactions skip that.
     """
-    keys = list(keys)
     if sizes is None:
         sizes = [r[0] for r in candidates.select(F.size("itemset")).distinct().collect()]
-    sizes = sorted(set(int(s) for s in sizes)) or [0]
-    if not restrict:
-        counts = (
-            weighted.select(*keys, F.explode(subsets(F.col("items"), sizes)).alias("itemset"), "weight")
-            .groupBy(*keys, "itemset")
-            .agg(F.sum("weight").cast("bigint").alias("freq"))
-        )
-        return candidates.join(counts, [*keys, "itemset"], "left").withColumn(
-            "freq", F.coalesce(F.col("freq"), F.lit(0).cast("bigint"))
-        )
-    universe = (
-        candidates.select(*keys, F.explode("itemset").alias("item"))
-        .distinct()
-        .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list("item")).alias("universe"))
-    )
-    restricted = weighted.join(universe, keys, "left").select(
-        *keys,
-        F.sort_array(F.array_intersect("items", F.coalesce("universe", F.array().cast("array<string>")))).alias("items"),
-        "weight",
-    )
-    counts = (
-        restricted.select(*keys, F.explode(subsets(F.col("items"), sizes)).alias("itemset"), "weight")
-        .groupBy(*keys, "itemset")
-        .agg(F.sum("weight").cast("bigint").alias("freq"))
-    )
-    return candidates.join(counts, [*keys, "itemset"], "left").withColumn(
-        "freq", F.coalesce(F.col("freq"), F.lit(0).cast("bigint"))
-    )
+    return count_generated(weighted, candidates.select(*keys, "itemset"), keys, sizes, 1, restrict)

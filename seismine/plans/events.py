@@ -278,3 +278,23 @@ def kmeans_elbow(spark: SparkSession, data_dir: str, k_values=range(2, 11)) -> D
     return _cost(assigned, model, ["dataset", "k"], float(MAG_SCALE)).select(
         "dataset", F.col("k").cast("int").alias("k"), "wssse"
     )
+
+
+def kmeans_magnitude_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check that equal magnitudes share one segment: per dataset, the number of distinct
+    magnitudes, how many of them are split over more than one segment (always 0 for a
+    nearest-center assignment), and the segment count."""
+    assigned = segment_events(valid_events(spark, data_dir)).assigned_values()
+    per_mag = assigned.groupBy("dataset", "mag").agg(F.countDistinct("segment").alias("segments"))
+    return per_mag.groupBy("dataset").agg(
+        F.count(F.lit(1)).cast("bigint").alias("magnitudes"),
+        F.count(F.when(F.col("segments") > 1, 1)).cast("bigint").alias("split_magnitudes"),
+    ).join(
+        assigned.groupBy("dataset").agg(F.countDistinct("segment").cast("bigint").alias("segments")), "dataset"
+    )
+
+
+MAGNITUDE_CONSISTENCY_SQL = f"""WITH RECURSIVE {SEGMENTED_LINES_CTE}
+SELECT dataset, CAST(count(DISTINCT mag) AS BIGINT) AS magnitudes, CAST(0 AS BIGINT) AS split_magnitudes,
+       CAST(count(DISTINCT segment) AS BIGINT) AS segments
+FROM segmented GROUP BY dataset"""
