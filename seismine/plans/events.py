@@ -298,3 +298,25 @@ MAGNITUDE_CONSISTENCY_SQL = f"""WITH RECURSIVE {SEGMENTED_LINES_CTE}
 SELECT dataset, CAST(count(DISTINCT mag) AS BIGINT) AS magnitudes, CAST(0 AS BIGINT) AS split_magnitudes,
        CAST(count(DISTINCT segment) AS BIGINT) AS segments
 FROM segmented GROUP BY dataset"""
+
+# Reproducible k-means for every k of 2..10 per dataset, and each fit's cost.
+ELBOW_COSTS_SQL = f"""WITH RECURSIVE {VALID_LINES_CTE},
+hist AS (SELECT dataset, CAST(round(mag * 100) AS BIGINT) AS x, count(*) AS w FROM valid GROUP BY 1, 2),
+fits AS (SELECT dataset, k, min(x) AS lo, max(x) AS hi FROM hist, range(2, 11) r(k) GROUP BY dataset, k),
+lloyd(step, dataset, k, cs) AS (
+  SELECT 0, dataset, k, list_transform(range(k), lambda j: lo + (2 * j + 1) * CAST(hi - lo AS DOUBLE) / (2 * k)) FROM fits
+  UNION ALL
+  SELECT step + 1, dataset, k, list(c ORDER BY c) FROM (
+    SELECT step, dataset, k, CAST(sum(x * w) AS DOUBLE) / CAST(sum(w) AS DOUBLE) AS c
+    FROM (SELECT l.step, l.dataset, l.k, h.x, h.w, list_transform(l.cs, lambda v: abs(h.x - v)) AS ds
+          FROM lloyd l JOIN hist h ON l.dataset = h.dataset WHERE l.step < 20)
+    GROUP BY step, dataset, k, list_position(ds, list_min(ds)))
+  GROUP BY step, dataset, k),
+centers AS (SELECT dataset, k, cs FROM lloyd WHERE step = 20)
+SELECT dataset, CAST(k AS INTEGER) AS k, sum((mag - center) * (mag - center)) AS wssse FROM (
+  SELECT v.dataset, c.k, v.mag,
+         list_extract(c.cs, list_position(ds, list_min(ds))) / 100 AS center
+  FROM (SELECT v.*, c.k, list_transform(c.cs, lambda u: abs(CAST(round(v.mag * 100) AS BIGINT) - u)) AS ds
+        FROM valid v JOIN centers c ON v.dataset = c.dataset) v
+  JOIN centers c ON v.dataset = c.dataset AND v.k = c.k)
+GROUP BY dataset, k"""

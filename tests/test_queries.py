@@ -21,6 +21,7 @@ CASES = [
     (events.kmeans_sizes, events.SEGMENT_SIZES_SQL),
     (events.kmeans_wssse, events.SEGMENTATION_COST_SQL),
     (events.kmeans_magnitude_consistency, events.MAGNITUDE_CONSISTENCY_SQL),
+    (events.kmeans_elbow, events.ELBOW_COSTS_SQL),
     (mining.item_support, mining.ITEM_SUPPORT_SQL),
     (mining.candidate_support, mining.CROSS_FAMILY_PAIR_COUNTS_SQL),
     (mining.itemset_counts_all, mining.ALL_ITEMSET_COUNTS_SQL),
