@@ -11,7 +11,6 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -86,15 +85,13 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage with a reliable checkpoint in the shared folder.
 
-    Used after the one full scan of a job has been reduced to a small table: later stages and
-    driver-side loops then read the checkpoint, and a lost executor never forces a rescan of the
-    raw input. The frame is persisted first so that the checkpoint write does not recompute it.
+    Used after the one full scan of a job has been reduced to a small table, and after each
+    level of a level-wise miner: later stages read the checkpoint files, so plans stay short and a
+    lost executor never forces a rescan of the raw input. An eager checkpoint computes and writes
+    the rows in a single job.
     """
     shared_dir(df.sparkSession)
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    checkpointed = df.checkpoint(eager=True)
-    df.unpersist()
-    return checkpointed
+    return df.checkpoint(eager=True)
 
 
 def local_path(path: str) -> str:
