@@ -61,12 +61,20 @@ def merge_rules(rules: DataFrame, keys: Sequence[str], group: str = "segment") -
     )
 
 
-def score_rules(rules: DataFrame, weighted: DataFrame, keys: Sequence[str]) -> DataFrame:
+def score_rules(
+    rules: DataFrame,
+    weighted: DataFrame,
+    keys: Sequence[str],
+    max_len: int | None = None,
+    restrict: bool = True,
+) -> DataFrame:
     """Add ``n_antecedent``, ``n_union`` and ``accuracy = n_union / n_antecedent`` to each rule.
 
     Counts are over all weighted transactions of the rule's group (``keys``). The distinct
     itemsets the rules need (antecedents and unions) are counted once, then joined back.
-    ``accuracy`` is NULL when no transaction holds the antecedent.
+    ``accuracy`` is NULL when no transaction holds the antecedent. ``max_len``, when known,
+    bounds the itemset sizes to count (otherwise they are read from the rules); ``restrict``
+    cuts wide transactions down to the items the rules use before listing their subsets.
     """
     keys = list(keys)
     with_union = rules.withColumn("union_set", F.sort_array(F.array_union("antecedent", "consequent")))
@@ -75,7 +83,8 @@ def score_rules(rules: DataFrame, weighted: DataFrame, keys: Sequence[str]) -> D
         .unionByName(with_union.select(*keys, F.col("union_set").alias("itemset")))
         .distinct()
     )
-    counts = count_itemsets(weighted, needed, keys)
+    sizes = range(0, max_len + 1) if max_len is not None else None
+    counts = count_itemsets(weighted, needed, keys, sizes=sizes, restrict=restrict)
     ante = counts.select(*keys, F.col("itemset").alias("antecedent"), F.col("freq").alias("n_antecedent"))
     unio = counts.select(*keys, F.col("itemset").alias("union_set"), F.col("freq").alias("n_union"))
     scored = with_union.join(ante, [*keys, "antecedent"], "left").join(unio, [*keys, "union_set"], "left")

@@ -188,8 +188,11 @@ def rules_merged(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rescore(merged: DataFrame, totals: DataFrame) -> DataFrame:
-    """Accuracy of each merged rule over its whole dataset, item lists rendered as text."""
-    scored = score_rules(merged, totals, ["dataset"])
+    """Accuracy of each merged rule over its whole dataset, item lists rendered as text.
+
+    Label transactions hold four items, so every subset up to ``MAX_LEN`` is listed directly.
+    """
+    scored = score_rules(merged, totals, ["dataset"], max_len=MAX_LEN, restrict=False)
     keys = [c for c in ("algorithm", "dataset") if c in merged.columns]
     return rendered(scored, keys)
 

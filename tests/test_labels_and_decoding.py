@@ -10,6 +10,7 @@ LINE_SCHEMA = "line_id bigint, dataset string, latitude string, longitude string
 
 
 def test_label_boundaries(spark):
+    # Made-up lines on the label boundaries.
     rows = [
         (1, "d", "0", "0", "69.99", "4.99", "2020"),
         (2, "d", "0", "-0.01", "70", "5.0", "2020"),
@@ -30,6 +31,7 @@ def test_label_boundaries(spark):
     }
 
 
+# Event lines made up for the test; these carry deliberately invalid values.
 INVALID = [
     (10, "d", "38.1", "-118.0", "7.5", "", "2020"),       # empty magnitude
     (11, "d", "38.1", "-118.0", "abc", "2.7", "2020"),    # text depth

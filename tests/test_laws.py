@@ -59,6 +59,7 @@ def test_event_csv_with_a_wrong_header_fails(spark):
 
 
 def test_event_csv_round_trip_is_exact(spark):
+    # Made-up events with values that are hard to write and read back exactly.
     rows = [("a", 0.1 + 0.2, -1e-300, 123456.789, 2.5, 2020), ("b", -90.0, 180.0, -0.0, 9.99, -1)]
     df = spark.createDataFrame(rows, "dataset string, latitude double, longitude double, depth double, mag double, year int")
     folder = tempfile.mkdtemp(prefix="csv-") + "/events"
@@ -70,6 +71,7 @@ def test_event_csv_round_trip_is_exact(spark):
 def test_rule_csv_rerun_replaces_only_its_groups(spark):
     folder = tempfile.mkdtemp(prefix="rules-") + "/rules"
     schema = "algorithm string, dataset string, antecedent string, consequent string, accuracy double"
+    # Made-up rules for the test.
     first = [("a1", "d1", "NH, Q2", "LOW_MAG", 0.5), ("a1", "d2", "NH", "Q2", 0.25), ("a2", "d1", "SH", "Q3", 1 / 3)]
     write_rules_csv(spark.createDataFrame(first, schema), folder, ["algorithm", "dataset"])
     write_rules_csv(spark.createDataFrame([("a1", "d1", "Q2", "NH", 0.75)], schema), folder, ["algorithm", "dataset"])
