@@ -77,6 +77,9 @@ def _persist(df: DataFrame) -> DataFrame:
 # Transactions with at most this many items list their k-subsets directly; wider ones are first
 # cut down to the items that occur in some candidate of their group.
 NARROW_WIDTH = 8
+# Pattern growth over transactions of at most this many items (at most 15 patterns each) counts
+# all patterns in one aggregation instead of one projection level per item.
+SINGLE_PASS_WIDTH = 4
 
 
 
@@ -221,6 +224,12 @@ def pattern_growth(
     keys = list(keys)
     weighted = _persist(weighted)
     sizes = GroupSizes(weighted, keys)
+    if sizes.width <= SINGLE_PASS_WIDTH:
+        # Every pattern of a transaction this narrow is one of its few subsets, and the levels'
+        # projected counts add up to exactly the counts of one aggregation over those subsets.
+        limit = sizes.width if max_len is None else min(sizes.width, max_len)
+        counted = count_all_subsets(weighted, keys, limit)
+        return _frequent(counted, sizes, keys, min_support, policy).where("frequent").select(*keys, "itemset", "freq")
     projected = weighted.select(*keys, F.array().cast("array<string>").alias("prefix"), F.col("items").alias("suffix"), "weight")
     found = []
     width = sizes.width
