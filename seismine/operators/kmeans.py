@@ -19,7 +19,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -146,30 +145,33 @@ def mllib_kmeans(
 ) -> tuple[DataFrame, int]:
     """Fit ``pyspark.ml`` k-means per fit on weighted distinct values ``(keys, value, weight)``.
 
-    Each fit is a distributed MLlib job over its own rows; fits run one after another, since
-    MLlib has no grouping parameter. ``seed=None`` draws a fresh seed, as an unseeded run would.
+    Each fit is a distributed MLlib job over its own rows; MLlib has no grouping parameter, so
+    the fits are submitted as concurrent jobs from a small thread pool. ``seed=None`` draws a fresh seed, as an unseeded run would.
     Returns the model ``(keys, centers)`` (sorted, distinct) and the number of fits.
     """
     import random
+    from concurrent.futures import ThreadPoolExecutor
 
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
 
     spark = values.sparkSession
     keys = list(keys)
-    values = values.persist(StorageLevel.MEMORY_AND_DISK)
+    values = materialize(values)
     fit_keys = [tuple(r[c] for c in keys) for r in values.select(*keys).distinct().collect()]
     assembler = VectorAssembler(inputCols=[value_col], outputCol="features")
-    centers: dict[tuple, list[float]] = {}
-    for key in fit_keys:
+
+    def fit(key: tuple) -> list[float]:
         cond = F.lit(True)
         for c, v in zip(keys, key):
             cond = cond & (F.col(c) == F.lit(v))
         rows = assembler.transform(values.where(cond))
         km = KMeans(k=k, maxIter=max_iter, weightCol=weight_col, featuresCol="features",
                     seed=seed if seed is not None else random.randrange(1 << 62))
-        model = km.fit(rows)
-        centers[key] = sorted({float(c[0]) for c in model.clusterCenters()})
-    values.unpersist()
+        return sorted({float(c[0]) for c in km.fit(rows).clusterCenters()})
+
+    # Fits are independent Spark jobs; a few run at once so that their small stages overlap.
+    with ThreadPoolExecutor(max_workers=max(1, min(4, len(fit_keys)))) as pool:
+        centers = dict(zip(fit_keys, pool.map(fit, fit_keys)))
     key_types = [values.schema[c].dataType for c in keys]
     return _model_frame(spark, keys, key_types, centers), len(centers)

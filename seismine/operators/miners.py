@@ -15,13 +15,13 @@ default support policy:
   ``pyspark.ml``'s FP-growth on unweighted baskets.
 
 Level loops stop at the first empty level; only that emptiness flag returns to the driver.
+The weighted transactions are read once per level, so callers pass a checkpointed table.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,14 +43,12 @@ BROADCAST_GROUPS = 100_000
 
 
 class GroupSizes:
-    """``(keys, n)`` per group, cached, with its row count and the widest transaction found in
-    one job (the table has one row per group)."""
+    """``(keys, n)`` per group, checkpointed, with its row count and the widest transaction
+    (the table has one row per group)."""
 
     def __init__(self, weighted: DataFrame, keys: Sequence[str]):
-        self.frame = (
-            weighted.groupBy(*keys)
-            .agg(F.sum("weight").cast("bigint").alias("n"), F.max(F.size("items")).alias("width"))
-            .persist(StorageLevel.MEMORY_AND_DISK)
+        self.frame = materialize(
+            weighted.groupBy(*keys).agg(F.sum("weight").cast("bigint").alias("n"), F.max(F.size("items")).alias("width"))
         )
         stats = self.frame.agg(F.count(F.lit(1)).alias("rows"), F.max("width").alias("width")).first()
         self.rows = int(stats["rows"])
@@ -70,10 +68,6 @@ def _frequent(counted: DataFrame, sizes, keys: Sequence[str], min_support: float
     ).drop("n")
 
 
-def _persist(df: DataFrame) -> DataFrame:
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
-
-
 # Transactions with at most this many items list their k-subsets directly; wider ones are first
 # cut down to the items that occur in some candidate of their group.
 NARROW_WIDTH = 8
@@ -168,7 +162,6 @@ def levelwise(
     candidates no transaction contains.
     """
     keys = list(keys)
-    weighted = _persist(weighted)
     sizes = GroupSizes(weighted, keys)
     narrow = sizes.width <= NARROW_WIDTH
     level = _frequent(single_items(weighted, keys), sizes, keys, min_support, policy)
@@ -222,7 +215,6 @@ def pattern_growth(
     prefix.
     """
     keys = list(keys)
-    weighted = _persist(weighted)
     sizes = GroupSizes(weighted, keys)
     if sizes.width <= SINGLE_PASS_WIDTH:
         # Every pattern of a transaction this narrow is one of its few subsets, and the levels'

@@ -13,7 +13,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -96,8 +95,8 @@ def segment_events(
         raise ValueError("method must be 'lloyd' or 'mllib'")
     seg = Segmented(keys, values, model, fits, scale, None, None)
     assigned = seg.assigned_values()
-    seg.transactions = weigh(assigned.select(*keys, "segment", "items", "weight"), [*keys, "segment"], "weight").persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
-    seg.totals = weigh(values.select(*keys, "items", "weight"), keys, "weight").persist(StorageLevel.MEMORY_AND_DISK)
+    # Checkpoints rather than caches: their partitions are coalesced to the data's size, while a
+    # cached aggregate keeps every shuffle partition.
+    seg.transactions = materialize(weigh(assigned.select(*keys, "segment", "items", "weight"), [*keys, "segment"], "weight"))
+    seg.totals = materialize(weigh(values.select(*keys, "items", "weight"), keys, "weight"))
     return seg
