@@ -27,7 +27,6 @@ from pyspark.sql import functions as F
 
 from seismine.functions.labels import FAMILIES, family_of
 from seismine.operators.support import count_all_subsets, count_generated, support_predicate
-from seismine.operators.transactions import group_sizes
 from seismine.session import materialize
 
 DEFAULT_POLICY = {

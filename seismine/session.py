@@ -9,7 +9,6 @@ setting gets a fresh temporary folder of its own.
 from __future__ import annotations
 
 import tempfile
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -77,11 +76,6 @@ def source_key(data_dir: str) -> str:
     return hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
 
 
-def scratch_path(spark: SparkSession, name: str) -> str:
-    """A fresh, unique folder under the shared folder for one intermediate table."""
-    return f"{shared_dir(spark).rstrip('/')}/stages/{name}-{uuid.uuid4().hex[:12]}"
-
-
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage with a reliable checkpoint in the shared folder.
 
@@ -92,8 +86,3 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so a local path can be opened by plain Python."""
-    return path[len("file:"):] if path.startswith("file:") else path

@@ -17,7 +17,6 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seismine.functions.parsing import is_finite
 
 FEED_SCHEMA = (
     "event_id string, time string, latitude double, longitude double, depth double, mag double, "
