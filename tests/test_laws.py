@@ -79,3 +79,25 @@ def test_rule_csv_rerun_replaces_only_its_groups(spark):
     assert back == sorted([("a1", "d1", "Q2", "NH", 0.75), ("a1", "d2", "NH", "Q2", 0.25), ("a2", "d1", "SH", "Q3", 1 / 3)])
     with open([os.path.join(r, f) for r, _, fs in os.walk(folder) for f in fs if f.endswith(".csv")][0]) as f:
         assert f.readline().strip() == "antecedent,consequent,accuracy"
+
+
+def test_rule_job_writes_one_rule_file_per_run_and_appends_the_run_log(spark, data_root):
+    d = sf_dir(data_root, "odd")
+    out = tempfile.mkdtemp(prefix="job-")
+    first = rule_jobs.rule_job(spark, d, "aprioriseq", output_dir=out).count()
+    rule_jobs.rule_job(spark, d, "aprioriseq", output_dir=out).count()
+    root = os.path.join(out, "associationrules", "aprioriseq")
+    folders = sorted(f for f in os.listdir(root) if f.startswith("dataset="))
+    assert len(folders) == 4
+    for folder in folders:
+        files = [f for f in os.listdir(os.path.join(root, folder)) if f.endswith(".csv")]
+        assert len(files) == 1
+        with open(os.path.join(root, folder, files[0])) as f:
+            assert f.readline().strip() == "antecedent,consequent,accuracy"
+    assert read_rules_csv(spark, root).count() == first
+    from seismine.sources.runlog import read_run_log
+
+    log = read_run_log(spark, os.path.join(out, "times")).collect()
+    assert len(log) == 8 and {r.algorithm for r in log} == {"aprioriseq"}
+    assert {r.dataset for r in log} == {f.split("=", 1)[1] for f in folders}
+    assert all(r.elapsed_ms > 0 for r in log)
