@@ -117,6 +117,10 @@ def lloyd_1d(
     fitted = F.aggregate(
         F.sequence(F.lit(1), F.lit(int(max_rounds))), start, lambda cs, _r: lloyd_round(cs, F.col("bins"))
     )
+    # Few rows, but each is a whole fit's work: spread the fits over the cluster's cores instead
+    # of letting the small table collapse into one task.
+    cores = max(1, min(hist.sparkSession.sparkContext.defaultParallelism, 256))
+    per_fit = per_fit.repartition(cores, *keys)
     model = materialize(per_fit.select(*keys, F.sort_array(fitted).alias("centers")))
     return model, model.count()
 
