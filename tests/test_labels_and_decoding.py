@@ -70,3 +70,12 @@ def test_validation_report_counts_zero_columns(spark):
     assert rep[("d", "mag")] == (3, 10, 9)
     assert rep[("e", "latitude")] == (0, 1, 0)
     assert len(rep) == 10
+
+
+def test_strict_decoding_of_the_dirty_table_fails(spark, data_root):
+    import os
+
+    from seismine.plans.events import event_decode_strict
+
+    with pytest.raises(Exception, match="invalid event line"):
+        event_decode_strict(spark, os.path.join(data_root, "odd")).count()
