@@ -43,9 +43,9 @@ def decode_events(lines: DataFrame, on_invalid: str = "drop") -> DataFrame:
     if on_invalid == "drop":
         return parsed.where(bad.isNull())
     if on_invalid == "error":
+        # A filter, not a projected column: column pruning (as in count()) cannot drop the check.
         message = F.concat(F.lit("invalid event line "), F.col("line_id").cast("string"), F.lit(": "), bad)
-        checked_id = F.coalesce(F.when(bad.isNotNull(), F.raise_error(message)).cast("bigint"), F.col("line_id"))
-        return parsed.select(checked_id.alias("line_id"), *parsed.columns[1:])
+        return parsed.where(F.when(bad.isNotNull(), F.raise_error(message)).isNull())
     raise ValueError("on_invalid must be 'drop' or 'error'")
 
 
