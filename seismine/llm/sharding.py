@@ -19,6 +19,8 @@ from seismine.sources.tables import read_table
 
 BINS = 512
 ROUNDS = 5
+#: Coordinates closer than this are not told apart.
+NARROWEST = 1e-12
 #: Rows that are numbered together when rows get their place in a shard.
 SLICE_ROWS = 20_000
 
@@ -66,7 +68,7 @@ def _find_medians(points: DataFrame, root: Node, nodes: list[Node]) -> None:
     spans = [n.box[n.dim] for n in nodes]
     for _ in range(ROUNDS):
         low, high = of_node([lo for lo, _ in spans]), of_node([hi for _, hi in spans])
-        place = F.greatest(F.lit(-1), F.least(F.lit(BINS), F.floor((x - low) / (high - low) * BINS)))
+        place = F.greatest(F.lit(-1), F.least(F.lit(BINS), F.floor((x - low) / F.greatest(high - low, F.lit(NARROWEST)) * BINS)))
         sums = points.groupBy("node", place.alias("bin")).agg(F.sum("size").alias("bytes"), F.count(F.lit(1)).alias("rows")).collect()
         settled = True
         for i, node in enumerate(nodes):
@@ -78,7 +80,7 @@ def _find_medians(points: DataFrame, root: Node, nodes: list[Node]) -> None:
                     done += size
                     continue
                 lo, hi = spans[i]
-                if 0 <= at < BINS:
+                if 0 <= at < BINS and hi - lo > NARROWEST:
                     width = (hi - lo) / BINS
                     spans[i] = lo, hi = lo + at * width, lo + (at + 1) * width
                     settled &= rows <= 1
