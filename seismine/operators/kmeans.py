@@ -30,8 +30,9 @@ BROADCAST_MODEL_ROWS = 100_000
 
 
 def quantize(value: Column, scale: int = 100) -> Column:
-    """``round(value * scale)`` as a long, rounding half away from zero."""
-    return F.round(value * F.lit(scale)).cast("long")
+    """``round(value * scale)`` as a whole-valued double, rounding half away from zero; any finite
+    value has one."""
+    return F.round(value * F.lit(scale))
 
 
 def histogram(df: DataFrame, keys: Sequence[str], x: Column) -> DataFrame:
@@ -71,7 +72,7 @@ def lloyd_round(centers: Column, bins: Column) -> Column:
     centers without members are dropped. Built-in array functions only.
     """
     tagged = F.transform(bins, lambda b: F.struct(b["x"].alias("x"), b["w"].alias("w"), nearest_index(b["x"], centers).alias("i")))
-    zero = F.struct(F.lit(0).cast("long").alias("sx"), F.lit(0).cast("long").alias("sw"))
+    zero = F.struct(F.lit(0.0).alias("sx"), F.lit(0).cast("long").alias("sw"))
     sums = F.transform(
         F.sequence(F.lit(0), F.size(centers) - 1),
         lambda j: F.aggregate(
@@ -81,7 +82,7 @@ def lloyd_round(centers: Column, bins: Column) -> Column:
         ),
     )
     kept = F.filter(sums, lambda s: s["sw"] > 0)
-    return F.transform(kept, lambda s: s["sx"].cast("double") / s["sw"].cast("double"))
+    return F.transform(kept, lambda s: s["sx"] / s["sw"].cast("double"))
 
 
 def lloyd_1d(
@@ -108,7 +109,7 @@ def lloyd_1d(
         F.min("x").alias("lo"),
         F.max("x").alias("hi"),
         F.first(k_col).cast("int").alias("n_centers"),
-        F.collect_list(F.struct(F.col("x").cast("long").alias("x"), F.col("weight").cast("long").alias("w"))).alias("bins"),
+        F.collect_list(F.struct(F.col("x").cast("double").alias("x"), F.col("weight").cast("long").alias("w"))).alias("bins"),
     )
     start = F.transform(
         F.sequence(F.lit(0), F.col("n_centers") - 1),

@@ -21,6 +21,7 @@ The weighted transactions are read once per level, so callers pass a checkpointe
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,43 +38,15 @@ DEFAULT_POLICY = {
 }
 
 
-# Group-size tables (one row per group) up to this many rows are broadcast.
-BROADCAST_GROUPS = 100_000
+def group_sizes(weighted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``(keys, n)``: the number of transactions of each group, checkpointed."""
+    return materialize(weighted.groupBy(*keys).agg(F.sum("weight").cast("bigint").alias("n")))
 
 
-class GroupSizes:
-    """``(keys, n)`` per group, checkpointed, with its row count and the widest transaction
-    (the table has one row per group)."""
-
-    def __init__(self, weighted: DataFrame, keys: Sequence[str]):
-        self.frame = materialize(
-            weighted.groupBy(*keys).agg(F.sum("weight").cast("bigint").alias("n"), F.max(F.size("items")).alias("width"))
-        )
-        stats = self.frame.agg(F.count(F.lit(1)).alias("rows"), F.max("width").alias("width")).first()
-        self.rows = int(stats["rows"])
-        self.width = int(stats["width"] or 0)
-
-    def side(self) -> DataFrame:
-        frame = self.frame.drop("width")
-        return F.broadcast(frame) if self.rows <= BROADCAST_GROUPS else frame
-
-
-def _frequent(counted: DataFrame, sizes, keys: Sequence[str], min_support: float, policy: str) -> DataFrame:
+def _frequent(counted: DataFrame, sizes: DataFrame, keys: Sequence[str], min_support: float, policy: str) -> DataFrame:
     """Add ``frequent`` (policy test against the group size ``n``)."""
-    side = sizes.side() if isinstance(sizes, GroupSizes) else sizes
-    joined = counted.join(side, list(keys))
-    return joined.withColumn(
-        "frequent", (F.col("freq") > 0) & support_predicate(F.col("freq"), F.col("n"), min_support, policy)
-    ).drop("n")
-
-
-# Transactions with at most this many items list their k-subsets directly; wider ones are first
-# cut down to the items that occur in some candidate of their group.
-NARROW_WIDTH = 8
-# Pattern growth over transactions of at most this many items (at most 15 patterns each) counts
-# all patterns in one aggregation instead of one projection level per item.
-SINGLE_PASS_WIDTH = 4
-
+    frequent = (F.col("freq") > 0) & support_predicate(F.col("freq"), F.col("n"), min_support, policy)
+    return counted.join(sizes, list(keys)).withColumn("frequent", frequent).drop("n")
 
 
 def single_items(weighted: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -89,16 +62,18 @@ def exhaustive(
     keys: Sequence[str],
     min_support: float = 0.6,
     policy: str = "floor_ge",
-    max_len: int = 4,
+    max_len: int | None = 4,
 ) -> DataFrame:
-    """Count every subset of size 1..max_len that occurs, then keep the frequent ones."""
+    """Count every subset of size 1..max_len (None: any size) that occurs, then keep the frequent ones."""
     keys = list(keys)
+    if max_len is None:
+        max_len = weighted.agg(F.max(F.size("items"))).first()[0] or 1
     counted = count_all_subsets(weighted, keys, max_len)
-    flagged = _frequent(counted, GroupSizes(weighted, keys), keys, min_support, policy)
+    flagged = _frequent(counted, group_sizes(weighted, keys), keys, min_support, policy)
     return flagged.where("frequent").select(*keys, "itemset", "freq")
 
 
-def union_candidates(level: DataFrame, keys: Sequence[str], groups: int | None = None) -> DataFrame:
+def union_candidates(level: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Generated rows for the size-k unions ``A ∪ B`` of two itemsets of a size-(k-1) level.
 
     A size-k set U is such a union exactly when at least two of its (k-1)-subsets are in the
@@ -106,7 +81,7 @@ def union_candidates(level: DataFrame, keys: Sequence[str], groups: int | None =
     item of its group's level; an extension reached from two or more members is a candidate
     (``count_generated(..., min_members=2)``). No join of the level with itself is needed: each
     group's distinct level items form one row (they are frequent items, so there are at most
-    max-basket-size / min-support of them), broadcast when ``groups`` shows the table is small.
+    max-basket-size / min-support of them).
     """
     keys = list(keys)
     items = (
@@ -114,8 +89,7 @@ def union_candidates(level: DataFrame, keys: Sequence[str], groups: int | None =
         .groupBy(*keys)
         .agg(F.collect_set("item").alias("level_items"))
     )
-    side = F.broadcast(items) if groups is not None and groups <= BROADCAST_GROUPS else items
-    return level.select(*keys, "itemset").join(side, keys).select(
+    return level.select(*keys, "itemset").join(items, keys).select(
         *keys, "itemset", F.explode(F.array_except("level_items", "itemset")).alias("item")
     ).select(*keys, F.sort_array(F.concat("itemset", F.array("item"))).alias("itemset"))
 
@@ -151,32 +125,31 @@ def levelwise(
     candidates: str,
     min_support: float,
     policy: str,
-    max_len: int = 4,
+    max_len: int | None = 4,
     families: dict[str, Sequence[str]] | None = None,
 ) -> DataFrame:
     """Level-wise Apriori. Returns every counted itemset ``(keys, level, itemset, freq, frequent)``.
 
-    Level 1 holds all occurring items; level k (2..max_len) holds the candidates built from the
+    Level 1 holds all occurring items; level k (2 to ``max_len``, or without end for None) holds the candidates built from the
     frequent itemsets of level k-1, by ``'union'`` or ``'extension'``. Counts of 0 are kept for
     candidates no transaction contains.
     """
     keys = list(keys)
-    sizes = GroupSizes(weighted, keys)
-    narrow = sizes.width <= NARROW_WIDTH
+    sizes = group_sizes(weighted, keys)
     level = _frequent(single_items(weighted, keys), sizes, keys, min_support, policy)
     level = materialize(level.withColumn("level", F.lit(1)))
     levels = [level]
-    for k in range(2, max_len + 1):
+    for k in count(2) if max_len is None else range(2, max_len + 1):
         frequent = level.where("frequent").select(*keys, "itemset")
         if frequent.isEmpty():
             break
         if candidates == "union":
-            generated, members = union_candidates(frequent, keys, sizes.rows), 2
+            generated, members = union_candidates(frequent, keys), 2
         elif candidates == "extension":
             generated, members = extension_candidates(frequent, keys, families), 1
         else:
             raise ValueError("candidates must be 'union' or 'extension'")
-        counted = count_generated(weighted, generated, keys, [k], members, restrict=not narrow)
+        counted = count_generated(weighted, generated, keys, [k], members)
         level = materialize(_frequent(counted, sizes, keys, min_support, policy).withColumn("level", F.lit(k)))
         levels.append(level)
     out = levels[0]
@@ -211,24 +184,20 @@ def pattern_growth(
     suffix item and summing weights gives the counts of the next level directly; identical
     projections are merged, as an FP-tree merges shared paths. Only rows under frequent
     prefixes are projected further, so no candidate is ever counted that has an infrequent
-    prefix.
+    prefix. Items that are not frequent on their own are dropped from all transactions first, and
+    the growth ends at the first level without a frequent itemset.
     """
     keys = list(keys)
-    sizes = GroupSizes(weighted, keys)
-    if sizes.width <= SINGLE_PASS_WIDTH:
-        # Every pattern of a transaction this narrow is one of its few subsets, and the levels'
-        # projected counts add up to exactly the counts of one aggregation over those subsets.
-        limit = sizes.width if max_len is None else min(sizes.width, max_len)
-        counted = count_all_subsets(weighted, keys, limit)
-        return _frequent(counted, sizes, keys, min_support, policy).where("frequent").select(*keys, "itemset", "freq")
-    projected = weighted.select(*keys, F.array().cast("array<string>").alias("prefix"), F.col("items").alias("suffix"), "weight")
-    found = []
-    width = sizes.width
-    levels = width if max_len is None else min(width, max_len)
-    for depth in range(1, levels + 1):
-        grown = projected.select(
-            *keys, "prefix", F.posexplode("suffix").alias("pos", "item"), "suffix", "weight"
-        ).select(
+    sizes = group_sizes(weighted, keys)
+    single = materialize(_frequent(single_items(weighted, keys), sizes, keys, min_support, policy).where("frequent"))
+    single = single.select(*keys, "itemset", "freq")
+    items = single.groupBy(*keys).agg(F.collect_list(F.col("itemset")[0]).alias("frequent_items"))
+    projected = weighted.join(items, keys).select(
+        *keys, F.array().cast("array<string>").alias("prefix"), F.array_intersect("items", "frequent_items").alias("suffix"), "weight"
+    )
+    out = single
+    for depth in count(1) if max_len is None else range(1, max_len + 1):
+        grown = projected.select(*keys, "prefix", F.posexplode("suffix").alias("pos", "item"), "suffix", "weight").select(
             *keys,
             F.concat("prefix", F.array("item")).alias("itemset"),
             F.slice("suffix", F.col("pos") + 2, F.greatest(F.size("suffix") - F.col("pos") - 1, F.lit(0))).alias("suffix"),
@@ -238,19 +207,16 @@ def pattern_growth(
         merged = materialize(
             grown.groupBy(*keys, "itemset", "suffix").agg(F.sum("weight").cast("bigint").alias("weight"))
         )
-        counts = merged.groupBy(*keys, "itemset").agg(F.sum("weight").cast("bigint").alias("freq"))
-        frequent = _frequent(counts, sizes, keys, min_support, policy).where("frequent").drop("frequent")
-        found.append(frequent)
+        frequent = single
+        if depth > 1:
+            counts = merged.groupBy(*keys, "itemset").agg(F.sum("weight").cast("bigint").alias("freq"))
+            frequent = materialize(_frequent(counts, sizes, keys, min_support, policy).where("frequent").drop("frequent"))
+            out = out.unionByName(frequent)
+        if frequent.isEmpty():
+            break
         projected = merged.where(F.size("suffix") > 0).join(
             frequent.select(*keys, "itemset"), [*keys, "itemset"], "left_semi"
         ).select(*keys, F.col("itemset").alias("prefix"), "suffix", "weight")
-    if not found:
-        return sizes.side().where(F.lit(False)).select(
-            *keys, F.array().cast("array<string>").alias("itemset"), F.col("n").alias("freq")
-        )
-    out = found[0]
-    for f in found[1:]:
-        out = out.unionByName(f)
     return out.select(*keys, "itemset", "freq")
 
 
@@ -274,11 +240,11 @@ def mine(weighted: DataFrame, keys: Sequence[str], method: str, min_support: flo
     """Frequent itemsets by the named method, with that method's default policy unless given."""
     policy = policy or DEFAULT_POLICY[method]
     if method == "exhaustive":
-        return exhaustive(weighted, keys, min_support, policy, max_len or 4)
+        return exhaustive(weighted, keys, min_support, policy, max_len)
     if method == "self_join":
-        return self_join(weighted, keys, min_support, policy, max_len or 4)
+        return self_join(weighted, keys, min_support, policy, max_len)
     if method == "extension":
-        return extension(weighted, keys, min_support, policy, max_len or 4)
+        return extension(weighted, keys, min_support, policy, max_len)
     if method == "pattern_growth":
         return pattern_growth(weighted, keys, min_support, policy, max_len)
     raise ValueError(f"unknown mining method {method!r}")

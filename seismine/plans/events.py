@@ -15,7 +15,7 @@ from seismine.functions.labels import label_items, with_labels
 from seismine.operators.kmeans import lloyd_1d, nearest_segment, quantize
 from seismine.operators.transactions import to_indicators
 from seismine.plans.segmentation import MAG_SCALE, segment_events
-from seismine.session import output_root
+from seismine.session import job_output
 from seismine.sources.events import (
     decode_events,
     quarantine,
@@ -164,7 +164,7 @@ def event_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed valid lines; invalid lines are written to the quarantine table with their first
     failing column (``<outputs>/quarantine``, replaced on each run)."""
     lines = _lines(spark, data_dir)
-    quarantine(lines).write.mode("overwrite").parquet(f"{output_root(spark)}/quarantine")
+    quarantine(lines).write.mode("overwrite").parquet(job_output(spark, data_dir, "quarantine"))
     return decode_events(lines, on_invalid="drop")
 
 
@@ -186,7 +186,7 @@ def event_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write valid events as header CSV per dataset, then read them back with a fixed schema."""
-    path = f"{output_root(spark)}/events_csv"
+    path = job_output(spark, data_dir, "events_csv")
     write_events_csv(valid_events(spark, data_dir), path)
     return read_events_csv(spark, path)
 

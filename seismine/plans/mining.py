@@ -163,8 +163,10 @@ def rules_single_consequent(spark: SparkSession, data_dir: str) -> DataFrame:
 def segment_rules(transactions: DataFrame, algorithm: str, keys=SEGMENT_KEYS) -> DataFrame:
     """Rules of every segment by one algorithm: ``(keys, antecedent, consequent, confidence)``."""
     method, single = ALGORITHMS[algorithm]
-    frequent = mine(transactions, keys, method, MIN_SUPPORT, max_len=MAX_LEN)
-    rules = generate_rules(frequent, keys, MIN_CONFIDENCE, single_consequent=single, max_len=MAX_LEN)
+    # Pattern growth finds itemsets of any size; the other miners stop at MAX_LEN items.
+    max_len = None if method == "pattern_growth" else MAX_LEN
+    frequent = mine(transactions, keys, method, MIN_SUPPORT, max_len=max_len)
+    rules = generate_rules(frequent, keys, MIN_CONFIDENCE, single_consequent=single, max_len=max_len)
     return rules.select(*keys, "antecedent", "consequent", "confidence")
 
 
@@ -188,11 +190,8 @@ def rules_merged(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rescore(merged: DataFrame, totals: DataFrame) -> DataFrame:
-    """Accuracy of each merged rule over its whole dataset, item lists rendered as text.
-
-    Label transactions hold four items, so every subset up to ``MAX_LEN`` is listed directly.
-    """
-    scored = score_rules(merged, totals, ["dataset"], max_len=MAX_LEN, restrict=False)
+    """Accuracy of each merged rule over its whole dataset, item lists rendered as text."""
+    scored = score_rules(merged, totals, ["dataset"])
     keys = [c for c in ("algorithm", "dataset") if c in merged.columns]
     return rendered(scored, keys)
 

@@ -27,7 +27,7 @@ from seismine.operators.rules import merge_rules
 from seismine.plans.events import valid_events
 from seismine.plans.mining import ALGORITHMS, SEGMENT_KEYS, rescore, segment_rules
 from seismine.plans.segmentation import Segmented, segment_events
-from seismine.session import materialize, output_root
+from seismine.session import job_output, materialize
 from seismine.sources.rulefiles import read_rules_csv, write_rules_csv
 from seismine.sources.runlog import append_run_log, read_run_log
 
@@ -71,7 +71,7 @@ def events_rule_job(spark: SparkSession, events: DataFrame, algorithms, output_d
 def rule_job(spark: SparkSession, data_dir: str, algorithm: str, output_dir: str | None = None,
              method: str = "lloyd", seed: int | None = 42) -> DataFrame:
     """One algorithm's rule job over every dataset of ``quake_lines``."""
-    output_dir = output_dir or f"{output_root(spark)}/rule_jobs"
+    output_dir = output_dir or job_output(spark, data_dir, "rule_jobs")
     events = valid_events(spark, data_dir)
     return events_rule_job(spark, events, [algorithm], output_dir, method, seed).drop("algorithm")
 
@@ -106,7 +106,7 @@ def rules_job_mllib_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rules_all_algorithms(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """All four algorithms on one shared segmentation of each dataset."""
-    output_dir = output_dir or f"{output_root(spark)}/all_algorithms"
+    output_dir = output_dir or job_output(spark, data_dir, "all_algorithms")
     return events_rule_job(spark, valid_events(spark, data_dir), ALGORITHMS, output_dir)
 
 
@@ -116,7 +116,7 @@ def mining_time_log(spark: SparkSession, data_dir: str) -> DataFrame:
     Rows are ``(algorithm, master, dataset, elapsed_ms)``; the log keeps rows of earlier runs
     written to the same output folder.
     """
-    output_dir = f"{output_root(spark)}/mining_time_log"
+    output_dir = job_output(spark, data_dir, "mining_time_log")
     rules_all_algorithms(spark, data_dir, output_dir).count()
     return read_run_log(spark, f"{output_dir}/times")
 
@@ -125,7 +125,7 @@ def rules_csv_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write re-scored rules as one header CSV per algorithm and dataset and read them back."""
     from seismine.plans.mining import rules_rescored
 
-    path = f"{output_root(spark)}/rules_csv"
+    path = job_output(spark, data_dir, "rules_csv")
     write_rules_csv(rules_rescored(spark, data_dir), path, ["algorithm", "dataset"])
     return read_rules_csv(spark, path).select("algorithm", "dataset", "antecedent", "consequent", "accuracy")
 

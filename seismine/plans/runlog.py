@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from seismine.session import output_root
+from seismine.session import job_output, materialize
 from seismine.sources.runlog import DISPLAY_NAMES, consolidate, with_cores
 from seismine.sources.tables import read_table
 
@@ -30,7 +30,7 @@ def runlog_consolidate(spark: SparkSession, data_dir: str) -> DataFrame:
     """All run-log rows with configuration, dataset number and display name; written as the
     merged result table ``<outputs>/result_db`` (Parquet, replaced on each run)."""
     runs = _runs(spark, data_dir)
-    path = f"{output_root(spark)}/result_db"
+    path = job_output(spark, data_dir, "result_db")
     runs.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -88,25 +88,21 @@ def runlog_slowest(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     runs = _runs(spark, data_dir).where(F.col("elapsed_ms").isNotNull())
     ordered = runs.orderBy(F.desc("elapsed_ms"), F.asc("algorithm"), F.asc("run_id"))
-    ranked = ordered.withColumn("pos", F.monotonically_increasing_id())
-    return _global_rank(ranked).select("rank", "run_id", "algorithm", "master", "dataset", "elapsed_ms")
+    return _ranked(ordered).select("rank", "run_id", "algorithm", "master", "dataset", "elapsed_ms")
 
 
-def _global_rank(ordered: DataFrame) -> DataFrame:
-    """1-based position of each row in a sorted frame, from per-partition counts.
+def _ranked(ordered: DataFrame) -> DataFrame:
+    """``rank``: the 1-based position of each row of a sorted frame.
 
-    ``pos`` (from ``monotonically_increasing_id``) carries the partition index in its upper
-    bits; partition sizes (one small row per partition) give each partition's offset.
+    The rows are sorted and numbered once, and stored with their partition. One row per partition
+    then tells how many rows come before it.
     """
-    part = F.shiftright(F.col("pos"), 33)
-    local = F.col("pos") - F.shiftleft(part, 33)
-    sizes = ordered.groupBy(part.alias("part")).agg(F.count(F.lit(1)).alias("n"))
-    offsets = sizes.select(
-        "part", (F.sum("n").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))).alias("offset")
-    ).fillna(0, ["offset"])
-    with_part = ordered.withColumn("part", part).withColumn("local", local)
-    joined = with_part.join(F.broadcast(offsets), "part")
-    return joined.withColumn("rank", (F.col("offset") + F.col("local") + 1).cast("bigint")).orderBy("rank")
+    placed = materialize(ordered.withColumn("part", F.spark_partition_id()).withColumn("pos", F.monotonically_increasing_id()))
+    sizes = placed.groupBy("part").agg(F.count(F.lit(1)).alias("n"), F.min("pos").alias("first"))
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("part", "first", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))
+    rank = F.col("offset") + F.col("pos") - F.col("first") + 1
+    return placed.join(offsets, "part").withColumn("rank", rank.cast("bigint")).orderBy("rank")
 
 
 # ---------------------------------------------------------------------------------------------

@@ -64,8 +64,20 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def output_root(spark: SparkSession) -> str:
-    """Default root for job outputs (rule files, run logs, curated datasets) of this session."""
-    return shared_dir(spark).rstrip("/") + "/outputs"
+    """Root of all job outputs and kept state: rule files, run logs, event tables, stream checkpoints.
+
+    It is named by ``spark.seismine.outputDir``, and otherwise lies in the folder that
+    ``spark.checkpoint.dir`` names. Both are the same in every application, so a later one finds what
+    an earlier one left. A local session with neither setting uses its temporary folder.
+    """
+    conf = spark.sparkContext.getConf()
+    root = spark.conf.get("spark.seismine.outputDir", None) or conf.get("spark.checkpoint.dir", None) or shared_dir(spark)
+    return root.rstrip("/") + "/outputs"
+
+
+def job_output(spark: SparkSession, data_dir: str, name: str) -> str:
+    """The folder of job ``name`` for the input ``data_dir``; no other input writes there."""
+    return f"{output_root(spark)}/{source_key(data_dir)}/{name}"
 
 
 def source_key(data_dir: str) -> str:

@@ -145,7 +145,7 @@ def monthly_versions(feed: DataFrame, start, end, event_type="earthquake", min_m
     """Selected event versions with exact copies removed and ``month`` (yyyy-MM) added."""
     kept = select_events(feed, start, end, event_type, min_magnitude)
     cols = ["event_id", "time", "latitude", "longitude", "depth", "mag", "updated"]
-    return kept.select(*cols).distinct().withColumn("month", F.date_format(event_time(F.col("time")), "yyyy-MM"))
+    return kept.select(*cols).distinct().withColumn("month", F.substring("time", 1, 7))
 
 
 # Timestamps in written CSV files keep their microseconds.
@@ -159,14 +159,15 @@ MONTHLY_SCHEMA = (
 def write_by_month(rows: DataFrame, path: str) -> None:
     """Write rows as header CSV, one folder per month (``month=yyyy-MM``).
 
-    Only the months present in ``rows`` are replaced on a rerun (dynamic partition overwrite).
+    A rerun replaces the whole layout. Origin times are UTC text, so their first seven characters
+    are the month in any session time zone.
     Rows are range-partitioned by month and then event id, so a large month is spread over
     several tasks and files instead of landing in one.
     """
     (
         rows.repartitionByRange("month", "event_id")
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", "static")
         .partitionBy("month")
         .option("header", True)
         .option("timestampNTZFormat", TIMESTAMP_FORMAT)
@@ -176,15 +177,14 @@ def write_by_month(rows: DataFrame, path: str) -> None:
 
 def read_by_month(spark: SparkSession, path: str) -> DataFrame:
     """Read a monthly layout back with its declared schema; ``month`` comes from the folder."""
-    df = (
-        spark.read.schema(MONTHLY_SCHEMA)
+    return (
+        spark.read.schema(f"{MONTHLY_SCHEMA}, month string")
         .option("header", True)
         .option("enforceSchema", False)
         .option("mode", "FAILFAST")
         .option("timestampNTZFormat", TIMESTAMP_FORMAT)
         .csv(path)
     )
-    return df.withColumn("month", F.col("month").cast("string"))
 
 
 # ---------------------------------------------------------------------------------------------

@@ -102,10 +102,10 @@ def write_events_csv(events: DataFrame, path: str) -> None:
 def read_events_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read event CSV files with the declared schema; a header that does not match fails the read.
 
-    ``dataset`` comes from the folder name. Values are parsed strictly (FAILFAST).
+    ``dataset`` is the folder name, as text. Values are parsed strictly (FAILFAST).
     """
     df = (
-        spark.read.schema(EVENT_CSV_SCHEMA)
+        spark.read.schema(f"{EVENT_CSV_SCHEMA}, dataset string")
         .option("header", True)
         .option("enforceSchema", False)
         .option("mode", "FAILFAST")

@@ -21,28 +21,28 @@ RULES_CSV_SCHEMA = "antecedent string, consequent string, accuracy double"
 def write_rules_csv(rules: DataFrame, path: str, partition_cols: Sequence[str]) -> None:
     """Write rules as header CSV, one folder (and one file) per value of ``partition_cols``.
 
-    Each folder written replaces its earlier content (dynamic partition overwrite); folders of
-    other groups stay. Item lists holding commas are quoted.
+    The run's rules replace all rules written to ``path`` before, also those of groups that have none
+    now. Item lists holding commas are quoted.
     """
     cols = list(partition_cols)
     (
         rules.select(*cols, "antecedent", "consequent", "accuracy")
         .repartition(*cols)
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", "static")
         .partitionBy(*cols)
         .option("header", True)
         .csv(path)
     )
 
 
-def read_rules_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_rules_csv(spark: SparkSession, path: str, partition_cols: Sequence[str] = ("algorithm", "dataset")) -> DataFrame:
     """Read rule CSV files with the declared schema; a header mismatch fails the read.
 
-    Partition folders (``algorithm=...``, ``dataset=...``) become string columns.
+    ``partition_cols`` names the folder levels below ``path``; their values are read as text.
     """
     return (
-        spark.read.schema(RULES_CSV_SCHEMA)
+        spark.read.schema(", ".join([RULES_CSV_SCHEMA, *[f"{c} string" for c in partition_cols]]))
         .option("header", True)
         .option("enforceSchema", False)
         .option("mode", "FAILFAST")

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seismine.session import output_root, source_key
+from seismine.session import job_output
 from seismine.sources.catalog import FEED_SCHEMA, read_event_table, upsert_latest
 from seismine.sources.tables import stream_table
 
@@ -31,7 +31,7 @@ def ingest_feed(stream: DataFrame, table_path: str, checkpoint: str, available_n
 
 def catalog_stream_ingest(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Ingest ``quake_feed`` as a stream until all input is processed; return the event table."""
-    root = f"{output_root(spark)}/streams/catalog_ingest/{source_key(data_dir)}"
+    root = job_output(spark, data_dir, "streams/catalog_ingest")
     stream = stream_table(spark, data_dir, "quake_feed", FEED_SCHEMA, max_files_per_trigger)
     query = ingest_feed(stream, f"{root}/event_table", f"{root}/_checkpoint")
     query.awaitTermination()

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from seismine.functions.labels import label_items
 from seismine.plans.rule_files import distinct_rules, score_on_datasets
-from seismine.session import materialize, output_root, source_key
+from seismine.session import job_output, materialize
 from seismine.sources.events import decode_events
 from seismine.sources.tables import read_table, stream_table
 
@@ -40,7 +40,7 @@ def rescore_stream(lines: DataFrame, rules: DataFrame, result_path: str, checkpo
 
 def rules_stream_rescore(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Score the rules of ``rule_files`` on ``quake_lines`` read as a stream; return the scores."""
-    root = f"{output_root(spark)}/streams/rule_rescore/{source_key(data_dir)}"
+    root = job_output(spark, data_dir, "streams/rule_rescore")
     rules = materialize(distinct_rules(read_table(spark, data_dir, "rule_files")))
     lines = stream_table(spark, data_dir, "quake_lines", QUAKE_LINES_SCHEMA, max_files_per_trigger)
     rescore_stream(lines, rules, f"{root}/scores", f"{root}/_checkpoint").awaitTermination()

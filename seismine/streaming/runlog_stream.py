@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seismine.session import output_root, source_key
+from seismine.session import job_output
 from seismine.sources.runlog import consolidate
 from seismine.sources.tables import stream_table
 
@@ -34,7 +34,7 @@ def consolidate_stream(stream: DataFrame, table_path: str, checkpoint: str, avai
 
 def runlog_stream_consolidate(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Consolidate ``run_times`` as a stream until all input is processed; return the table."""
-    root = f"{output_root(spark)}/streams/runlog/{source_key(data_dir)}"
+    root = job_output(spark, data_dir, "streams/runlog")
     stream = stream_table(spark, data_dir, "run_times", RUN_TIMES_SCHEMA, max_files_per_trigger)
     consolidate_stream(stream, f"{root}/result_db", f"{root}/_checkpoint").awaitTermination()
     return spark.read.parquet(f"{root}/result_db").select("run_id", "algorithm", "master", "dataset", "elapsed_ms")

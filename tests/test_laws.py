@@ -4,8 +4,11 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
-from seismine.plans import events, rule_jobs
+from seismine.operators import miners
+from seismine.operators.kmeans import histogram, lloyd_1d, quantize
+from seismine.plans import events, rule_jobs, runlog
 from seismine.sources.events import read_events_csv, write_events_csv
 from seismine.sources.rulefiles import read_rules_csv, write_rules_csv
 
@@ -68,7 +71,7 @@ def test_event_csv_round_trip_is_exact(spark):
     assert back == sorted(rows)
 
 
-def test_rule_csv_rerun_replaces_only_its_groups(spark):
+def test_rule_csv_rerun_leaves_no_rules_of_the_run_before(spark):
     folder = tempfile.mkdtemp(prefix="rules-") + "/rules"
     schema = "algorithm string, dataset string, antecedent string, consequent string, accuracy double"
     # Made-up rules for the test.
@@ -76,7 +79,7 @@ def test_rule_csv_rerun_replaces_only_its_groups(spark):
     write_rules_csv(spark.createDataFrame(first, schema), folder, ["algorithm", "dataset"])
     write_rules_csv(spark.createDataFrame([("a1", "d1", "Q2", "NH", 0.75)], schema), folder, ["algorithm", "dataset"])
     back = sorted(tuple(r) for r in read_rules_csv(spark, folder).select("algorithm", "dataset", "antecedent", "consequent", "accuracy").collect())
-    assert back == sorted([("a1", "d1", "Q2", "NH", 0.75), ("a1", "d2", "NH", "Q2", 0.25), ("a2", "d1", "SH", "Q3", 1 / 3)])
+    assert back == [("a1", "d1", "Q2", "NH", 0.75)]
     with open([os.path.join(r, f) for r, _, fs in os.walk(folder) for f in fs if f.endswith(".csv")][0]) as f:
         assert f.readline().strip() == "antecedent,consequent,accuracy"
 
@@ -94,10 +97,38 @@ def test_rule_job_writes_one_rule_file_per_run_and_appends_the_run_log(spark, da
         assert len(files) == 1
         with open(os.path.join(root, folder, files[0])) as f:
             assert f.readline().strip() == "antecedent,consequent,accuracy"
-    assert read_rules_csv(spark, root).count() == first
+    assert read_rules_csv(spark, root, ["dataset"]).count() == first
     from seismine.sources.runlog import read_run_log
 
     log = read_run_log(spark, os.path.join(out, "times")).collect()
     assert len(log) == 8 and {r.algorithm for r in log} == {"aprioriseq"}
     assert {r.dataset for r in log} == {f.split("=", 1)[1] for f in folders}
     assert all(r.elapsed_ms > 0 for r in log)
+
+
+def test_slowest_runs_are_ranked_without_gaps_over_many_partitions(spark):
+    runs = spark.range(20_000).select(F.pmod(F.xxhash64("id"), F.lit(997)).alias("ms"), "id")
+    ranked = runlog._ranked(runs.repartition(8).orderBy(F.desc("ms"), "id")).select("rank", "ms", "id").collect()
+    assert [r["rank"] for r in ranked] == list(range(1, 20_001))
+    assert [(r["ms"], r["id"]) for r in ranked] == sorted(((r["ms"], r["id"]) for r in ranked), key=lambda r: (-r[0], r[1]))
+
+
+def test_pattern_growth_on_wide_baskets_agrees_with_mllib(spark):
+    # Made-up baskets of up to nine items; one very wide basket adds no levels.
+    baskets = [([f"i{j}" for j in range(9) if (k * (j + 3)) % 7 < 5], 1) for k in range(60)] + [([f"w{j}" for j in range(200)], 1)]
+    frame = spark.createDataFrame(baskets, "items array<string>, weight bigint").withColumn("items", F.sort_array("items")).withColumn("g", F.lit(1))
+    grown = miners.pattern_growth(frame, ["g"], 0.4)
+    wanted = miners.mllib_fpgrowth(frame.select("items"), 0.4)
+    rows = lambda df: {(tuple(r["itemset"]), r["freq"]) for r in df.collect()}
+    assert rows(grown) == rows(wanted)
+    assert max(len(i) for i, _ in rows(grown)) > 4
+
+
+def test_folder_names_stay_text_and_huge_magnitudes_fit(spark):
+    folder = tempfile.mkdtemp(prefix="events-") + "/events"
+    row = spark.createDataFrame([("007", 1.0, 2.0, 3.0, 4.5, 2020)], "dataset string, latitude double, longitude double, depth double, mag double, year int")
+    write_events_csv(row, folder)
+    assert read_events_csv(spark, folder).first()["dataset"] == "007"
+    values = spark.createDataFrame([("d", 2.5), ("d", 3.0), ("d", 1e20)], "dataset string, mag double")
+    model, _ = lloyd_1d(histogram(values, ["dataset"], quantize(F.col("mag"))), ["dataset"], 2)
+    assert model.first()["centers"][-1] == 1e22
