@@ -31,6 +31,8 @@ from seismine.llm.storage import stored
 from seismine.session import materialize
 from seismine.sources.tables import read_table
 
+#: Up to this many differences, every similar pair shares a part for certain, whatever the spread.
+SURE_PARTS = 16
 #: N-grams of the sets that one prefix tree holds, about.
 TREE_SIZE = 3_000_000
 #: Sets of a large cell that go to each of its trees, so that classes meet across trees.
@@ -53,8 +55,9 @@ def set_name(grams: np.ndarray) -> int:
     return xxhash.xxh3_64_intdigest(grams.tobytes()) - (1 << 63)
 
 
-def _levels(size: int, percent: int) -> list[tuple[int, int]]:
-    """The size class of a set and the next one, each with its number of parts.
+def _levels(size: int, percent: int, spread: int) -> list[tuple[int, int, int]]:
+    """The size class of a set and the next one, each with the most n-grams in which a similar pair
+    that meets there can differ, and the number of parts.
 
     Sizes that can match lie in one class or in two that follow each other.
     """
@@ -62,27 +65,31 @@ def _levels(size: int, percent: int) -> list[tuple[int, int]]:
     while top < size:
         level, top = level + 1, max(top + 1, top * 100 // percent)
     after = max(top + 1, top * 100 // percent)
-    differ = lambda t: 2 * t * (100 - percent) // (100 + percent)
-    return [(k, differ(t) + differ(t) // 16 + 1) for k, t in ((level, top), (level + 1, after))]
+    differ = [2 * t * (100 - percent) // (100 + percent) for t in (top, after)]
+    return [(level + i, d, max(d // spread, min(d, SURE_PARTS)) + d // 16 + 1) for i, d in enumerate(differ)]
 
 
-def signatures(grams: np.ndarray, percent: int) -> np.ndarray:
-    """A hash of each filled part of the set, for both size classes. Similar sets share at least one.
+def signatures(grams: np.ndarray, percent: int, spread: int = 1) -> np.ndarray:
+    """A hash of each filled part of the set, for both size classes.
 
-    With so many empty parts that a similar set could differ in all filled ones, the first n-grams
-    are added, of which similar sets share one too.
+    With ``spread`` 1 there are more parts than differences, so similar sets share at least one for
+    certain; should too many parts be empty for that, the first n-grams are added, of which similar
+    sets share one too. A larger ``spread`` makes parts that much larger, and adds a second division
+    that is shifted by half a part.
     """
     out = []
     size = len(grams)
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_mixed(grams), dtype=np.uint64)])
-    for level, parts in _levels(size, percent):
-        # The hash range is cut evenly; a set's n-grams of a part lie next to each other.
-        limits = (np.arange(1, parts, dtype=np.float64) * (2.0**64 / parts)).astype(np.uint64)
-        ends = np.concatenate([[0], np.searchsorted(grams, limits), [size]])
-        filled = np.flatnonzero(np.diff(ends))
-        place = _mixed(filled.astype(np.uint64) + np.uint64((level + 1) << 40))
-        out.append(_mixed((sums[ends[1:]] - sums[ends[:-1]])[filled] ^ place))
-        if len(filled) <= size * (100 - percent) // percent:
+    for level, differ, parts in _levels(size, percent, spread):
+        sure = parts > differ
+        for shift in (0.0,) if sure else (0.0, 0.5):
+            # The hash range is cut evenly; a set's n-grams of a part lie next to each other.
+            limits = ((np.arange(1, parts, dtype=np.float64) - shift) * (2.0**64 / parts)).astype(np.uint64)
+            ends = np.concatenate([[0], np.searchsorted(grams, limits), [size]])
+            filled = np.flatnonzero(np.diff(ends))
+            place = _mixed(filled.astype(np.uint64) + np.uint64((2 * level + 2 + (shift > 0)) << 40))
+            out.append(_mixed((sums[ends[1:]] - sums[ends[:-1]])[filled] ^ place))
+        if sure and len(filled) <= min(differ, size * (100 - percent) // percent):
             out.append(grams[: size - -(-size * percent // 100) + 1])
     return np.unique(np.concatenate(out))
 
@@ -163,7 +170,7 @@ def join_sets(sets: list[list[int]], percent: int) -> list[int]:
     return [find(i) for i in range(len(sets))]
 
 
-def _candidate_links(docs: DataFrame, n: int, percent: int, buckets: int) -> DataFrame:
+def _candidate_links(docs: DataFrame, n: int, percent: int, spread: int, buckets: int) -> DataFrame:
     """Pairs ``u``, ``v`` of set names that tie together all sets with a common signature."""
     edges = np.array([(i << 64) // buckets for i in range(1, buckets)], np.uint64)
 
@@ -185,7 +192,7 @@ def _candidate_links(docs: DataFrame, n: int, percent: int, buckets: int) -> Dat
             for text in batch["text"]:
                 grams = shingles(text, n)
                 if len(grams) and (name := set_name(grams)) not in sets:
-                    sets[name] = signatures(grams, percent)
+                    sets[name] = signatures(grams, percent, spread)
                     size += len(text)
                 if size >= SEGMENT_BYTES:
                     yield packed(sets)
@@ -219,10 +226,10 @@ def _join_in_trees(sets: DataFrame, percent: int) -> DataFrame:
     return sets.groupBy("cell", "tree").applyInPandas(join, "u bigint, v bigint")
 
 
-def similar_sets(docs: DataFrame, n: int, percent: int, tree_size: int = TREE_SIZE) -> DataFrame:
+def similar_sets(docs: DataFrame, n: int, percent: int, spread: int = 1, tree_size: int = TREE_SIZE) -> DataFrame:
     """``node`` and ``root`` for the names of all sets that are linked with another; ``docs`` has ``text``."""
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    cells = connected_components(_candidate_links(docs, n, percent, max(1, round(size / BUCKET_BYTES))))
+    cells = connected_components(_candidate_links(docs, n, percent, spread, max(1, round(size / BUCKET_BYTES))))
     cells = materialize(cells.select(F.col("node").alias("name"), F.col("root").alias("cell")))
 
     def gather(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -266,7 +273,7 @@ def similar_sets(docs: DataFrame, n: int, percent: int, tree_size: int = TREE_SI
     return connected_components(links.unionByName(_join_in_trees(second, percent)))
 
 
-def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", n: int = 5, percent: int = 80, tree_size: int = TREE_SIZE) -> DataFrame:
+def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", n: int = 5, percent: int = 80, spread: int = 1, tree_size: int = TREE_SIZE) -> DataFrame:
     """One row per row of ``docs``: id, ``n_shingles`` and ``component_id``.
 
     A document's set holds its distinct runs of ``n`` words (characters other than ASCII white space,
@@ -274,7 +281,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     sets' intersection is at least ``percent`` hundredths of their union. ``component_id`` is the
     smallest id that can be reached over links, the document's own included. Null texts and those
     without words have no runs and no links. N-grams and sets are compared by 64-bit hashes. Null ids
-    come last. Repeated rows are linked with each other. Other columns are not read.
+    come last. ``spread`` 1 finds every link. At low ``percent`` its parts are so small that passages
+    which many documents share bring unlike sets together; 2 avoids that, and finds a pair of long
+    texts right at the threshold with a probability of about 0.99, and more similar ones for all but
+    certain. Repeated rows are linked with each other. Other columns are not read.
     """
     id_type = docs.schema[id_col].dataType.simpleString()
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
@@ -286,7 +296,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             yield pd.DataFrame({"id": batch["id"], "n_shingles": [len(g) for g in sets], "name": names})
 
     measured = materialize(docs.mapInPandas(measure, f"id {id_type}, n_shingles bigint, name bigint"))
-    linked = similar_sets(docs, n, percent, tree_size).withColumnsRenamed({"node": "name"})
+    linked = similar_sets(docs, n, percent, spread, tree_size).withColumnsRenamed({"node": "name"})
     measured = measured.join(linked, "name", "left").withColumn("class", F.coalesce("root", "name"))
     measured = materialize(measured.select("id", "n_shingles", "class"))
     smallest = materialize(measured.where(F.col("class").isNotNull()).groupBy("class").agg(F.min("id").alias("least"), F.count(F.lit(1)).alias("rows")).where("rows > 1"))
@@ -304,5 +314,5 @@ def document_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """``docs`` with one document, that of the smallest id, of each group of near duplicates."""
-    gone = near_duplicates(docs).where("doc_id != component_id").select("doc_id")
+    gone = near_duplicates(docs, spread=2).where("doc_id != component_id").select("doc_id")
     return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
