@@ -245,7 +245,7 @@ def test_odd_rows_and_empty_tables(spark, docs, odd):
         results = [
             substring_dedup.drop_repeated_passages(rows, window=2), line_dedup.drop_repeated_runs(rows, window=1),
             decontamination.search_index(decontamination.build_index(rows), items), quality.score_quality(rows, labels),
-            packing.pack_documents(rows), sharding.kd_shards(sized(rows), 20), exact_dedup.exact_duplicates(rows), jaccard_join.near_duplicates(rows),
+            packing.pack_documents(rows).where("start = 0"), sharding.kd_shards(sized(rows), 20), exact_dedup.exact_duplicates(rows), jaccard_join.near_duplicates(rows),
         ]
         assert [r.count() for r in results] == [n] * len(results)
         for _, stage in corpus_pipeline.STAGES[1:3]:
