@@ -144,12 +144,13 @@ def mllib_kmeans(
     keys: Sequence[str],
     value_col: str,
     weight_col: str,
-    k: int = 5,
+    k: int | str = 5,
     max_iter: int = 20,
     seed: int | None = 42,
 ) -> tuple[DataFrame, int]:
     """Fit ``pyspark.ml`` k-means per fit on weighted distinct values ``(keys, value, weight)``.
 
+    ``k`` is a number, or the name of a key column holding each fit's ``k``.
     Each fit is a distributed MLlib job over its own rows; MLlib has no grouping parameter, so
     the fits are submitted as concurrent jobs from a small thread pool. ``seed=None`` draws a fresh seed, as an unseeded run would.
     Returns the model ``(keys, centers)`` (sorted, distinct) and the number of fits.
@@ -171,7 +172,8 @@ def mllib_kmeans(
         for c, v in zip(keys, key):
             cond = cond & (F.col(c) == F.lit(v))
         rows = assembler.transform(values.where(cond))
-        km = KMeans(k=k, maxIter=max_iter, weightCol=weight_col, featuresCol="features",
+        n_centers = key[keys.index(k)] if isinstance(k, str) else k
+        km = KMeans(k=n_centers, maxIter=max_iter, weightCol=weight_col, featuresCol="features",
                     seed=seed if seed is not None else random.randrange(1 << 62))
         return sorted({float(c[0]) for c in km.fit(rows).clusterCenters()})
 

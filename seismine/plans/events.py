@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seismine.functions.labels import label_items, with_labels
-from seismine.operators.kmeans import lloyd_1d, nearest_segment, quantize
+from seismine.operators.kmeans import lloyd_1d, mllib_kmeans, nearest_segment, quantize
 from seismine.operators.transactions import to_indicators
 from seismine.plans.segmentation import MAG_SCALE, segment_events
-from seismine.session import job_output
+from seismine.session import job_output, materialize
 from seismine.sources.events import (
     decode_events,
     quarantine,
@@ -261,23 +261,37 @@ def kmeans_mllib(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFram
     return segment_report(segment_events(valid_events(spark, data_dir), method="mllib", seed=seed))
 
 
+def _magnitudes_per_k(spark: SparkSession, data_dir: str, k_values) -> DataFrame:
+    """``(dataset, mag, weight, k)``: each dataset's distinct magnitudes, repeated for every k."""
+    magnitudes = valid_events(spark, data_dir).groupBy("dataset", "mag").agg(F.count(F.lit(1)).alias("weight"))
+    return materialize(magnitudes).select("*", F.explode(F.array(*[F.lit(int(k)) for k in k_values])).alias("k"))
+
+
+def _reproducible_costs(per_k: DataFrame) -> DataFrame:
+    x = quantize(F.col("mag"), MAG_SCALE)
+    hist = per_k.groupBy("dataset", "k", x.alias("x")).agg(F.sum("weight").alias("weight"))
+    model, fits = lloyd_1d(hist, ["dataset", "k"], "k")
+    return _cost(nearest_segment(per_k, model, ["dataset", "k"], x, fits), model, ["dataset", "k"], float(MAG_SCALE))
+
+
 def kmeans_elbow(spark: SparkSession, data_dir: str, k_values=range(2, 11)) -> DataFrame:
     """Cost of the reproducible magnitude k-means for every k of ``k_values``, per dataset.
 
-    All fits run together, keyed by ``(dataset, k)``: one aggregation per round for the whole
-    sweep. No k is chosen.
+    All fits run together, keyed by ``(dataset, k)``. No k is chosen.
     """
-    seg_values = segment_events(valid_events(spark, data_dir)).values
-    ks = F.array(*[F.lit(int(k)) for k in k_values])
-    per_k = seg_values.select("dataset", F.explode(ks).alias("k"), "mag", "weight")
-    hist = per_k.groupBy("dataset", "k", quantize(F.col("mag"), MAG_SCALE).alias("x")).agg(
-        F.sum("weight").alias("weight")
-    )
-    model, fits = lloyd_1d(hist, ["dataset", "k"], "k")
-    assigned = nearest_segment(per_k, model, ["dataset", "k"], quantize(F.col("mag"), MAG_SCALE), fits)
-    return _cost(assigned, model, ["dataset", "k"], float(MAG_SCALE)).select(
-        "dataset", F.col("k").cast("int").alias("k"), "wssse"
-    )
+    return _reproducible_costs(_magnitudes_per_k(spark, data_dir, k_values)).select("dataset", "k", "wssse")
+
+
+def kmeans_elbow_mllib(spark: SparkSession, data_dir: str, k_values=range(2, 11), seed: int = 42) -> DataFrame:
+    """Cost of seeded ``pyspark.ml`` k-means for every k of ``k_values``, beside the reproducible one's.
+
+    The fits see each distinct magnitude once, weighted by its lines, which is the same objective.
+    """
+    keys = ["dataset", "k"]
+    per_k = _magnitudes_per_k(spark, data_dir, k_values)
+    model, fits = mllib_kmeans(per_k.withColumn("weight", F.col("weight").cast("double")), keys, "mag", "weight", k="k", seed=seed)
+    costs = _cost(nearest_segment(per_k, model, keys, F.col("mag"), fits), model, keys, 1.0)
+    return costs.join(_reproducible_costs(per_k).withColumnRenamed("wssse", "reproducible_wssse"), keys)
 
 
 def kmeans_magnitude_consistency(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,7 +51,8 @@ def run_rule_job(
         elapsed_ms = int(round((time.perf_counter() - start) * 1000))
         merged = merge_rules(per_segment, ["dataset"])
         scored = materialize(rescore(merged, seg.totals))
-        write_rules_csv(scored, f"{output_dir}/associationrules/{algorithm}", ["dataset"])
+        folder = f"{output_dir}/associationrules/{algorithm}"
+        write_rules_csv(scored, folder, ["dataset"], groups=seg.model.select("dataset"))
         append_run_log(spark, [(algorithm, master, d, elapsed_ms) for d in datasets], f"{output_dir}/times")
         results.append(scored.select(F.lit(algorithm).alias("algorithm"), "*"))
     out = results[0]

@@ -17,6 +17,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seismine.session import materialize
 
 FEED_SCHEMA = (
     "event_id string, time string, latitude double, longitude double, depth double, mag double, "
@@ -69,16 +70,11 @@ def file_counts(feed: DataFrame) -> DataFrame:
     return feed.rollup("source_file").agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
 
 
-def check_reconciled(counts: DataFrame) -> int:
-    """Raise unless the per-file rows add up to the total; return the total."""
-    row = counts.agg(
-        F.sum(F.when(F.col("source_file").isNotNull(), F.col("rows"))).alias("files"),
-        F.max(F.when(F.col("source_file").isNull(), F.col("rows"))).alias("total"),
-    ).first()
-    files, total = int(row["files"] or 0), int(row["total"] or 0)
-    if files != total:
-        raise ValueError(f"per-file row counts add up to {files}, but the feed has {total} rows")
-    return total
+def check_reconciled(counts: DataFrame, rows: int) -> None:
+    """Raise unless the per-file counts add up to ``rows``, the table's rows as counted on their own."""
+    files = counts.where(F.col("source_file").isNotNull()).agg(F.sum("rows")).first()[0] or 0
+    if files != rows:
+        raise ValueError(f"per-file row counts add up to {files}, but the table has {rows} rows")
 
 
 def dataset_name(feed: DataFrame) -> str:
@@ -102,16 +98,16 @@ def distinct_versions(feed: DataFrame) -> DataFrame:
 
 
 def latest_versions(feed: DataFrame) -> DataFrame:
-    """One row per ``event_id``: the version with the greatest ``updated``.
+    """One row per ``event_id``, with the columns of ``feed``: the version with the greatest
+    ``updated``; among its copies, the one with the smallest ``source_file``.
 
-    Versions are first made distinct (copies resolved to the smallest ``source_file``); then
-    ``max_by`` picks the newest, which is partial on the map side, so an event with very many
-    versions costs one row per map task, not one task.
+    One aggregation, partial on the map side, so an event with very many versions costs one row per
+    map task, not one task. Select the columns that are needed first: all of them are shuffled.
     """
-    versions = distinct_versions(feed.select(*FEED_COLUMNS))
-    row = F.struct(*[c for c in FEED_COLUMNS if c != "event_id"])
-    newest = versions.groupBy("event_id").agg(F.max_by(row, F.col("updated")).alias("v"))
-    return newest.select("event_id", *[F.col(f"v.{c}").alias(c) for c in FEED_COLUMNS if c != "event_id"])
+    others = [c for c in feed.columns if c != "event_id"]
+    age = F.lit("2000-01-01").cast("timestamp_ntz") - F.col("updated")
+    newest = F.min_by(F.struct(*others), F.struct(F.col("updated").isNull(), age, "source_file")).alias("v")
+    return feed.groupBy("event_id").agg(newest).select("event_id", *[F.col(f"v.{c}").alias(c) for c in others]).select(*feed.columns)
 
 
 def late_rows(feed: DataFrame) -> DataFrame:
@@ -141,6 +137,32 @@ def missing_months(feed_files: DataFrame, feed: DataFrame) -> DataFrame:
     )
 
 
+def feed_gaps(feed: DataFrame) -> DataFrame:
+    """Months in which a network's share of all rows is less than half of its share in the month before.
+
+    ``feed`` has ``net`` and ``source_file`` (``yyyy-MM.csv``). Months without a file are skipped. Shares
+    are compared as exact ratios.
+    """
+    counts = feed.groupBy("net", F.regexp_replace("source_file", r"\.csv$", "").alias("month")).agg(F.count(F.lit(1)).alias("rows"))
+    counts = materialize(counts)
+    # One short list, a month per entry, gives each month the one that follows it.
+    months = counts.groupBy("month").agg(F.sum("rows").alias("total"))
+    months = months.agg(F.sort_array(F.collect_list(F.struct("month", "total"))).alias("m")).where(F.size("m") > 1)
+    steps = months.select(F.explode(F.arrays_zip(
+        F.slice("m", 1, F.size("m") - 1).alias("before"), F.slice("m", 2, F.size("m") - 1).alias("now")
+    )).alias("s")).select(
+        F.col("s.before.month").alias("previous_month"), F.col("s.before.total").alias("previous_total"),
+        F.col("s.now.month").alias("month"), F.col("s.now.total").alias("total"),
+    )
+    before = counts.withColumnsRenamed({"month": "previous_month", "rows": "previous_rows"})
+    both = before.join(steps, "previous_month").join(counts, ["net", "month"], "left").fillna(0, ["rows"])
+    exact = {c: F.col(c).cast("decimal(18,0)") for c in ("rows", "total", "previous_rows", "previous_total")}
+    return both.where(exact["rows"] * exact["previous_total"] * 2 < exact["previous_rows"] * exact["total"]).select(
+        "net", "month", "rows", (F.col("rows") / F.col("total")).alias("share"),
+        "previous_month", "previous_rows", (F.col("previous_rows") / F.col("previous_total")).alias("previous_share"),
+    )
+
+
 def monthly_versions(feed: DataFrame, start, end, event_type="earthquake", min_magnitude=2.5) -> DataFrame:
     """Selected event versions with exact copies removed and ``month`` (yyyy-MM) added."""
     kept = select_events(feed, start, end, event_type, min_magnitude)

@@ -18,15 +18,23 @@ from seismine.functions.itemsets import parse_item_list
 RULES_CSV_SCHEMA = "antecedent string, consequent string, accuracy double"
 
 
-def write_rules_csv(rules: DataFrame, path: str, partition_cols: Sequence[str]) -> None:
+def write_rules_csv(
+    rules: DataFrame,
+    path: str,
+    partition_cols: Sequence[str],
+    measures: Sequence[str] = ("accuracy",),
+    groups: DataFrame | None = None,
+) -> None:
     """Write rules as header CSV, one folder (and one file) per value of ``partition_cols``.
 
     The run's rules replace all rules written to ``path`` before, also those of groups that have none
-    now. Item lists holding commas are quoted.
+    now. Item lists holding commas are quoted. ``groups`` names the groups that were mined; one without
+    rules gets a file that holds the header alone.
     """
     cols = list(partition_cols)
+    layout = ["antecedent", "consequent", *measures]
     (
-        rules.select(*cols, "antecedent", "consequent", "accuracy")
+        rules.select(*cols, *layout)
         .repartition(*cols)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
@@ -34,6 +42,14 @@ def write_rules_csv(rules: DataFrame, path: str, partition_cols: Sequence[str])
         .option("header", True)
         .csv(path)
     )
+    if groups is None:
+        return
+    spark = rules.sparkSession
+    folder_name = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.getPartitionPathString
+    empty = spark.createDataFrame([], rules.select(*layout).schema)
+    for group in groups.select(*cols).distinct().join(rules.select(*cols), cols, "left_anti").collect():
+        folder = "/".join(folder_name(c, group[c]) for c in cols)
+        empty.write.mode("overwrite").option("header", True).csv(f"{path}/{folder}")
 
 
 def read_rules_csv(spark: SparkSession, path: str, partition_cols: Sequence[str] = ("algorithm", "dataset")) -> DataFrame:

@@ -12,7 +12,9 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-RUN_LOG_SCHEMA = "algorithm string, master string, dataset string, elapsed_ms bigint"
+# Column layout of a run-log file, in header order.
+ELAPSED_HEADER = "time elapsed (ms)"
+RUN_LOG_CSV_SCHEMA = f"algorithm string, master string, dataset string, `{ELAPSED_HEADER}` bigint"
 # Display names of the rule-mining algorithms in reports.
 DISPLAY_NAMES = {
     "aprioriseq": "AprioriSeq",
@@ -23,14 +25,26 @@ DISPLAY_NAMES = {
 
 
 def append_run_log(spark: SparkSession, rows: Iterable[tuple], path: str) -> None:
-    """Append timing rows to the run log at ``path`` (header CSV)."""
-    df = spark.createDataFrame(list(rows), RUN_LOG_SCHEMA)
+    """Append timing rows to the run log at ``path`` (CSV with the header of ``RUN_LOG_CSV_SCHEMA``)."""
+    df = spark.createDataFrame(list(rows), RUN_LOG_CSV_SCHEMA)
     df.coalesce(1).write.mode("append").option("header", True).csv(path)
 
 
 def read_run_log(spark: SparkSession, path: str) -> DataFrame:
-    """Read a run log folder with its declared schema."""
-    return spark.read.schema(RUN_LOG_SCHEMA).option("header", True).option("mode", "FAILFAST").csv(path)
+    """Read a run log folder, or all files that match a pattern: ``(algorithm, master, dataset, elapsed_ms)``."""
+    log = spark.read.schema(RUN_LOG_CSV_SCHEMA).option("header", True).option("mode", "FAILFAST").csv(path)
+    return log.withColumnRenamed(ELAPSED_HEADER, "elapsed_ms")
+
+
+def scan_run_folders(spark: SparkSession, root: str) -> DataFrame:
+    """The rows of every ``<root>/<run>/times/*.csv``, with the run's folder and the file they came from.
+
+    Texts are returned as written. Other files in the folders are passed over.
+    """
+    log = read_run_log(spark, f"{root.rstrip('/')}/*/times/*.csv")
+    path = F.col("_metadata.file_path")
+    folder = F.url_decode(F.replace(F.regexp_extract(path, r"([^/]+)/times/[^/]+$", 1), F.lit("+"), F.lit("%2B")))
+    return log.select(folder.alias("run_folder"), *log.columns, path.alias("source_path"))
 
 
 def times_folder_master(file_path: Column) -> Column:

@@ -3,7 +3,7 @@ rows and repeated keys."""
 
 import pytest
 
-from seismine.plans import catalog, events, mining, rule_files, rule_jobs, runlog
+from seismine.plans import catalog, events, mining, rule_files, rule_jobs, rule_studies, runlog
 from seismine.streaming import catalog_ingest, rule_rescore_stream, runlog_stream
 
 from .conftest import assert_same_rows, duck, sf_dir
@@ -39,6 +39,11 @@ CASES = [
     (rule_jobs.rules_all_algorithms, mining.RESCORED_RULES_SQL),
     (rule_jobs.rules_csv_write, mining.RESCORED_RULES_SQL),
     (rule_jobs.rules_job_fpgrowth, mining.rescored_rules_sql("fpgrowth")),
+    (rule_studies.rules_holdout_job, rule_studies.HOLDOUT_RULES_SQL),
+    (rule_studies.rules_threshold_sweep, rule_studies.RULE_COUNTS_BY_THRESHOLD_SQL),
+    (rule_studies.rules_compact, rule_studies.UNCOVERED_RULES_SQL),
+    (rule_studies.rules_by_segment_rescored, rule_studies.RULES_IN_SEGMENTS_SQL),
+    (catalog.catalog_feed_gaps, catalog.SHARE_DROPS_SQL),
     (catalog.catalog_filter, catalog.FILTERED_FEED_SQL),
     (catalog.catalog_reconcile, catalog.FILE_ROW_COUNTS_SQL),
     (catalog.catalog_curate, catalog.CURATED_ROWS_SQL),
