@@ -139,7 +139,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
         labels.where(F.col(label_col).isNotNull() & ~held_out).select(id_col, F.col(label_col).cast("double").alias("label"))
         .orderBy(F.xxhash64(id_col), id_col).limit(training_rows).join(measured, id_col).orderBy(id_col).select("statistics", "label").toPandas()
     )
-    known = np.array(sample["statistics"].tolist(), np.float64).reshape(len(sample), -1)
+    known = np.array(sample["statistics"].tolist(), np.float64).reshape(len(sample), len(statistics(None)))
     model = docs.sparkSession.sparkContext.broadcast(fit_trees(known, sample["label"].to_numpy()))
 
     @F.pandas_udf("double")
