@@ -1,11 +1,11 @@
 """Near-duplicate documents by an exact Jaccard join of n-gram sets in prefix trees.
 
-A document's set holds the hashes of its word n-grams in ascending order, one order for the whole
-corpus. Two steps find all pairs whose similarity reaches the threshold:
+Two steps find all pairs whose similarity reaches the threshold:
 
-1. Sets that could match are brought together. A similar pair differs in few n-grams, so when the
-   hash range is dealt into one part more than that, both sets agree on at least one whole part. Sets
-   that agree on a part, directly or through others, form a cell.
+1. All n-grams of the corpus are counted, which orders them from rare to frequent. Sets that match
+   must share one of their rarest n-grams, since the others are too few. A set with many n-grams that
+   no other set has is thus out at once, and passages that many documents share tie nothing together.
+   Sets that share such an n-gram, directly or through others, form a cell.
 2. Within a cell the sets are stored in prefix trees. A set walks down a tree, counting its overlap
    with each shared prefix once, and leaves a branch when what remains can't reach the threshold.
 
@@ -21,6 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,15 +32,15 @@ from seismine.llm.storage import stored
 from seismine.session import materialize
 from seismine.sources.tables import read_table
 
-#: Up to this many differences, every similar pair shares a part for certain, whatever the spread.
-SURE_PARTS = 16
 #: N-grams of the sets that one prefix tree holds, about.
 TREE_SIZE = 3_000_000
 #: Sets of a large cell that go to each of its trees, so that classes meet across trees.
 SHARED_SETS = 16
-#: Text bytes whose signatures a task packs together, and text bytes for each bucket of signatures.
+#: Text bytes whose n-grams a task packs together, and text bytes for each bucket of n-grams.
 SEGMENT_BYTES = 6 << 20
 BUCKET_BYTES = 24 << 20
+#: Bits that n-gram hashes lose for counting. Two that become equal only add a candidate.
+SHORTER = 16
 
 _LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 
@@ -55,50 +56,6 @@ def set_name(grams: np.ndarray) -> int:
     return xxhash.xxh3_64_intdigest(grams.tobytes()) - (1 << 63)
 
 
-def _levels(size: int, percent: int, spread: int) -> list[tuple[int, int, int]]:
-    """The size class of a set and the next one, each with the most n-grams in which a similar pair
-    that meets there can differ, and the number of parts.
-
-    Sizes that can match lie in one class or in two that follow each other.
-    """
-    level, top = 0, 1
-    while top < size:
-        level, top = level + 1, max(top + 1, top * 100 // percent)
-    after = max(top + 1, top * 100 // percent)
-    differ = [2 * t * (100 - percent) // (100 + percent) for t in (top, after)]
-    return [(level + i, d, max(d // spread, min(d, SURE_PARTS)) + d // 16 + 1) for i, d in enumerate(differ)]
-
-
-def signatures(grams: np.ndarray, percent: int, spread: int = 1) -> np.ndarray:
-    """A hash of each filled part of the set, for both size classes.
-
-    With ``spread`` 1 there are more parts than differences, so similar sets share at least one for
-    certain; should too many parts be empty for that, the first n-grams are added, of which similar
-    sets share one too. A larger ``spread`` makes parts that much larger, and adds a second division
-    that is shifted by half a part.
-    """
-    out = []
-    size = len(grams)
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_mixed(grams), dtype=np.uint64)])
-    for level, differ, parts in _levels(size, percent, spread):
-        sure = parts > differ
-        for shift in (0.0,) if sure else (0.0, 0.5):
-            # The hash range is cut evenly; a set's n-grams of a part lie next to each other.
-            limits = ((np.arange(1, parts, dtype=np.float64) - shift) * (2.0**64 / parts)).astype(np.uint64)
-            ends = np.concatenate([[0], np.searchsorted(grams, limits), [size]])
-            filled = np.flatnonzero(np.diff(ends))
-            place = _mixed(filled.astype(np.uint64) + np.uint64((2 * level + 2 + (shift > 0)) << 40))
-            out.append(_mixed((sums[ends[1:]] - sums[ends[:-1]])[filled] ^ place))
-        if sure and len(filled) <= min(differ, size * (100 - percent) // percent):
-            out.append(grams[: size - -(-size * percent // 100) + 1])
-    return np.unique(np.concatenate(out))
-
-
-def _mixed(x: np.ndarray) -> np.ndarray:
-    x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    return x ^ (x >> np.uint64(29))
-
-
 class _Node:
     __slots__ = ("grams", "depth", "last", "least", "most", "children", "ends", "settled", "leaf", "after")
 
@@ -170,48 +127,92 @@ def join_sets(sets: list[list[int]], percent: int) -> list[int]:
     return [find(i) for i in range(len(sets))]
 
 
-def _candidate_links(docs: DataFrame, n: int, percent: int, spread: int, buckets: int) -> DataFrame:
-    """Pairs ``u``, ``v`` of set names that tie together all sets with a common signature."""
-    edges = np.array([(i << 64) // buckets for i in range(1, buckets)], np.uint64)
+def _rare_grams(docs: DataFrame, n: int, percent: int, buckets: int) -> DataFrame:
+    """``gram`` and ``name`` for the rarest n-grams of each set, of which similar sets share at least one.
+
+    A segment of sets sends its distinct n-grams, with their counts, to the buckets of the hash range,
+    and learns how often each occurs in all. Which set holds which n-gram travels along with one of
+    these rows and comes back to the segment, so a frequent n-gram costs each segment one number.
+    """
+    edges = np.array([(i << 64) // buckets >> SHORTER for i in range(1, buckets)], np.uint64)
+
+    def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        number = TaskContext.get().partitionId() << 32
 
-    def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         def packed(sets: dict[int, np.ndarray]) -> pd.DataFrame:
+            grams = np.concatenate(list(sets.values())) >> np.uint64(SHORTER)
+            order = np.argsort(grams, kind="stable")
+            owners = np.repeat(np.arange(len(sets)), [len(s) for s in sets.values()])[order]
+            grams, held = np.unique(grams, return_counts=True)
+            cuts = np.searchsorted(grams, edges)
+            rows = [
+                (i, number, pack_sorted(g), to_planes(h, "<u4"), None, None)
+                for i, (g, h) in enumerate(zip(np.split(grams, cuts), np.split(held, cuts), strict=True)) if len(g)
+            ]
+            carrier = number % len(rows)
             names = np.fromiter(sets, np.int64, len(sets))
-            marks = np.concatenate(list(sets.values()))
-            owners = np.repeat(np.arange(len(sets)), [len(s) for s in sets.values()])
-            order = np.argsort(marks)
-            marks, owners = marks[order], owners[order]
-            cuts = np.searchsorted(marks, edges)
-            return pd.DataFrame([
-                (i, pack_sorted(m), to_planes(o, "<u4"), names.tobytes())
-                for i, (m, o) in enumerate(zip(np.split(marks, cuts), np.split(owners, cuts), strict=True)) if len(m)
-            ], columns=["bucket", "marks", "owners", "names"])
+            rows[carrier] = (*rows[carrier][:4], to_planes(owners, "<u4"), names.tobytes())
+            return pd.DataFrame(rows, columns=["bucket", "segment", "grams", "held", "owners", "names"])
 
         sets, size = {}, 0
         for batch in batches:
             for text in batch["text"]:
                 grams = shingles(text, n)
                 if len(grams) and (name := set_name(grams)) not in sets:
-                    sets[name] = signatures(grams, percent, spread)
+                    sets[name] = grams
                     size += len(text)
                 if size >= SEGMENT_BYTES:
                     yield packed(sets)
-                    sets, size = {}, 0
+                    sets, size, number = {}, 0, number + 1
         if sets:
             yield packed(sets)
 
-    def tie(bucket: pd.DataFrame) -> pd.DataFrame:
-        marks = np.concatenate([unpack_sorted(m) for m in bucket["marks"]])
-        names = np.concatenate([np.frombuffer(k, np.int64)[from_planes(o, "<u4")] for k, o in zip(bucket["names"], bucket["owners"], strict=True)])
-        order = np.argsort(marks, kind="stable")
-        marks, names = marks[order], names[order]
-        new = np.concatenate([[True], marks[1:] != marks[:-1]])
-        first = names[np.flatnonzero(new)[np.cumsum(new) - 1]]
-        pairs = np.unique(np.stack([names, first], axis=1)[names != first], axis=0)
-        return pd.DataFrame({"u": pairs[:, 0], "v": pairs[:, 1]})
-
-    sent = docs.select("text").mapInPandas(sign, "bucket int, marks binary, owners binary, names binary")
-    return sent.groupBy("bucket").applyInPandas(tie, "u bigint, v bigint")
+    def count(bucket: pd.DataFrame) -> pd.DataFrame:
+        grams = [unpack_sorted(g) for g in bucket["grams"]]
+        held = np.concatenate([from_planes(h, "<u4") for h in bucket["held"]])
+        _, which = np.unique(np.concatenate(grams), return_inverse=True)
+        totals = np.bincount(which, held).astype(np.int64)[which]
+        totals = np.split(totals, np.cumsum([len(g) for g in grams])[:-1])
+        return bucket.assign(
+            grams=[pack_sorted(g[t > 1]) for g, t in zip(grams, totals, strict=True)], totals=[to_planes(t, "<u8") for t in totals],
+        )
+
+    def choose(segment: pd.DataFrame) -> pd.DataFrame:
+        segment = segment.sort_values("bucket")
+        carrier = segment[segment["names"].notna()].iloc[0]
+        names, owners = np.frombuffer(carrier["names"], np.int64), from_planes(carrier["owners"], "<u4")
+        held = np.concatenate([from_planes(h, "<u4") for h in segment["held"]])
+        totals = np.concatenate([from_planes(t, "<u8") for t in segment["totals"]])
+        grams = np.zeros(len(totals), np.uint64)
+        grams[totals > 1] = np.concatenate([unpack_sorted(g) for g in segment["grams"]])
+        sizes = np.bincount(owners, minlength=len(names))
+        needed = sizes + -sizes * percent // 100 + 1
+        # N-grams that no other set has come first in the order, and can't be shared.
+        totals, grams = np.repeat(totals, held), np.repeat(grams, held)
+        shared = totals > 1
+        totals, grams, owners = totals[shared], grams[shared], owners[shared]
+        common = np.bincount(owners, minlength=len(names))
+        needed -= sizes - common
+        able = needed[owners] > 0
+        totals, grams, owners = totals[able], grams[able], owners[able]
+        order = np.lexsort((grams, totals, owners))
+        grams, owners = grams[order], owners[order]
+        rank = np.arange(len(owners)) - np.searchsorted(owners, owners)
+        first = rank < needed[owners]
+        return pd.DataFrame({"gram": grams[first].astype(np.int64), "name": names[owners[first]]})
+
+    columns = "bucket int, segment bigint, grams binary, held binary, owners binary, names binary"
+    sent = docs.select("text").mapInPandas(send, columns)
+    counted = sent.groupBy("bucket").applyInPandas(count, f"{columns}, totals binary")
+    return counted.groupBy("segment").applyInPandas(choose, "gram bigint, name bigint")
+
+
+def _candidate_links(docs: DataFrame, n: int, percent: int) -> DataFrame:
+    """Pairs ``u``, ``v`` of set names that tie together all sets with one of their rarest n-grams in common."""
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    rare = materialize(_rare_grams(docs, n, percent, max(1, round(size / BUCKET_BYTES))).distinct())
+    least = rare.groupBy("gram").agg(F.min("name").alias("v"), F.max("name").alias("most")).where("v < most")
+    return rare.join(least, "gram").select(F.col("name").alias("u"), "v")
 
 
 def _join_in_trees(sets: DataFrame, percent: int) -> DataFrame:
@@ -226,23 +227,23 @@ def _join_in_trees(sets: DataFrame, percent: int) -> DataFrame:
     return sets.groupBy("cell", "tree").applyInPandas(join, "u bigint, v bigint")
 
 
-def similar_sets(docs: DataFrame, n: int, percent: int, spread: int = 1, tree_size: int = TREE_SIZE) -> DataFrame:
-    """``node`` and ``root`` for the names of all sets that are linked with another; ``docs`` has ``text``."""
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    cells = connected_components(_candidate_links(docs, n, percent, spread, max(1, round(size / BUCKET_BYTES))))
+def similar_sets(docs: DataFrame, measured: DataFrame, n: int, percent: int, tree_size: int = TREE_SIZE) -> DataFrame:
+    """``node`` and ``root`` for the names of all sets that are linked with another.
+
+    ``docs`` has ``id`` and ``text``, ``measured`` the ``id`` and the set's ``name`` of each of its rows.
+    """
+    cells = connected_components(_candidate_links(docs, n, percent))
     cells = materialize(cells.select(F.col("node").alias("name"), F.col("root").alias("cell")))
 
     def gather(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        sent: set[int] = set()
         for batch in batches:
             sets = {set_name(g): g for g in (shingles(t, n) for t in batch["text"]) if len(g)}
-            new = [name for name in sets if name not in sent]
-            sent.update(new)
-            yield pd.DataFrame({"name": new, "size": [len(sets[k]) for k in new], "grams": [sets[k].tobytes() for k in new]})
+            yield pd.DataFrame({"name": list(sets), "size": [len(g) for g in sets.values()], "grams": [g.tobytes() for g in sets.values()]})
 
-    # The filter keeps sets without a candidate out of the shuffle; the join is exact.
-    found = docs.select("text").mapInPandas(gather, "name bigint, size bigint, grams binary")
-    found = flag_possible(found, "name", materialize(build_filter(cells, "name")), "possible").where("possible").drop("possible")
+    # One document of each set in a cell is read again; the filter lets few others through, and the join is exact.
+    readers = measured.where("name is not null").groupBy("name").agg(F.min(F.xxhash64("id")).alias("reader")).join(cells, "name")
+    again = flag_possible(docs.withColumn("reader", F.xxhash64("id")), "reader", materialize(build_filter(readers, "reader")), "possible")
+    found = again.where("possible").select("text").mapInPandas(gather, "name bigint, size bigint, grams binary")
     found = stored(found.join(cells, "name"))
     sizes = found.select("name", "cell", "size").distinct().groupBy("cell").agg(
         F.ceil(F.sum("size") / tree_size).cast("int").alias("trees"), F.count(F.lit(1)).alias("sets")
@@ -273,7 +274,7 @@ def similar_sets(docs: DataFrame, n: int, percent: int, spread: int = 1, tree_si
     return connected_components(links.unionByName(_join_in_trees(second, percent)))
 
 
-def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", n: int = 5, percent: int = 80, spread: int = 1, tree_size: int = TREE_SIZE) -> DataFrame:
+def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", n: int = 5, percent: int = 80, tree_size: int = TREE_SIZE) -> DataFrame:
     """One row per row of ``docs``: id, ``n_shingles`` and ``component_id``.
 
     A document's set holds its distinct runs of ``n`` words (characters other than ASCII white space,
@@ -281,10 +282,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     sets' intersection is at least ``percent`` hundredths of their union. ``component_id`` is the
     smallest id that can be reached over links, the document's own included. Null texts and those
     without words have no runs and no links. N-grams and sets are compared by 64-bit hashes. Null ids
-    come last. ``spread`` 1 finds every link. At low ``percent`` its parts are so small that passages
-    which many documents share bring unlike sets together; 2 avoids that, and finds a pair of long
-    texts right at the threshold with a probability of about 0.99, and more similar ones for all but
-    certain. Repeated rows are linked with each other. Other columns are not read.
+    come last. Repeated rows are linked with each other. Other columns are not read.
     """
     id_type = docs.schema[id_col].dataType.simpleString()
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
@@ -296,7 +294,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             yield pd.DataFrame({"id": batch["id"], "n_shingles": [len(g) for g in sets], "name": names})
 
     measured = materialize(docs.mapInPandas(measure, f"id {id_type}, n_shingles bigint, name bigint"))
-    linked = similar_sets(docs, n, percent, spread, tree_size).withColumnsRenamed({"node": "name"})
+    linked = similar_sets(docs, measured, n, percent, tree_size).withColumnsRenamed({"node": "name"})
     measured = measured.join(linked, "name", "left").withColumn("class", F.coalesce("root", "name"))
     measured = materialize(measured.select("id", "n_shingles", "class"))
     smallest = materialize(measured.where(F.col("class").isNotNull()).groupBy("class").agg(F.min("id").alias("least"), F.count(F.lit(1)).alias("rows")).where("rows > 1"))
@@ -314,5 +312,5 @@ def document_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """``docs`` with one document, that of the smallest id, of each group of near duplicates."""
-    gone = near_duplicates(docs, spread=2).where("doc_id != component_id").select("doc_id")
+    gone = near_duplicates(docs).where("doc_id != component_id").select("doc_id")
     return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
