@@ -224,7 +224,8 @@ def _join_in_trees(sets: DataFrame, percent: int) -> DataFrame:
         first = join_sets([grams for grams, _ in rows], percent)
         return pd.DataFrame([(rows[i][1], rows[k][1]) for i, k in enumerate(first) if i != k], columns=["u", "v"]).astype("int64")
 
-    return sets.groupBy("cell", "tree").applyInPandas(join, "u bigint, v bigint")
+    # One key of both columns, so that the trees of a cell don't stay in the task that holds the cell.
+    return sets.groupBy(F.xxhash64("cell", "tree").alias("place")).applyInPandas(join, "u bigint, v bigint")
 
 
 def similar_sets(docs: DataFrame, measured: DataFrame, n: int, percent: int, tree_size: int = TREE_SIZE) -> DataFrame:
