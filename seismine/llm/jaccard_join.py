@@ -38,7 +38,7 @@ TREE_SIZE = 3_000_000
 SHARED_SETS = 16
 #: Text bytes whose n-grams a task packs together, and text bytes for each bucket of n-grams.
 SEGMENT_BYTES = 6 << 20
-BUCKET_BYTES = 24 << 20
+BUCKET_BYTES = 8 << 20
 #: Bits that n-gram hashes lose for counting. Two that become equal only add a candidate.
 SHORTER = 16
 
