@@ -1,67 +1,78 @@
-"""Removal of repeated runs of lines, found by winnowing over line hashes.
+"""Removal of lines that an earlier place in the corpus has too, as part of a repeated run.
 
-In every window of ``window`` consecutive lines the line with the smallest hash is the window's
-fingerprint, so two documents that share such a window share a fingerprint for certain. Only
-windows whose fingerprint occurs at two places or more are looked at further. Each of these is
-compared with the first place in the corpus that holds the same lines; the overlapping windows
-around a fingerprint extend the match both ways to the whole repeated run. Everything runs as
+Every run of one up to ``window`` lines is known by a hash of its lines. The first place of each run
+in the corpus is found by one aggregation, and every later place that counts as a repeat is joined
+to it. Overlapping runs add up, so a longer repeat is removed from end to end. Everything runs as
 DataFrame operations.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+from operator import add
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seismine.session import materialize
 from seismine.sources.tables import read_table
 
 WINDOW = 3
+#: Words that make a shorter run count.
+MIN_WORDS = 5
+#: Scripts written without spaces; each of their characters counts as a word.
+UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF"
+WORD = rf"[{UNSPACED}]|[^\s{UNSPACED}]+"
+
+
+def _runs(length: int, window: int, min_words: int) -> Column:
+    """The runs of ``length`` lines of a row with line hashes ``h`` and word counts ``w``; null where there is none."""
+    words = lambda start, n: reduce(add, [F.get("w", start + k) for k in range(n)])
+
+    def run(_: Column, start: Column) -> Column:
+        fits = start + length <= F.size("h")
+        if length > 1:
+            # Where both runs that are a line shorter have enough words, they cover this one.
+            fits &= F.least(words(start, length - 1), words(start + 1, length - 1)) < min_words
+        counts = F.lit(length == window) | (words(start, length) >= min_words) | (F.size("h") == length)
+        content = F.xxhash64(F.slice("h", start + 1, length))
+        return F.when(fits, F.struct(start.alias("start"), F.lit(length).alias("length"), content.alias("content"), counts.alias("counts")))
 
+    return F.transform("h", run)
 
-def drop_repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = WINDOW) -> DataFrame:
+
+def drop_repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = WINDOW, min_words: int = MIN_WORDS) -> DataFrame:
     """One row per row of ``docs``: id, ``n_lines``, ``n_removed`` and ``text`` without later repeats.
 
-    A line is removed when a window of ``window`` lines that covers it also occurs earlier: in a
-    document with a smaller id, or further up in the same document. Windows are judged on the
-    input. Lines are split at ``\\n`` and compared as exact text by 64-bit hashes. Documents with
-    fewer lines than a window lose none. A null text has no lines and stays null; an empty text is
-    one empty line. Null ids come first. Rows that repeat an id with its text count as one document
-    and all stay. Other columns are not read.
+    A line is removed when a run of lines that covers it also occurs earlier: in a document with a
+    smaller id, or further up in the same document. The run must have ``window`` lines or
+    ``min_words`` words, or be the whole document. Runs are judged on the input. Lines are split at
+    ``\\n`` and compared as exact text by 64-bit hashes. A null text has no lines and stays null; an
+    empty text is one empty line. Null ids come first. Rows that repeat an id with its text count as
+    one document and all stay. Other columns are not read.
     """
-    lines = F.split(F.col(text_col), "\n")
     keyed = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"), F.xxhash64(text_col).alias("_copy"))
-    hashes = keyed.select("_id", "_copy", F.transform(F.split("_text", "\n"), lambda line: F.xxhash64(line)).alias("h")).where(
-        F.size("h") >= window
-    )
-    spans = F.transform(
-        F.sequence(F.lit(0), F.size("h") - window),
-        lambda i: F.struct(
-            i.alias("start"),
-            F.array_min(F.slice("h", i + 1, window)).alias("mark"),
-            F.xxhash64(F.slice("h", i + 1, window)).alias("content"),
-        ),
+    n_words = lambda line: F.size(F.split(line, WORD, min_words + 1)) - 1
+    hashes = keyed.select("_id", "_copy", F.split("_text", "\n").alias("lines")).select(
+        "_id", "_copy", F.transform("lines", lambda line: F.xxhash64(line)).alias("h"), F.transform("lines", n_words).alias("w")
     )
-    windows = materialize(hashes.select("_id", "_copy", F.explode(spans).alias("w")).select("_id", "_copy", "w.*").distinct())
+    runs = F.concat(*[_runs(length, window, min_words) for length in range(1, window + 1)])
+    runs = materialize(hashes.select("_id", "_copy", F.explode(runs).alias("r")).where("r is not null").select("_id", "_copy", "r.*"))
 
-    # Neighbouring windows often share one fingerprint, so a mark needs two windows to be repeated.
-    marks = materialize(windows.groupBy("mark").count().where("count > 1").select("mark"))
     place = F.struct("_id", "_copy", "start")
-    suspects = windows.join(marks, "mark", "left_semi")
-    firsts = materialize(suspects.groupBy("content").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1"))
-    repeats = windows.join(firsts, "content").where(place > F.col("first"))
-    starts = repeats.groupBy("_id", "_copy").agg(F.sort_array(F.collect_set("start")).alias("starts"))
+    firsts = materialize(runs.groupBy("content").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1"))
+    repeats = runs.where("counts").join(firsts, "content").where(place > F.col("first"))
+    lines = F.explode(F.sequence(F.col("start"), F.col("start") + F.col("length") - 1))
+    gone = repeats.select(F.col("_id").alias("r_id"), F.col("_copy").alias("r_copy"), lines.alias("line"))
+    gone = gone.groupBy("r_id", "r_copy").agg(F.sort_array(F.collect_set("line")).alias("gone"))
 
-    # What stays lies between the end of one removed window and the start of the next.
+    # What stays lies between one removed line and the next.
     size = F.size("lines")
-    gaps = F.arrays_zip(
-        F.concat(F.array(F.lit(-window)), F.col("starts")).alias("after"), F.concat(F.col("starts"), F.array(size)).alias("until")
-    )
-    kept = F.flatten(F.transform(gaps, lambda g: F.slice("lines", g["after"] + window + 1, F.greatest(F.lit(0), g["until"] - g["after"] - window))))
+    gaps = F.arrays_zip(F.concat(F.array(F.lit(-1)), F.col("gone")).alias("after"), F.concat(F.col("gone"), F.array(size)).alias("until"))
+    kept = F.flatten(F.transform(gaps, lambda g: F.slice("lines", g["after"] + 2, g["until"] - g["after"] - 1)))
     same = keyed["_id"].eqNullSafe(F.col("r_id")) & keyed["_copy"].eqNullSafe(F.col("r_copy"))
-    starts = starts.withColumnsRenamed({"_id": "r_id", "_copy": "r_copy"})
-    out = keyed.join(starts, same, "left").withColumn("lines", F.split("_text", "\n"))
-    out = out.withColumn("kept", F.when(F.col("starts").isNull(), F.col("lines")).otherwise(kept))
+    out = keyed.join(gone, same, "left").withColumn("lines", F.split("_text", "\n"))
+    out = out.withColumn("kept", F.when(F.col("gone").isNull(), F.col("lines")).otherwise(kept))
     return out.select(
         F.col("_id").alias(id_col),
         F.coalesce(F.when(F.col("_text").isNotNull(), size), F.lit(0)).cast("long").alias("n_lines"),
@@ -71,5 +82,5 @@ def drop_repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
 
 def document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents without the runs of three lines or more that an earlier document has too."""
+    """All documents without the runs of lines that an earlier document has too."""
     return drop_repeated_runs(read_table(spark, data_dir, "documents"))

@@ -96,18 +96,33 @@ def test_repeated_passages(docs, block_bytes):
 
 def test_repeated_lines(docs):
     first, split = {}, {i: [] if t is None else t.split("\n") for i, t in TEXTS}
+    runs = {i: [(k, n) for n in (1, 2, 3) for k in range(len(lines) - n + 1)] for i, lines in split.items()}
     for i, lines in split.items():
-        for k in range(len(lines) - 2):
-            first.setdefault(tuple(lines[k : k + 3]), (i, k))
+        for k, n in sorted(runs[i]):
+            first.setdefault(tuple(lines[k : k + n]), (i, k))
     got = line_dedup.drop_repeated_runs(docs).collect()
     assert len(got) == len(TEXTS) and sum(r["n_removed"] for r in got) > 0
     for r in got:
-        lines = split[r["doc_id"]]
-        gone = covered(len(lines), [k for k in range(len(lines) - 2) if first[tuple(lines[k : k + 3])] < (r["doc_id"], k)], 3)
+        lines, gone = split[r["doc_id"]], set()
+        for k, n in runs[r["doc_id"]]:
+            run = lines[k : k + n]
+            if first[tuple(run)] < (r["doc_id"], k) and (n in (3, len(lines)) or len(words(" ".join(run))) >= 5):
+                gone |= set(range(k, k + n))
         text = "\n".join(x for k, x in enumerate(lines) if k not in gone) if TEXTS[r["doc_id"]][1] is not None else None
         assert (r["n_lines"], r["n_removed"], r["text"]) == (len(lines), len(gone), text)
 
 
+def test_short_runs_of_lines_count_by_their_words_or_as_whole_documents(spark):
+    # Invented lines.
+    texts = [
+        "one two three four five\nYes.\na b\nc d e\n以上版权所有", "new\none two three four five\nYes.\nend", "start\na b\nc d e\nstop",
+        "Yes.", "a b\nmore", "以上版权所有\nlast", "alone\nhere", "alone\nhere", "a b\nc d\n\ne", "z\na b\nc d\n\ny",
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    got = {r["doc_id"]: r["text"] for r in line_dedup.drop_repeated_runs(docs).collect()}
+    assert [got[i] for i in range(len(texts))] == [texts[0], "new\nend", "start\nstop", "", "a b\nmore", "last", "alone\nhere", "", texts[8], "z\ny"]
+
+
 def test_phrases_are_found_whole_and_nearby(spark, docs):
     some = [(7, " ".join(words(TEXTS[i][1])[2:14])) for i in (3, 45)] + [(None, "C D"), (9, ""), (10, None), (11, "no such words anywhere")]
     items = spark.createDataFrame(some, "item_id bigint, text string")
