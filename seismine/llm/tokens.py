@@ -13,6 +13,8 @@ import tiktoken
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Closes each document.
 END_ID = 1
+#: The vocabulary's one special token. Its name in a text is this one id.
+SPECIAL, SPECIAL_ID = "<|endoftext|>", 50256
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
 #: Words whose ids a task remembers.
 REMEMBERED = 600_000
@@ -28,13 +30,13 @@ class Encoder:
     """Turns texts into little-endian 16-bit token ids, remembering words that it has seen.
 
     A space between two other characters always begins a new token, so a text can be cut there and
-    each word looked up on its own. Texts with a space before other white space are encoded whole.
-    Names of special tokens in a text are ordinary text.
+    each word looked up on its own. Texts with a space before other white space or with the name of
+    the special token are encoded whole.
     """
 
     def __init__(self, vocabulary: bytes):
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, vocabulary.splitlines())}
-        self._bpe = tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self._bpe = tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={SPECIAL: SPECIAL_ID})
         self._lengths = np.zeros(len(ranks), np.int64)
         self._lengths[list(ranks.values())] = [len(token) for token in ranks]
         self._known: dict[str, bytes] = {}
@@ -56,10 +58,10 @@ class Encoder:
         """Each text's ids, without an end id; a null text has none."""
         if len(self._known) > REMEMBERED:
             self._known.clear()
-        whole = [bool(text) and re.search(r" (?:\s|\Z)", text) is not None for text in texts]
+        whole = [bool(text) and (SPECIAL in text or re.search(r" (?:\s|\Z)", text) is not None) for text in texts]
         parts = [[] if odd or not text else text.split(" ") for text, odd in zip(texts, whole, strict=True)]
         self._learn(set().union(*[p[1:] for p in parts]))
-        plain = lambda text: np.array(self._bpe.encode_ordinary(text), "<u2").tobytes()
+        plain = lambda text: np.array(self._bpe.encode(text, allowed_special={SPECIAL}), "<u2").tobytes()
         return [
             plain(text) if odd else plain(part[0]) + b"".join(map(self._known.__getitem__, part[1:])) if part else b""
             for text, odd, part in zip(texts, whole, parts, strict=True)

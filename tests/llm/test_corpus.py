@@ -152,6 +152,8 @@ def test_ids_equal_those_of_the_published_tokenizer():
     published = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     rng = random.Random(3)
     texts = [t for _, t in TEXTS if t] + ["".join(rng.choices(["a", "B", " ", "  ", "\n", "\t", "\u00a0", "é", "7", "'s", "!", "日"], k=30)) for _ in range(400)]
+    # Invented texts that hold the special token's name, whole and cut short.
+    texts += ["a b<|endoftext|> c", "<|endoftext|>", "a <|endoftext|><|endoftext|>\n b  ", "x<|endoftext|>'s <|endoftext| > <|endoftext", "it<|endoftext|>  \n  <|endoftext|> 7"]
     encoder = Encoder(read_vocabulary())
     for _ in range(2):
         assert [np.frombuffer(b, "<u2").tolist() for b in encoder.encode(texts)] == [published.encode(t, add_special_tokens=False).ids for t in texts]
