@@ -103,19 +103,20 @@ def _find(phrase: np.ndarray, counts: np.ndarray, starts: np.ndarray, positions:
 
 
 def search_index(index: DataFrame, items: DataFrame, window: int = WINDOW, slop: int = 0, item_col: str = "item_id", text_col: str = "text") -> DataFrame:
-    """One row per indexed document: ``id``, ``n_words``, ``hits`` (word positions) and ``items``.
+    """One row per indexed document: ``id``, ``n_words``, ``hits`` (word positions), ``items`` and ``leak``.
 
     A phrase is ``window`` consecutive words of an item; an item with fewer words is one phrase, and
     one without words has none. With ``slop`` 0 only exact occurrences count. Above 0 a phrase also
     matches where each of its terms is at most that many words from its place. ``hits`` are the words
     inside an occurrence, ``items`` the ids, as text, of the items that have one (a null id is the
-    empty text). Items are searched in blocks of bounded size, so a benchmark may be of any size.
+    empty text). ``leak`` tells whether an occurrence has ``window`` words or those of one shorter item
+    are more than half of the document. Items are searched in blocks of bounded size, so a benchmark may be of any size.
     """
     id_type = index.schema["ids"].dataType.elementType
-    schema = f"segment bigint, doc int, id {id_type.simpleString()}, n_words int, hits array<int>, items array<string>"
+    schema = f"segment bigint, doc int, id {id_type.simpleString()}, n_words int, hits array<int>, items array<string>, leak boolean"
     arrow = pa.schema([
         ("segment", pa.int64()), ("doc", pa.int32()), ("id", to_arrow_type(id_type)), ("n_words", pa.int32()),
-        ("hits", pa.list_(pa.int32())), ("items", pa.list_(pa.string())),
+        ("hits", pa.list_(pa.int32())), ("items", pa.list_(pa.string())), ("leak", pa.bool_()),
     ])
 
     def search(block):
@@ -132,7 +133,9 @@ def search_index(index: DataFrame, items: DataFrame, window: int = WINDOW, slop:
                     ends = np.cumsum(np.array(row["lengths"], np.int64))
                     hits: dict[int, set] = {}
                     items: dict[int, set] = {}
+                    leaks = set()
                     for item, rows in phrases:
+                        own_hits: dict[int, set] = {}
                         for phrase in rows[found[rows].min(axis=1) > 0]:
                             begins = _find(local[phrase], counts, before, positions, slop)
                             docs = np.searchsorted(ends, begins, side="right")
@@ -140,12 +143,17 @@ def search_index(index: DataFrame, items: DataFrame, window: int = WINDOW, slop:
                             inside = (begins >= 0) & (last < np.append(ends, 0)[docs])
                             for doc, begin in zip(docs[inside].tolist(), begins[inside].tolist(), strict=True):
                                 first = begin - int(ends[doc]) + row["lengths"][doc]
-                                hits.setdefault(doc, set()).update(range(first, first + len(phrase)))
-                                items.setdefault(doc, set()).add(item)
+                                own_hits.setdefault(doc, set()).update(range(first, first + len(phrase)))
+                        for doc, places in own_hits.items():
+                            hits.setdefault(doc, set()).update(places)
+                            items.setdefault(doc, set()).add(item)
+                            if rows.shape[1] == window or 2 * len(places) > row["lengths"][doc]:
+                                leaks.add(doc)
                     n = len(row["ids"])
                     yield pa.RecordBatch.from_pydict({
                         "segment": [row["segment"]] * n, "doc": range(n), "id": row["ids"], "n_words": row["lengths"],
                         "hits": [sorted(hits.get(i, ())) for i in range(n)], "items": [sorted(items.get(i, ())) for i in range(n)],
+                        "leak": [i in leaks for i in range(n)],
                     }, schema=arrow)
         return run
 
@@ -163,7 +171,7 @@ def search_index(index: DataFrame, items: DataFrame, window: int = WINDOW, slop:
     for more in results[1:]:
         out = out.unionByName(index.mapInArrow(more, schema))
     joined = lambda c: F.array_sort(F.array_distinct(F.flatten(F.collect_list(c)))).alias(c)
-    return out.groupBy("segment", "doc").agg(F.first("id").alias("id"), F.first("n_words").alias("n_words"), joined("hits"), joined("items")).drop("segment", "doc")
+    return out.groupBy("segment", "doc").agg(F.first("id").alias("id"), F.first("n_words").alias("n_words"), joined("hits"), joined("items"), F.bool_or("leak").alias("leak")).drop("segment", "doc")
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,6 +185,10 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """``docs`` without those that hold ten or more consecutive words of a benchmark item."""
+    """``docs`` without those that give away a benchmark item.
+
+    These hold ten or more consecutive words of an item, or consist for more than half of an item
+    that has fewer words. A short item that merely occurs in a longer document is no leak.
+    """
     found = search_index(build_index(docs), read_table(spark, data_dir, "benchmark"))
-    return docs.join(found.where(F.size("hits") > 0).select(F.col("id").alias("doc_id")), "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(found.where("leak").select(F.col("id").alias("doc_id")), "doc_id", "left_anti").select(*docs.columns)

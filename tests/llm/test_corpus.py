@@ -146,6 +146,16 @@ def test_phrases_are_found_whole_and_nearby(spark, docs):
     assert decontamination.search_index(index, item, slop=1).first()["items"] == ["1"]
 
 
+def test_short_items_remove_only_documents_that_they_mostly_fill(spark):
+    long_item = "a b c d e f g h i j k"
+    texts = ["the cat sat on the mat", "The, the mat", "red fish", "one red fish two blue ones", f"so {long_item[2:]} it is and so on and on and on and on", long_item[:17]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    folder = tempfile.mkdtemp(prefix="items-")
+    items = [(1, "the"), (2, "red fish"), (3, long_item), (4, "cat"), (5, "sat"), (6, "on")]
+    spark.createDataFrame(items, "item_id bigint, text string").write.parquet(f"{folder}/benchmark.parquet")
+    assert sorted(r["doc_id"] for r in decontamination.drop_leaks(spark, docs, folder).collect()) == [0, 3, 5]
+
+
 def test_ids_equal_those_of_the_published_tokenizer():
     from tokenizers import Tokenizer
 
