@@ -62,6 +62,13 @@ def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """``docs`` with one document of each group of exact copies; repeated rows stay once."""
-    gone = exact_duplicates(docs).where(~F.col("kept")).select(F.col("doc_id")).distinct()
-    return docs.join(gone, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
+    """``docs`` with one document of each group of exact copies; repeated rows stay once.
+
+    A row goes by its id and text, so another text under the same id stays.
+    """
+    digest = F.xxhash64(normalized(F.col("text")))
+    gone = exact_duplicates(docs.withColumn("_digest", digest), carry=("_digest",)).where(~F.col("kept"))
+    gone = gone.select(F.col("doc_id").alias("_gone_id"), F.col("_digest").alias("_gone_digest")).distinct()
+    rows = docs.withColumn("_digest", digest)
+    same = rows["doc_id"].eqNullSafe(gone["_gone_id"]) & (rows["_digest"] == gone["_gone_digest"])
+    return rows.join(gone, same, "left_anti").dropDuplicates(["doc_id", "_digest"]).select(*docs.columns)

@@ -244,6 +244,12 @@ def test_copies(docs):
     assert got == {i: (min(groups[t]), len(groups[t]), i == min(groups[t])) for i, t in same.items()}
 
 
+def test_copies_go_by_text_where_ids_are_reused(spark):
+    rows = [(1, "a b"), (2, "a  b"), (2, "only here"), (3, "c d"), (3, "c\td"), (None, "a b"), (None, "e")]
+    left = exact_dedup.drop_copies(spark, spark.createDataFrame(rows, "doc_id bigint, text string"), "").collect()
+    assert Counter((r["doc_id"], " ".join(words(r["text"]))) for r in left) == Counter([(1, "a b"), (2, "only here"), (3, "c d"), (None, "e")])
+
+
 def test_components_of_a_path_and_a_star(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, 100 + i) for i in range(30)] + [(7, 7)]
     roots = {r["node"]: r["root"] for r in connected_components(spark.createDataFrame(edges, "u bigint, v bigint")).collect()}
