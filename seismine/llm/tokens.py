@@ -26,6 +26,11 @@ def read_vocabulary(folder: str | None = None) -> bytes:
         return file.read()
 
 
+def read_ranks(vocabulary: bytes) -> dict[bytes, int]:
+    """The id of each token's bytes, from the contents of a rank file."""
+    return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, vocabulary.splitlines())}
+
+
 class Encoder:
     """Turns texts into little-endian 16-bit token ids, remembering words that it has seen.
 
@@ -35,7 +40,7 @@ class Encoder:
     """
 
     def __init__(self, vocabulary: bytes):
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, vocabulary.splitlines())}
+        ranks = read_ranks(vocabulary)
         self._bpe = tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={SPECIAL: SPECIAL_ID})
         self._lengths = np.zeros(len(ranks), np.int64)
         self._lengths[list(ranks.values())] = [len(token) for token in ranks]
