@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from seismine.llm.block_filter import build_filter, flag_possible
 from seismine.llm.components import connected_components
 from seismine.llm.rolling_hash import from_planes, pack_sorted, to_planes, unpack_sorted, window_hashes
-from seismine.llm.storage import stored
+from seismine.llm.storage import row_key, stored, without_rows
 from seismine.session import materialize
 from seismine.sources.tables import read_table
 
@@ -37,8 +37,8 @@ TREE_SIZE = 3_000_000
 #: Sets of a large cell that go to each of its trees, so that classes meet across trees.
 SHARED_SETS = 16
 #: Text bytes whose n-grams a task packs together, and text bytes for each bucket of n-grams.
-SEGMENT_BYTES = 6 << 20
-BUCKET_BYTES = 8 << 20
+SEGMENT_BYTES = 3 << 20
+BUCKET_BYTES = 6 << 20
 #: Bits that n-gram hashes lose for counting. Two that become equal only add a candidate.
 SHORTER = 16
 
@@ -103,11 +103,24 @@ def join_sets(sets: list[list[int]], percent: int) -> list[int]:
     top = _tree(sets)
     sizes = np.array([len(s) for s in sets])
     stretches = np.stack([np.bincount(np.array(s, np.uint64) >> np.uint64(58), minlength=64) for s in sets]).astype(np.int32)
+    # Sets that match share one of their first n-grams, since the others are too few.
+    firsts = [s[: len(s) + -len(s) * percent // 100 + 1] for s in sets]
+    holders: dict[int, list[int]] = {}
+    for i in sorted(range(len(sets)), key=sizes.__getitem__):
+        for gram in firsts[i]:
+            holders.setdefault(gram, []).append(i)
+    shared_by = {gram: np.array(own) for gram, own in holders.items() if len(own) > 1}
     for i, grams in enumerate(sets):
         size, members = len(grams), frozenset(grams)
-        # Sets that hold too different numbers of n-grams in the same stretches of the order can't match.
-        apart = np.abs(stretches - stretches[i]).sum(1)
-        near = np.flatnonzero(apart * (100 + percent) <= (sizes + size) * (100 - percent)).tolist()
+        own = [shared_by[g] for g in firsts[i] if g in shared_by]
+        if not own:
+            continue
+        # Of these, sets of too different sizes, or with too different numbers of n-grams in the same
+        # stretches of the order, can't match.
+        own = [h[np.searchsorted(sizes[h], -(-size * percent // 100)) : np.searchsorted(sizes[h], size * 100 // percent, side="right")] for h in own]
+        near = np.unique(np.concatenate(own))
+        apart = np.abs(stretches[near] - stretches[i]).sum(1)
+        near = near[apart * (100 + percent) <= (sizes[near] + size) * (100 - percent)].tolist()
         waiting = [(top, 0)] if len(near) > 1 else []
         while waiting:
             node, shared = waiting.pop()
@@ -149,7 +162,7 @@ def _rare_grams(docs: DataFrame, n: int, percent: int, buckets: int) -> DataFram
                 (i, number, pack_sorted(g), to_planes(h, "<u4"), None, None)
                 for i, (g, h) in enumerate(zip(np.split(grams, cuts), np.split(held, cuts), strict=True)) if len(g)
             ]
-            carrier = number % len(rows)
+            carrier = xxhash.xxh3_64_intdigest(number.to_bytes(8)) % len(rows)
             names = np.fromiter(sets, np.int64, len(sets))
             rows[carrier] = (*rows[carrier][:4], to_planes(owners, "<u4"), names.tobytes())
             return pd.DataFrame(rows, columns=["bucket", "segment", "grams", "held", "owners", "names"])
@@ -285,16 +298,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     without words have no runs and no links. N-grams and sets are compared by 64-bit hashes. Null ids
     come last. Repeated rows are linked with each other. Other columns are not read.
     """
-    id_type = docs.schema[id_col].dataType.simpleString()
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
 
-    def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            sets = [shingles(t, n) for t in batch["text"]]
-            names = pd.array([set_name(g) if len(g) else None for g in sets], "Int64")
-            yield pd.DataFrame({"id": batch["id"], "n_shingles": [len(g) for g in sets], "name": names})
+    @F.pandas_udf("n bigint, name bigint")
+    def measure(texts: pd.Series) -> pd.DataFrame:
+        sets = [shingles(t, n) for t in texts]
+        return pd.DataFrame({"n": [len(g) for g in sets], "name": pd.array([set_name(g) if len(g) else None for g in sets], "Int64")})
 
-    measured = materialize(docs.mapInPandas(measure, f"id {id_type}, n_shingles bigint, name bigint"))
+    measured = materialize(docs.select("id", measure("text").alias("m")).select("id", F.col("m.n").alias("n_shingles"), "m.name"))
     linked = similar_sets(docs, measured, n, percent, tree_size).withColumnsRenamed({"node": "name"})
     measured = measured.join(linked, "name", "left").withColumn("class", F.coalesce("root", "name"))
     measured = materialize(measured.select("id", "n_shingles", "class"))
@@ -312,6 +323,10 @@ def document_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """``docs`` with one document, that of the smallest id, of each group of near duplicates."""
-    gone = near_duplicates(docs).where("doc_id != component_id").select("doc_id")
-    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` with one document, that of the smallest id, of each group of near duplicates.
+
+    A document goes by its id and text: another text under its id stays. Null ids come last, and of equal
+    ids the text with the smaller hash stays. Rows that repeat both id and text stay or go together.
+    """
+    found = near_duplicates(docs.select(row_key().alias("key"), "text"), "key")
+    return without_rows(docs, found.where("key != component_id"))

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from seismine.session import shared_dir
 
@@ -18,3 +19,16 @@ def stored(df: DataFrame) -> DataFrame:
     path = f"{shared_dir(df.sparkSession).rstrip('/')}/stored-{uuid.uuid4().hex}"
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def row_key(id_col: str = "doc_id", text_col: str = "text") -> Column:
+    """What a document goes by where ids may repeat: its id, null last, and a hash of its text."""
+    return F.struct(F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("digest"))
+
+
+def without_rows(docs: DataFrame, gone: DataFrame) -> DataFrame:
+    """``docs`` without the documents whose :func:`row_key` is in column ``key`` of ``gone``."""
+    gone = gone.select("key.*").distinct()
+    key = {name: row_key().getField(name) for name in gone.columns}
+    same = key["id"].eqNullSafe(gone["id"]) & (key["digest"] == gone["digest"])
+    return docs.join(gone, same, "left_anti").select(*docs.columns)
