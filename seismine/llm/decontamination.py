@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from seismine.llm.storage import stored
+from seismine.llm.storage import row_key, stored, without_rows
 from seismine.sources.tables import read_table
 
 WINDOW = 10
@@ -87,19 +87,22 @@ def _phrases(items: list[tuple], window: int) -> tuple[list[bytes], list[tuple[s
     return list(terms), rows
 
 
-def _find(phrase: np.ndarray, counts: np.ndarray, starts: np.ndarray, positions: np.ndarray, slop: int) -> np.ndarray:
-    """Where ``phrase`` begins: each term lies at most ``slop`` words from its place in the phrase."""
+def _find(phrase: np.ndarray, counts: np.ndarray, starts: np.ndarray, positions: np.ndarray, ends: np.ndarray, slop: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where ``phrase`` begins, and in which document: each term lies there, at most ``slop`` words from its place in the phrase."""
     order = np.argsort(counts[phrase], kind="stable")
     listed = lambda k: positions[starts[phrase[k]] : starts[phrase[k]] + counts[phrase[k]]]
-    begins = listed(order[0]) - order[0]
+    rarest = listed(order[0])
+    begins, docs = rarest - order[0], np.searchsorted(ends, rarest, side="right")
+    first = np.append(0, ends)
     for k in order[1:]:
         if not len(begins):
             break
         own = listed(k)
-        at = np.searchsorted(own, begins + k - slop)
+        at = np.searchsorted(own, np.maximum(begins + k - slop, first[docs]))
         near = own[np.minimum(at, len(own) - 1)]
-        begins = begins[(at < len(own)) & (near <= begins + k + slop)]
-    return begins
+        found = (at < len(own)) & (near <= begins + k + slop) & (near < ends[docs])
+        begins, docs = begins[found], docs[found]
+    return begins, docs
 
 
 def search_index(index: DataFrame, items: DataFrame, window: int = WINDOW, slop: int = 0, item_col: str = "item_id", text_col: str = "text") -> DataFrame:
@@ -137,13 +140,10 @@ def search_index(index: DataFrame, items: DataFrame, window: int = WINDOW, slop:
                     for item, rows in phrases:
                         own_hits: dict[int, set] = {}
                         for phrase in rows[found[rows].min(axis=1) > 0]:
-                            begins = _find(local[phrase], counts, before, positions, slop)
-                            docs = np.searchsorted(ends, begins, side="right")
-                            last = begins + len(phrase) - 1
-                            inside = (begins >= 0) & (last < np.append(ends, 0)[docs])
-                            for doc, begin in zip(docs[inside].tolist(), begins[inside].tolist(), strict=True):
+                            begins, docs = _find(local[phrase], counts, before, positions, ends, slop)
+                            for doc, begin in zip(docs.tolist(), begins.tolist(), strict=True):
                                 first = begin - int(ends[doc]) + row["lengths"][doc]
-                                own_hits.setdefault(doc, set()).update(range(first, first + len(phrase)))
+                                own_hits.setdefault(doc, set()).update(range(max(0, first), min(first + len(phrase), row["lengths"][doc])))
                         for doc, places in own_hits.items():
                             hits.setdefault(doc, set()).update(places)
                             items.setdefault(doc, set()).add(item)
@@ -188,7 +188,8 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
     """``docs`` without those that give away a benchmark item.
 
     These hold ten or more consecutive words of an item, or consist for more than half of an item
-    that has fewer words. A short item that merely occurs in a longer document is no leak.
+    that has fewer words. A short item that merely occurs in a longer document is no leak. A document
+    goes by its id and text: another text under its id stays, and null ids are like any other.
     """
-    found = search_index(build_index(docs), read_table(spark, data_dir, "benchmark"))
-    return docs.join(found.where("leak").select(F.col("id").alias("doc_id")), "doc_id", "left_anti").select(*docs.columns)
+    found = search_index(build_index(docs.select(row_key().alias("key"), "text"), "key"), read_table(spark, data_dir, "benchmark"))
+    return without_rows(docs, found.where("leak").select(F.col("id").alias("key")))

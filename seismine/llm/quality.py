@@ -1,23 +1,24 @@
 """Document quality by histogram gradient-boosted trees over document statistics.
 
-Statistics are computed once for all documents, where the texts lie. The trees are fitted on a
-bounded sample of labelled documents, with every statistic binned by its quantiles, and are kept as
-flat arrays: a batch of documents walks through all trees in step, one level at a time.
+The trees are fitted on a bounded sample of labelled documents, with every statistic binned by its
+quantiles, and are kept as flat arrays. Documents are then scored where their texts lie: a batch walks
+through all trees in step, one level at a time.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, FloatType
 
-from seismine.llm.storage import stored
+from seismine.session import materialize
 from seismine.sources.tables import read_table
 
 #: Labelled documents that a model is fitted on, at most.
@@ -119,34 +120,46 @@ def fit_trees(rows: np.ndarray, labels: np.ndarray) -> Trees:
     return trees
 
 
-def score_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality", training_rows: int = TRAINING_ROWS) -> DataFrame:
-    """One row per row of ``docs``: id, ``held_out``, ``score`` (0 to 1) and ``predicted`` (0 or 1).
+@F.pandas_udf(ArrayType(FloatType()))
+def text_statistics(texts: pd.Series) -> pd.Series:
+    """:func:`statistics` of each text."""
+    return texts.map(statistics)
 
-    Scores come from the text alone. Documents whose id, as text, has a CRC-32 of remainder 1 by 3 are
-    held out: their labels are never learned from. Of the other labelled documents at most
-    ``training_rows`` are used, chosen by a hash of the id. Null labels are ignored. Null texts count as
-    empty. A null id has no label and isn't held out. Other columns are not read.
-    """
-    id_type = docs.schema[id_col].dataType.simpleString()
 
-    def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield pd.DataFrame({id_col: batch[id_col], "statistics": [statistics(t) for t in batch[text_col]]})
+def held_out(id_col: str) -> Column:
+    """Whether a document's label is never learned from: its id, as text, has a CRC-32 of remainder 1 by 3."""
+    return F.coalesce(F.crc32(F.col(id_col).cast("string")) % 3 == 1, F.lit(False))
 
-    measured = stored(docs.select(id_col, text_col).mapInPandas(measure, f"`{id_col}` {id_type}, statistics array<float>"))
-    held_out = F.coalesce(F.crc32(F.col(id_col).cast("string")) % 3 == 1, F.lit(False))
-    sample = (
-        labels.where(F.col(label_col).isNotNull() & ~held_out).select(id_col, F.col(label_col).cast("double").alias("label"))
-        .orderBy(F.xxhash64(id_col), id_col).limit(training_rows).join(measured, id_col).orderBy(id_col).select("statistics", "label").toPandas()
-    )
-    known = np.array(sample["statistics"].tolist(), np.float64).reshape(len(sample), len(statistics(None)))
-    model = docs.sparkSession.sparkContext.broadcast(fit_trees(known, sample["label"].to_numpy()))
+
+def quality_score(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality", training_rows: int = TRAINING_ROWS) -> Callable[[Column], Column]:
+    """A function of a text column that gives the probability of label 1, learned from labelled ``docs``.
+
+    Documents that are :func:`held_out` are not learned from. Of the others with a label at most
+    ``training_rows`` are used, chosen by a hash of the id. Null labels and ids are ignored.
+    """
+    known = labels.where(F.col(label_col).isNotNull() & ~held_out(id_col)).select(F.col(id_col).alias("id"), F.col(label_col).cast("double").alias("label"))
+    known = materialize(known.orderBy(F.xxhash64("id"), "id", "label").limit(training_rows))
+    # The sample's size has a bound, so it goes to where the texts lie.
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(known), "id")
+    sample = materialize(texts.select("id", text_statistics("text").alias("statistics"), "label")).orderBy("id", "statistics", "label").toPandas()
+    rows = np.array(sample["statistics"].tolist(), np.float64).reshape(len(sample), len(statistics(None)))
+    model = docs.sparkSession.sparkContext.broadcast(fit_trees(rows, sample["label"].to_numpy()))
 
     @F.pandas_udf("double")
-    def score(rows: pd.Series) -> pd.Series:
-        return pd.Series(model.value.score(np.array(rows.tolist(), np.float64).reshape(len(rows), -1)))
+    def score(texts: pd.Series) -> pd.Series:
+        return pd.Series(model.value.score(np.array([statistics(t) for t in texts], np.float32).astype(np.float64).reshape(len(texts), -1)))
 
-    scored = measured.select(id_col, held_out.alias("held_out"), score("statistics").alias("score"))
+    return score
+
+
+def score_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality", training_rows: int = TRAINING_ROWS) -> DataFrame:
+    """One row per row of ``docs``: id, ``held_out``, ``score`` (0 to 1) and ``predicted`` (0 or 1).
+
+    Scores come from the text alone, by :func:`quality_score`. Null texts count as empty. A null id has
+    no label and isn't held out. Other columns are not read.
+    """
+    score = quality_score(docs, labels, id_col, text_col, label_col, training_rows)
+    scored = docs.select(id_col, held_out(id_col).alias("held_out"), score(F.col(text_col)).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
@@ -156,6 +169,6 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """``docs`` without those that the classifier rejects."""
-    rejected = score_quality(docs, read_table(spark, data_dir, "labels")).where("predicted = 0").select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` without those that the classifier rejects. Each row is judged by its own text, whatever its id."""
+    score = quality_score(docs, read_table(spark, data_dir, "labels"))
+    return docs.where(score(F.col("text")) >= 0.5)

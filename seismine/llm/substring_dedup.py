@@ -10,10 +10,10 @@ repeated, each block sends it once.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -78,16 +78,16 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
         flags = np.split(seen, np.cumsum([len(h) for h in hashes])[:-1])
         return pd.DataFrame({"block": bucket["block"], "bucket": bucket["bucket"], "seen": [np.packbits(f).tobytes() for f in flags]})
 
-    def remove(block: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
-        words, hashes, ends = _block_windows(block["text"], window)
+    def remove(block: pa.Table, answers: pa.Table) -> pa.Table:
+        words, hashes, ends = _block_windows(block["text"].to_pylist(), window)
         distinct, first, which = np.unique(hashes, return_index=True, return_inverse=True)
         edges = np.concatenate([[0], np.searchsorted(distinct, _edges(buckets)), [len(distinct)]])
         earlier = np.zeros(len(distinct), bool)
-        for bucket, seen in zip(answers["bucket"], answers["seen"], strict=True):
+        for bucket, seen in zip(answers["bucket"].to_pylist(), answers["seen"].to_pylist(), strict=True):
             lo, hi = edges[bucket], edges[bucket + 1]
             earlier[lo:hi] = np.unpackbits(np.frombuffer(seen, np.uint8), count=hi - lo)
         # Inside the block, ids are compared by their rank, in which a null comes last.
-        rank = block["id"].rank(method="dense", na_option="bottom").to_numpy()
+        rank = pc.rank(block["id"], sort_keys="ascending", null_placement="at_end", tiebreaker="dense").to_numpy().astype(np.float64)
         owner = np.repeat(rank, np.diff(ends, prepend=0))
         smallest = np.full(len(distinct), np.inf)
         np.minimum.at(smallest, which, owner)
@@ -102,14 +102,14 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
             turns = np.flatnonzero(np.diff(gone, prepend=False, append=False))
             kept = b" ".join([w for w, g in zip(own, gone.tolist(), strict=True) if not g]) if len(starts) else b" ".join(own)
             out.append((len(own), int(gone.sum()), kept.decode(), turns.reshape(-1, 2).tolist()))
-        done = pd.DataFrame(out, columns=["n_words", "n_removed", "kept", "removed"])
-        done.insert(0, id_col, block["id"].to_numpy())
-        return done
+        columns = [pa.array(column, kind) for column, kind in zip(zip(*out, strict=True), kinds.values(), strict=True)]
+        return pa.Table.from_arrays([block["id"], *columns], names=[id_col, *kinds])
 
     sent = blocks.groupBy("block").applyInPandas(send, "block int, bucket int, hashes binary")
     answers = sent.groupBy("bucket").applyInPandas(compare, "block int, bucket int, seen binary")
+    kinds = {"n_words": pa.int64(), "n_removed": pa.int64(), "kept": pa.string(), "removed": pa.list_(pa.list_(pa.int64()))}
     schema = f"`{id_col}` {id_type}, n_words bigint, n_removed bigint, kept string, removed array<array<bigint>>"
-    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(remove, schema)
+    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(remove, schema)
 
 
 def document_passages(spark: SparkSession, data_dir: str) -> DataFrame:

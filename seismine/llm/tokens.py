@@ -4,9 +4,7 @@ from __future__ import annotations
 
 import base64
 import os
-import re
 
-import numpy as np
 import tiktoken
 
 #: How the vocabulary's texts are split before merging.
@@ -16,8 +14,6 @@ END_ID = 1
 #: The vocabulary's one special token. Its name in a text is this one id.
 SPECIAL, SPECIAL_ID = "<|endoftext|>", 50256
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
-#: Words whose ids a task remembers.
-REMEMBERED = 600_000
 
 
 def read_vocabulary(folder: str | None = None) -> bytes:
@@ -32,42 +28,12 @@ def read_ranks(vocabulary: bytes) -> dict[bytes, int]:
 
 
 class Encoder:
-    """Turns texts into little-endian 16-bit token ids, remembering words that it has seen.
-
-    A space between two other characters always begins a new token, so a text can be cut there and
-    each word looked up on its own. Texts with a space before other white space or with the name of
-    the special token are encoded whole.
-    """
+    """Turns texts into little-endian 16-bit token ids."""
 
     def __init__(self, vocabulary: bytes):
-        ranks = read_ranks(vocabulary)
-        self._bpe = tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={SPECIAL: SPECIAL_ID})
-        self._lengths = np.zeros(len(ranks), np.int64)
-        self._lengths[list(ranks.values())] = [len(token) for token in ranks]
-        self._known: dict[str, bytes] = {}
-
-    def _learn(self, words: set[str]) -> None:
-        """Encode all new words in one go; token lengths in bytes tell where each word ends."""
-        new = list(words.difference(self._known))
-        if not new:
-            return
-        ids = np.array(self._bpe.encode_ordinary(" " + " ".join(new)), np.uint16)
-        ends = np.cumsum([len(w.encode()) + 1 for w in new])
-        cuts = np.searchsorted(np.cumsum(self._lengths[ids]), ends, side="left") + 1
-        packed, start = ids.astype("<u2").tobytes(), 0
-        for word, cut in zip(new, (2 * cuts).tolist(), strict=True):
-            self._known[word] = packed[start:cut]
-            start = cut
+        self._bpe = tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=read_ranks(vocabulary), special_tokens={SPECIAL: SPECIAL_ID})
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Each text's ids, without an end id; a null text has none."""
-        if len(self._known) > REMEMBERED:
-            self._known.clear()
-        whole = [bool(text) and (SPECIAL in text or re.search(r" (?:\s|\Z)", text) is not None) for text in texts]
-        parts = [[] if odd or not text else text.split(" ") for text, odd in zip(texts, whole, strict=True)]
-        self._learn(set().union(*[p[1:] for p in parts]))
-        plain = lambda text: np.array(self._bpe.encode(text, allowed_special={SPECIAL}), "<u2").tobytes()
-        return [
-            plain(text) if odd else plain(part[0]) + b"".join(map(self._known.__getitem__, part[1:])) if part else b""
-            for text, odd, part in zip(texts, whole, parts, strict=True)
-        ]
+        ids = lambda text: self._bpe.encode_to_numpy(text, allowed_special={SPECIAL}, disallowed_special=())
+        return [ids(text).astype("<u2").tobytes() if text else b"" for text in texts]

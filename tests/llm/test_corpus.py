@@ -207,20 +207,31 @@ def test_quality_on_held_out_documents(spark, data_root):
 def test_token_shards_read_back_in_training_order(spark, docs):
     for size in (1, 2, 5, 1000, 4097):
         assert sorted(token_shards.permute(np.arange(size), size, "k").tolist()) == list(range(size))
-    folder = tempfile.mkdtemp(prefix="shards-") + "/shards"
+    folder = tempfile.mkdtemp(prefix="shards-") + "/out"
     token_shards.write_shards(docs, folder, length=32, shards=4)
-    rows = token_shards.read_shards(spark, folder, length=32).collect()
-    assert sorted(r["slot"] for r in rows) == list(range(len(rows)))
+    rows = {r["slot"]: r for r in token_shards.read_shards(spark, folder, length=32).collect()}
+    assert sorted(rows) == list(range(len(rows)))
     encoder = Encoder(read_vocabulary())
-    ids = {i: np.frombuffer(encoder.encode([t])[0] + b"\x01\x00", "<u2") for i, t in TEXTS}
-    total = 0
-    for file in sorted(f for f in os.listdir(folder) if f.startswith("part-")):
-        records = np.fromfile(os.path.join(folder, file), np.dtype([("head", token_shards.HEADER), ("ids", "<u2", 32)]))
-        total += len(records)
-        for record in records:
-            own = ids[int(record["head"]["doc_id"])][int(record["head"]["start"]) :][:31]
-            assert record["ids"][: len(own)].tolist() == own.tolist() and record["ids"][31] == 1
-    assert total == len(rows) >= sum(map(len, ids.values())) / 31
+    ids = {i: np.frombuffer(encoder.encode([t])[0] + b"\x01\x00", "<u2").tolist() for i, t in TEXTS}
+    # Every record, in the order of the files, must hold the parts of documents that the index names.
+    pieces = defaultdict(list)
+    for r in sorted(spark.read.parquet(f"{folder}/index").collect()):
+        pieces[r["slot"]].append(r)
+    files = sorted(os.path.join(folder, "shards", f) for f in os.listdir(f"{folder}/shards") if f.startswith("part-"))
+    records = np.concatenate([np.fromfile(f, token_shards.record_layout(32)) for f in files])
+    assert len(files) == 4 and len(records) == len(rows)
+    found = defaultdict(list)
+    for slot, record in enumerate(records):
+        own = [x for r in pieces[slot] for x in ids[r["doc_id"]][r["start"] : r["start"] + r["length"]]]
+        assert record["ids"].tolist() == own + [0] * (32 - len(own)) and record["tokens"] == len(own) == rows[slot]["tokens"]
+        assert [r["offset"] for r in pieces[slot]] == [sum(q["length"] for q in pieces[slot][:k]) for k in range(len(pieces[slot]))]
+        for r in pieces[slot]:
+            found[r["doc_id"]].append((r["start"], r["length"]))
+    assert {i: sum(n for _, n in parts) for i, parts in found.items()} == {i: len(x) for i, x in ids.items()}
+    # The order is that of the key, over exactly the sequences there are.
+    numbered = {tuple(map(tuple, r["pieces"])): r["number"] for r in token_shards.cut_sequences(docs, length=32).collect()}
+    order = token_shards.permute(np.arange(len(rows)), len(rows), "epoch-0")
+    assert all(order[numbered[tuple((r["doc_id"], r["start"], r["length"]) for r in own)]] == slot for slot, own in pieces.items())
 
 
 def test_shards_are_near_equal_and_numbered_without_gaps(spark):
