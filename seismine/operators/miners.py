@@ -10,9 +10,8 @@ default support policy:
   (k-1)-itemsets, without subset pruning (policy ``floor_gt``);
 * ``extension`` is level-wise Apriori whose candidates add to a frequent itemset one label of a
   family it does not use yet (policy ``ratio_ge``);
-* ``pattern_growth`` grows frequent prefixes over projected transactions, as FP-growth does,
-  and finds itemsets of any size (policy ``ceil_ge``). ``mllib_fpgrowth`` runs
-  ``pyspark.ml``'s FP-growth on unweighted baskets.
+* ``pattern_growth`` mines prefix trees, one for each frequent item, and finds itemsets of any size
+  (policy ``ceil_ge``). ``mllib_fpgrowth`` runs ``pyspark.ml``'s FP-growth on unweighted baskets.
 
 Level loops stop at the first empty level; only that emptiness flag returns to the driver.
 The weighted transactions are read once per level, so callers pass a checkpointed table.
@@ -27,7 +26,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seismine.functions.labels import FAMILIES, family_of
-from seismine.operators.support import count_all_subsets, count_generated, support_predicate
+from seismine.operators.fp_tree import pattern_growth
+from seismine.operators.support import count_all_subsets, count_contained, count_generated, support_predicate
 from seismine.session import materialize
 
 DEFAULT_POLICY = {
@@ -38,15 +38,19 @@ DEFAULT_POLICY = {
 }
 
 
+#: Transactions with more items than this are not asked for all their subsets of a size.
+LISTED_ITEMS = 12
+
+
 def group_sizes(weighted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``(keys, n)``: the number of transactions of each group, checkpointed."""
-    return materialize(weighted.groupBy(*keys).agg(F.sum("weight").cast("bigint").alias("n")))
+    """``(keys, n, width)``: transactions of each group and items of its widest one, checkpointed."""
+    return materialize(weighted.groupBy(*keys).agg(F.sum("weight").cast("bigint").alias("n"), F.max(F.size("items")).alias("width")))
 
 
 def _frequent(counted: DataFrame, sizes: DataFrame, keys: Sequence[str], min_support: float, policy: str) -> DataFrame:
     """Add ``frequent`` (policy test against the group size ``n``)."""
     frequent = (F.col("freq") > 0) & support_predicate(F.col("freq"), F.col("n"), min_support, policy)
-    return counted.join(sizes, list(keys)).withColumn("frequent", frequent).drop("n")
+    return counted.join(sizes, list(keys)).withColumn("frequent", frequent).drop("n", "width")
 
 
 def single_items(weighted: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -132,10 +136,12 @@ def levelwise(
 
     Level 1 holds all occurring items; level k (2 to ``max_len``, or without end for None) holds the candidates built from the
     frequent itemsets of level k-1, by ``'union'`` or ``'extension'``. Counts of 0 are kept for
-    candidates no transaction contains.
+    candidates no transaction contains. Narrow transactions list their own subsets; where some are
+    wider than ``LISTED_ITEMS``, they look the candidates up by rarest item instead.
     """
     keys = list(keys)
     sizes = group_sizes(weighted, keys)
+    wide = (sizes.agg(F.max("width")).first()[0] or 0) > LISTED_ITEMS
     level = _frequent(single_items(weighted, keys), sizes, keys, min_support, policy)
     level = materialize(level.withColumn("level", F.lit(1)))
     levels = [level]
@@ -149,7 +155,11 @@ def levelwise(
             generated, members = extension_candidates(frequent, keys, families), 1
         else:
             raise ValueError("candidates must be 'union' or 'extension'")
-        counted = count_generated(weighted, generated, keys, [k], members)
+        if wide:
+            reached = generated.groupBy(*keys, "itemset").count().where(F.col("count") >= members)
+            counted = count_contained(weighted, reached, keys)
+        else:
+            counted = count_generated(weighted, generated, keys, [k], members)
         level = materialize(_frequent(counted, sizes, keys, min_support, policy).withColumn("level", F.lit(k)))
         levels.append(level)
     out = levels[0]
@@ -170,56 +180,6 @@ def extension(weighted, keys, min_support=0.6, policy="ratio_ge", max_len=4, fam
     return all_levels.where("frequent").select(*keys, "itemset", "freq")
 
 
-def pattern_growth(
-    weighted: DataFrame,
-    keys: Sequence[str],
-    min_support: float = 0.6,
-    policy: str = "ceil_ge",
-    max_len: int | None = None,
-) -> DataFrame:
-    """Frequent itemsets of any size (or up to ``max_len``) by growing frequent prefixes.
-
-    A projected row ``(keys, prefix, suffix, weight)`` stands for transactions that contain the
-    prefix, with ``suffix`` the items after the prefix's last item. Growing a prefix by one
-    suffix item and summing weights gives the counts of the next level directly; identical
-    projections are merged, as an FP-tree merges shared paths. Only rows under frequent
-    prefixes are projected further, so no candidate is ever counted that has an infrequent
-    prefix. Items that are not frequent on their own are dropped from all transactions first, and
-    the growth ends at the first level without a frequent itemset.
-    """
-    keys = list(keys)
-    sizes = group_sizes(weighted, keys)
-    single = materialize(_frequent(single_items(weighted, keys), sizes, keys, min_support, policy).where("frequent"))
-    single = single.select(*keys, "itemset", "freq")
-    items = single.groupBy(*keys).agg(F.collect_list(F.col("itemset")[0]).alias("frequent_items"))
-    projected = weighted.join(items, keys).select(
-        *keys, F.array().cast("array<string>").alias("prefix"), F.array_intersect("items", "frequent_items").alias("suffix"), "weight"
-    )
-    out = single
-    for depth in count(1) if max_len is None else range(1, max_len + 1):
-        grown = projected.select(*keys, "prefix", F.posexplode("suffix").alias("pos", "item"), "suffix", "weight").select(
-            *keys,
-            F.concat("prefix", F.array("item")).alias("itemset"),
-            F.slice("suffix", F.col("pos") + 2, F.greatest(F.size("suffix") - F.col("pos") - 1, F.lit(0))).alias("suffix"),
-            "weight",
-        )
-        # Identical projections under the same prefix are merged; the level is checkpointed once.
-        merged = materialize(
-            grown.groupBy(*keys, "itemset", "suffix").agg(F.sum("weight").cast("bigint").alias("weight"))
-        )
-        frequent = single
-        if depth > 1:
-            counts = merged.groupBy(*keys, "itemset").agg(F.sum("weight").cast("bigint").alias("freq"))
-            frequent = materialize(_frequent(counts, sizes, keys, min_support, policy).where("frequent").drop("frequent"))
-            out = out.unionByName(frequent)
-        if frequent.isEmpty():
-            break
-        projected = merged.where(F.size("suffix") > 0).join(
-            frequent.select(*keys, "itemset"), [*keys, "itemset"], "left_semi"
-        ).select(*keys, F.col("itemset").alias("prefix"), "suffix", "weight")
-    return out.select(*keys, "itemset", "freq")
-
-
 def mllib_fpgrowth(baskets: DataFrame, min_support: float, num_partitions: int | None = None) -> DataFrame:
     """Frequent itemsets of unweighted baskets ``(items)`` with ``pyspark.ml`` FP-growth.
 

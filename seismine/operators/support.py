@@ -40,6 +40,14 @@ def support_predicate(freq: Column, n: Column, min_support: float, policy: str)
     raise ValueError(f"unknown support policy {policy!r}; expected one of {POLICIES}")
 
 
+def least_count(n: Column, min_support: float, policy: str) -> Column:
+    """The smallest count, 1 or more, that :func:`support_predicate` takes as frequent in a group of ``n``."""
+    near = F.ceil(F.lit(float(min_support)) * n.cast("double"))
+    # Rounding can move a policy's boundary by one.
+    tried = [F.greatest(near + F.lit(i), F.lit(1)) for i in (-1, 0, 1)]
+    return F.coalesce(*[F.when(support_predicate(f, n, min_support, policy), f) for f in tried]).cast("bigint")
+
+
 def count_all_subsets(weighted: DataFrame, keys: Sequence[str], max_len: int) -> DataFrame:
     """``(keys, itemset, freq)`` for every non-empty subset of size <= ``max_len`` that occurs.
 
@@ -96,6 +104,26 @@ def count_generated(
     return reduced.where(F.col("members") >= min_members).select(*keys, "itemset", "freq")
 
 
+def count_contained(weighted: DataFrame, candidates: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``(keys, itemset, freq)`` for every distinct candidate, counted through an index by rarest item.
+
+    A candidate can only be contained in transactions that hold its rarest item. So each is filed under that
+    item, transactions look up their items there, and only what they find is tested for containment. Unlike
+    listing a transaction's subsets, the work does not explode with its width. Candidates must not be empty.
+    """
+    keys = list(keys)
+    candidates = candidates.select(*keys, "itemset").distinct()
+    items = weighted.select(*keys, F.explode("items").alias("item"), "items", "weight")
+    common = items.groupBy(*keys, "item").agg(F.sum("weight").alias("n"))
+    members = candidates.select(*keys, "itemset", F.explode("itemset").alias("item")).join(common, [*keys, "item"], "left")
+    index = members.groupBy(*keys, "itemset").agg(F.min_by("item", F.struct(F.coalesce("n", F.lit(0)), "item")).alias("item"))
+    held = items.join(index, [*keys, "item"]).where(F.size(F.array_except("itemset", "items")) == 0)
+    counted = held.select(*keys, "itemset", F.col("weight").cast("bigint").alias("weight"))
+    # Candidates that no transaction holds stay, with a count of 0.
+    counted = counted.unionByName(candidates.withColumn("weight", F.lit(0).cast("bigint")))
+    return counted.groupBy(*keys, "itemset").agg(F.sum("weight").cast("bigint").alias("freq"))
+
+
 def count_itemsets(
     weighted: DataFrame,
     candidates: DataFrame,

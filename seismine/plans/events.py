@@ -270,8 +270,8 @@ def _magnitudes_per_k(spark: SparkSession, data_dir: str, k_values) -> DataFrame
 def _reproducible_costs(per_k: DataFrame) -> DataFrame:
     x = quantize(F.col("mag"), MAG_SCALE)
     hist = per_k.groupBy("dataset", "k", x.alias("x")).agg(F.sum("weight").alias("weight"))
-    model, fits = lloyd_1d(hist, ["dataset", "k"], "k")
-    return _cost(nearest_segment(per_k, model, ["dataset", "k"], x, fits), model, ["dataset", "k"], float(MAG_SCALE))
+    model = lloyd_1d(hist, ["dataset", "k"], "k")
+    return _cost(nearest_segment(per_k, model, ["dataset", "k"], x), model, ["dataset", "k"], float(MAG_SCALE))
 
 
 def kmeans_elbow(spark: SparkSession, data_dir: str, k_values=range(2, 11)) -> DataFrame:
@@ -289,8 +289,8 @@ def kmeans_elbow_mllib(spark: SparkSession, data_dir: str, k_values=range(2, 11)
     """
     keys = ["dataset", "k"]
     per_k = _magnitudes_per_k(spark, data_dir, k_values)
-    model, fits = mllib_kmeans(per_k.withColumn("weight", F.col("weight").cast("double")), keys, "mag", "weight", k="k", seed=seed)
-    costs = _cost(nearest_segment(per_k, model, keys, F.col("mag"), fits), model, keys, 1.0)
+    model = mllib_kmeans(per_k.withColumn("weight", F.col("weight").cast("double")), keys, "mag", "weight", k="k", seed=seed)
+    costs = _cost(nearest_segment(per_k, model, keys, F.col("mag")), model, keys, 1.0)
     return costs.join(_reproducible_costs(per_k).withColumnRenamed("wssse", "reproducible_wssse"), keys)
 
 

@@ -38,14 +38,13 @@ class Segmented:
     keys: list[str]
     values: DataFrame
     model: DataFrame
-    fits: int
     center_scale: float
     transactions: DataFrame
     totals: DataFrame
 
     def segment_of(self, df: DataFrame) -> DataFrame:
         """Add ``segment`` to rows carrying ``mag`` and the fit keys."""
-        return nearest_segment(df, self.model, self.keys, self.position(F.col("mag")), self.fits)
+        return nearest_segment(df, self.model, self.keys, self.position(F.col("mag")))
 
     def position(self, mag):
         """A magnitude in the units the model's centers are in."""
@@ -85,15 +84,15 @@ def segment_events(
         hist = values.groupBy(*keys, quantize(F.col("mag"), MAG_SCALE).alias("x")).agg(
             F.sum("weight").alias("weight")
         )
-        model, fits = lloyd_1d(hist, keys, k, rounds)
+        model = lloyd_1d(hist, keys, k, rounds)
         scale = float(MAG_SCALE)
     elif method == "mllib":
         distinct = values.groupBy(*keys, "mag").agg(F.sum("weight").cast("double").alias("weight"))
-        model, fits = mllib_kmeans(distinct, keys, "mag", "weight", k=k, max_iter=rounds, seed=seed)
+        model = mllib_kmeans(distinct, keys, "mag", "weight", k=k, max_iter=rounds, seed=seed)
         scale = 1.0
     else:
         raise ValueError("method must be 'lloyd' or 'mllib'")
-    seg = Segmented(keys, values, model, fits, scale, None, None)
+    seg = Segmented(keys, values, model, scale, None, None)
     assigned = seg.assigned_values()
     # Checkpoints rather than caches: their partitions are coalesced to the data's size, while a
     # cached aggregate keeps every shuffle partition.
