@@ -7,6 +7,7 @@ import os
 import random
 import re
 import tempfile
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -303,3 +304,43 @@ def test_pipeline_keeps_clean_documents(spark, data_root):
     texts = {r["doc_id"]: r["text"] for r in spark.read.parquet(f"{folder}/documents.parquet").collect()}
     digests = [hashlib.sha256(" ".join(words(texts[i])).encode()).digest() for i in kept]
     assert len(set(digests)) == len(digests) and len(kept) > 0.6 * len(texts)
+
+
+def test_ids_stay_exact_beside_a_null(spark):
+    ids = [(1 << 60) + 1, (1 << 60) + 3, None, 4]
+    rows = spark.createDataFrame([(i, f"{k} b c d e f g") for k, i in enumerate(ids)], "doc_id bigint, text string").coalesce(1)
+    labels = spark.createDataFrame([(4, 1)], "doc_id bigint, quality int")
+    for result in (substring_dedup.drop_repeated_passages(rows, window=2), quality.score_quality(rows, labels), jaccard_join.near_duplicates(rows)):
+        assert Counter(r["doc_id"] for r in result.collect()) == Counter(ids)
+
+
+def test_phrases_never_reach_into_the_next_document(spark):
+    docs = spark.createDataFrame([(1, "one two z"), (2, "three four")], "doc_id bigint, text string").coalesce(1)
+    item = spark.createDataFrame([(1, "one two three")], "item_id bigint, text string")
+    found = decontamination.search_index(decontamination.build_index(docs), item, slop=1).collect()
+    assert {r["id"]: r["items"] for r in found} == {1: [], 2: []}
+
+
+def test_other_texts_under_a_reused_id_stay(spark):
+    words_of = lambda seed, n: " ".join(random.Random(seed).choices("abcdefghijklmnopqrstuvwxyz", k=n))
+    first, other, leak = words_of(1, 80), words_of(2, 80), words_of(3, 40)
+    # Id 2 and the null id each hold a near copy of the first text, or a leak, and a text of their own.
+    rows = [(1, first), (2, f"{first} x"), (2, other), (3, leak), (3, words_of(4, 50)), (None, f"{first} y"), (None, words_of(5, 60))]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    left = Counter(map(tuple, jaccard_join.drop_near_duplicates(spark, docs, "").collect()))
+    assert left == Counter([rows[0], rows[2], rows[3], rows[4], rows[6]])
+    folder = tempfile.mkdtemp(prefix="items-")
+    spark.createDataFrame([(1, leak)], "item_id bigint, text string").write.parquet(f"{folder}/benchmark.parquet")
+    left = Counter(map(tuple, decontamination.drop_leaks(spark, docs, folder).collect()))
+    assert left == Counter(rows) - Counter([rows[3]])
+
+
+def test_unrelated_small_sets_join_quickly():
+    rng = random.Random(9)
+    sets = sorted(sorted(rng.getrandbits(63) for _ in range(8)) for _ in range(16_000))
+    near = sorted({*sets[5][:-1], 1 << 62})
+    sets = sorted([*sets, near])
+    began = time.process_time()
+    first = jaccard_join.join_sets(sets, 70)
+    assert time.process_time() - began < 20
+    assert sum(i != k for i, k in enumerate(first)) == 1
