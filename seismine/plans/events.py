@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seismine.functions.labels import label_items, with_labels
-from seismine.operators.kmeans import lloyd_1d, mllib_kmeans, nearest_segment, quantize
+from seismine.operators.kmeans import least_costs, lloyd_1d, mllib_kmeans, nearest_segment, quantize
 from seismine.operators.transactions import to_indicators
 from seismine.plans.segmentation import MAG_SCALE, segment_events
 from seismine.session import job_output, materialize
@@ -294,6 +294,17 @@ def kmeans_elbow_mllib(spark: SparkSession, data_dir: str, k_values=range(2, 11)
     return costs.join(_reproducible_costs(per_k).withColumnRenamed("wssse", "reproducible_wssse"), keys)
 
 
+def kmeans_elbow_optimal(spark: SparkSession, data_dir: str, k_values=range(2, 11)) -> DataFrame:
+    """The least cost that any k magnitude segments can reach, beside the reproducible k-means' cost.
+
+    The two show how much of an elbow comes from the data, and how much from where the centers started.
+    """
+    per_k = _magnitudes_per_k(spark, data_dir, k_values)
+    values = per_k.where(F.col("k") == min(k_values)).drop("k")
+    least = least_costs(values, ["dataset"], "mag", "weight", max(k_values)).withColumnRenamed("cost", "least_wssse")
+    return least.join(_reproducible_costs(per_k).withColumnRenamed("wssse", "reproducible_wssse"), ["dataset", "k"])
+
+
 def kmeans_magnitude_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that equal magnitudes share one segment: per dataset, the number of distinct
     magnitudes, how many of them are split over more than one segment (always 0 for a
@@ -334,3 +345,23 @@ SELECT dataset, CAST(k AS INTEGER) AS k, sum((mag - center) * (mag - center)) AS
         FROM valid v JOIN centers c ON v.dataset = c.dataset) v
   JOIN centers c ON v.dataset = c.dataset AND v.k = c.k)
 GROUP BY dataset, k"""
+
+
+# The least cost of every k: the best k clusters up to a magnitude extend the best k - 1 up to an earlier one.
+OPTIMAL_COSTS_SQL = f"""WITH RECURSIVE {VALID_LINES_CTE},
+centered AS (SELECT v.dataset, mag - m AS x FROM valid v JOIN (SELECT dataset, avg(mag) AS m FROM valid GROUP BY 1) USING (dataset)),
+sums AS (
+  SELECT dataset, row_number() OVER w AS i, sum(n) OVER w AS s0, sum(n * x) OVER w AS s1, sum(n * x * x) OVER w AS s2
+  FROM (SELECT dataset, x, count(*) AS n FROM centered GROUP BY ALL) WINDOW w AS (PARTITION BY dataset ORDER BY x)),
+starts AS (SELECT * FROM sums UNION ALL SELECT DISTINCT dataset, 0, 0, 0, 0 FROM sums),
+clusters AS (
+  SELECT b.dataset, a.i, b.i AS j, greatest(0, b.s2 - a.s2 - (b.s1 - a.s1) ** 2 / (b.s0 - a.s0)) AS cost
+  FROM starts a JOIN sums b ON a.dataset = b.dataset AND a.i < b.i),
+best(k, dataset, j, cost) AS (
+  SELECT 1, dataset, j, cost FROM clusters WHERE i = 0
+  UNION ALL
+  SELECT b.k + 1, c.dataset, c.j, min(b.cost + c.cost) FROM best b JOIN clusters c ON c.dataset = b.dataset AND c.i = b.j
+  WHERE b.k < 10 GROUP BY ALL)
+SELECT b.dataset, CAST(b.k AS INTEGER) AS k, b.cost AS least_wssse, e.wssse AS reproducible_wssse
+FROM best b JOIN (SELECT dataset, max(i) AS j FROM sums GROUP BY 1) USING (dataset, j)
+JOIN ({ELBOW_COSTS_SQL}) e ON e.dataset = b.dataset AND e.k = b.k"""

@@ -19,7 +19,10 @@ each dataset's run-log row carries the wall time of that shared mining step.
 from __future__ import annotations
 
 import time
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,21 +47,22 @@ def run_rule_job(
     """
     master = spark.sparkContext.master
     datasets = [r[0] for r in seg.model.select(*seg.keys).collect()]
-    results = []
+    mined, log = {}, []
     for algorithm in algorithms:
         start = time.perf_counter()
-        per_segment = materialize(segment_rules(seg.transactions, algorithm, SEGMENT_KEYS))
+        mined[algorithm] = materialize(segment_rules(seg.transactions, algorithm, SEGMENT_KEYS))
         elapsed_ms = int(round((time.perf_counter() - start) * 1000))
-        merged = merge_rules(per_segment, ["dataset"])
-        scored = materialize(rescore(merged, seg.totals))
-        folder = f"{output_dir}/associationrules/{algorithm}"
-        write_rules_csv(scored, folder, ["dataset"], groups=seg.model.select("dataset"))
-        append_run_log(spark, [(algorithm, master, d, elapsed_ms) for d in datasets], f"{output_dir}/times")
-        results.append(scored.select(F.lit(algorithm).alias("algorithm"), "*"))
-    out = results[0]
-    for r in results[1:]:
-        out = out.unionByName(r)
-    return out
+        log += [(algorithm, master, d, elapsed_ms) for d in datasets]
+    append_run_log(spark, log, f"{output_dir}/times")
+
+    def finish(algorithm: str) -> DataFrame:
+        scored = materialize(rescore(merge_rules(mined[algorithm], ["dataset"]), seg.totals))
+        write_rules_csv(scored, f"{output_dir}/associationrules/{algorithm}", ["dataset"], groups=seg.model.select("dataset"))
+        return scored.select(F.lit(algorithm).alias("algorithm"), "*")
+
+    # Mining is timed, so each algorithm has the cluster to itself; what follows runs side by side.
+    with ThreadPoolExecutor(max_workers=len(mined)) as pool:
+        return reduce(DataFrame.unionByName, pool.map(inheritable_thread_target(finish), mined))
 
 
 def events_rule_job(spark: SparkSession, events: DataFrame, algorithms, output_dir: str,

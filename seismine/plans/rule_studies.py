@@ -10,14 +10,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seismine.functions.itemsets import subsets
+from seismine.functions.itemsets import render, subsets
 from seismine.functions.labels import label_items
+from seismine.operators.kmeans import lloyd_1d, nearest_segment, quantize
 from seismine.operators.rules import generate_rules, merge_rules, rendered, score_rules
 from seismine.operators.support import count_all_subsets, count_itemsets
 from seismine.operators.transactions import group_sizes, weigh
 from seismine.plans.events import LABELLED_FROM_VALID_CTE, VALID_LINES_CTE, valid_events
 from seismine.plans.mining import (
     MAX_LEN,
+    MIN_CONFIDENCE,
     RESCORED_RULES_CTE,
     SEGMENT_ITEMSET_COUNTS_CTE,
     SEGMENT_KEYS,
@@ -32,6 +34,7 @@ from seismine.sources.rulefiles import write_rules_csv
 ALGORITHM = "apriorimapreduce"
 SPLIT_YEAR = 2023
 RULE = ["dataset", "antecedent", "consequent"]
+SEGMENT_COLUMNS = ("latitude", "longitude", "depth", "mag", "year")
 
 
 def rules_holdout_job(spark: SparkSession, data_dir: str, split_year: int = SPLIT_YEAR) -> DataFrame:
@@ -139,6 +142,50 @@ def rules_by_segment_rescored(spark: SparkSession, data_dir: str) -> DataFrame:
     ])
 
 
+def rules_column_segments_job(spark: SparkSession, data_dir: str, columns=SEGMENT_COLUMNS) -> DataFrame:
+    """The rule job with segments by each of ``columns`` in turn, to see which rules depend on that choice.
+
+    ``segments`` counts the segments of the column that gave the rule. All columns are fitted and mined
+    together, keyed by their names. Writes one CSV with header per dataset and column.
+    """
+    fit = ["dataset", "segment_column"]
+    events = valid_events(spark, data_dir)
+    each = F.explode(F.array(*[F.struct(F.lit(c).alias("segment_column"), quantize(F.col(c).cast("double")).alias("x")) for c in columns]))
+    values = events.select("dataset", label_items(events).alias("items"), each.alias("v")).select("dataset", "v.*", "items")
+    values = materialize(weigh(values, [*fit, "x"]))
+    model = lloyd_1d(values.groupBy(*fit, "x").agg(F.sum("weight").alias("weight")), fit, 5)
+    assigned = nearest_segment(values, model, fit, F.col("x"))
+    transactions = materialize(weigh(assigned.select(*fit, "segment", "items", "weight"), [*fit, "segment"], "weight"))
+    merged = merge_rules(segment_rules(transactions, ALGORITHM, [*fit, "segment"]), fit)
+    lines = weigh(values.where(F.col("segment_column") == columns[0]).select("dataset", "items", "weight"), ["dataset"], "weight")
+    rules = materialize(rendered(score_rules(merged, materialize(lines), ["dataset"], MAX_LEN), fit, ["segments", "accuracy"]))
+    write_rules_csv(rules, job_output(spark, data_dir, "rules_by_column"), fit, groups=model.select(*fit))
+    return rules.select(*fit, "antecedent", "consequent", "segments", "accuracy")
+
+
+def rules_exceptions_job(spark: SparkSession, data_dir: str, min_accuracy: float = MIN_CONFIDENCE) -> DataFrame:
+    """The lines that break rules of their own dataset, each with the strongest rule that it breaks.
+
+    Only rules that hold for ``min_accuracy`` of the whole dataset count. Whether rules are broken depends on
+    a line's labels alone, so it is found out once for each set of labels and then joined to the lines.
+    """
+    events = valid_events(spark, data_dir)
+    seg = segment_events(events)
+    merged = merge_rules(segment_rules(seg.transactions, ALGORITHM), ["dataset"])
+    rules = materialize(score_rules(merged, seg.totals, ["dataset"], MAX_LEN).where(F.col("accuracy") >= min_accuracy))
+    held = seg.totals.select("dataset", "items", F.explode(subsets(F.col("items"), range(1, MAX_LEN + 1))).alias("antecedent"))
+    broken = held.join(rules, ["dataset", "antecedent"]).where(F.size(F.array_except("consequent", "items")) > 0)
+    # A ratio of counts as a whole number of 10^18ths, which tells all ratios of up to 10^9 lines apart.
+    exact = F.expr("cast(n_union as decimal(19,0)) * cast(1000000000000000000 as decimal(19,0)) div n_antecedent")
+    strongest = F.min(F.struct(
+        (-exact).alias("order"), F.size("antecedent").alias("size"), render(F.col("antecedent")).alias("antecedent"),
+        render(F.col("consequent")).alias("consequent"), "accuracy",
+    ))
+    worst = materialize(broken.groupBy("dataset", "items").agg(F.count(F.lit(1)).alias("broken"), strongest.alias("rule")))
+    lines = events.select("line_id", "dataset", label_items(events).alias("items"))
+    return lines.join(worst, ["dataset", "items"]).select("line_id", "dataset", "broken", "rule.antecedent", "rule.consequent", "rule.accuracy")
+
+
 # ---------------------------------------------------------------------------------------------
 # The same results in SQL over the input tables.
 
@@ -203,3 +250,23 @@ LEFT JOIN subset_counts a ON a.dataset = m.dataset AND a.segment = z.segment AND
 LEFT JOIN subset_counts u ON u.dataset = m.dataset AND u.segment = z.segment AND u.itemset = list_sort(m.antecedent || m.consequent)
 LEFT JOIN seg_rules p ON p.algorithm = m.algorithm AND p.dataset = m.dataset AND p.segment = z.segment
   AND p.antecedent = m.antecedent AND p.consequent = m.consequent"""
+
+
+def _rules_by_column_sql(column: str) -> str:
+    sql = RESCORED_RULES_CTE.replace("round(mag * 100)", f"round({column} * 100)").replace("round(l.mag * 100)", f"round(l.{column} * 100)")
+    return f"""SELECT dataset, '{column}' AS segment_column, antecedent, consequent, segments, accuracy FROM (WITH RECURSIVE {sql},
+produced AS (SELECT dataset, array_to_string(antecedent, ', ') AS antecedent, array_to_string(consequent, ', ') AS consequent,
+                    count(DISTINCT segment) AS segments FROM seg_rules WHERE algorithm = '{ALGORITHM}' GROUP BY ALL)
+SELECT * FROM rescored JOIN produced USING (dataset, antecedent, consequent) WHERE algorithm = '{ALGORITHM}')"""
+
+
+RULES_BY_COLUMN_SQL = "\nUNION ALL\n".join(map(_rules_by_column_sql, SEGMENT_COLUMNS))
+
+BROKEN_RULES_SQL = f"""WITH RECURSIVE {RESCORED_RULES_CTE},
+firm AS (SELECT *, string_split(antecedent, ', ') AS a, string_split(consequent, ', ') AS c
+         FROM rescored WHERE algorithm = '{ALGORITHM}' AND accuracy >= 0.7::DOUBLE)
+SELECT line_id, dataset, broken, b.antecedent, b.consequent, b.accuracy FROM (
+  SELECT l.line_id, l.dataset, count(*) AS broken,
+         arg_min({{'antecedent': antecedent, 'consequent': consequent, 'accuracy': accuracy}}, (-accuracy, len(a), antecedent, consequent)) AS b
+  FROM labelled l JOIN firm f ON f.dataset = l.dataset AND list_has_all(l.items, f.a) AND NOT list_has_all(l.items, f.c)
+  GROUP BY l.line_id, l.dataset)"""

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,23 +14,13 @@ CSV_DIALECT = {"header": True, "escape": '"', "multiLine": True}
 
 
 def _headers(spark: SparkSession, folder: str) -> dict[tuple[str, ...], list[str]]:
-    """The CSV files below ``folder`` by their header. Only first lines are read here."""
-    jvm = spark._jvm
-    root = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
-    files, by_header = fs.listFiles(root, True), defaultdict(list)
-    while files.hasNext():
-        path = files.next().getPath()
-        if not path.getName().endswith(".csv") or path.getName().startswith(("_", ".")):
-            continue
-        stream = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(path), "UTF-8"))
-        try:
-            header = stream.readLine()
-        finally:
-            stream.close()
-        if header:
-            by_header[tuple(c.strip('"') for c in header.split(","))].append(path.toString())
-    return by_header
+    """The CSV files below ``folder`` by their header, which is the first line of a file's first block."""
+    lines = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.csv").text(folder)
+    lines = lines.where(F.col("_metadata.file_block_start") == 0).select("value", F.col("_metadata.file_path").alias("path"), F.monotonically_increasing_id().alias("line"))
+    first = lines.groupBy("path").agg(F.min_by("value", "line").alias("header"))
+    path = F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B")))
+    by_header = first.groupBy("header").agg(F.sort_array(F.collect_list(path)).alias("files")).collect()
+    return {tuple(c.strip('"') for c in r["header"].split(",")): r["files"] for r in by_header}
 
 
 def scan_catalog_csv(spark: SparkSession, folder: str) -> DataFrame:

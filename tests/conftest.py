@@ -15,7 +15,7 @@ from seismine.session import build_session
 TABLES = [
     "quake_lines", "quake_feed", "run_times", "rule_files", "cluster_configs", "run_datasets", "feed_files",
     "mirror_feed",
-    "events", "lineitem", "part",
+    "events", "lineitem", "orders", "part",
 ]
 
 

@@ -130,5 +130,5 @@ def test_folder_names_stay_text_and_huge_magnitudes_fit(spark):
     write_events_csv(row, folder)
     assert read_events_csv(spark, folder).first()["dataset"] == "007"
     values = spark.createDataFrame([("d", 2.5), ("d", 3.0), ("d", 1e20)], "dataset string, mag double")
-    model, _ = lloyd_1d(histogram(values, ["dataset"], quantize(F.col("mag"))), ["dataset"], 2)
+    model = lloyd_1d(histogram(values, ["dataset"], quantize(F.col("mag"))), ["dataset"], 2)
     assert model.first()["centers"][-1] == 1e22

@@ -3,11 +3,15 @@
 import itertools
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from seismine.operators.fp_tree import pattern_growth
+from seismine.operators.kmeans import interval_costs, lloyd_1d
 from seismine.operators.miners import levelwise, mine, mllib_fpgrowth
 from seismine.operators.rules import generate_rules, merge_rules, score_rules
+from seismine.operators.support import POLICIES, count_contained, least_count, support_predicate
 from seismine.operators.transactions import weigh
 from seismine.plans.mining import segment_rules
 from seismine.plans.segmentation import segment_events
@@ -123,3 +127,54 @@ def test_published_rules_are_reproduced(spark):
     assert results["aprioriseq"][(("LOW_MAG",), ("Q2",))] == 50039 / 93794
     low = sorted(v for v in results["aprioriseq"].values() if v < 0.7)
     assert len(low) == 14 and low[0] == 0.4880695993347122
+
+
+def test_wide_baskets_are_counted_by_their_rarest_items(spark):
+    # Made-up baskets of 200 items each, of which few are shared.
+    rng = random.Random(11)
+    shared = [f"s{j}" for j in range(9)]
+    baskets = [rng.sample(shared, 6) + [f"own{i}-{j}" for j in range(194)] for i in range(40)]
+    tx = _segment(spark, baskets)
+    expected = _brute_force([[x for x in b if x in shared] for b in baskets], lambda c: c >= 12, 9)
+    got = {tuple(r.itemset): r.freq for r in mine(tx, ["dataset", "segment"], "self_join", 0.3, policy="ceil_ge", max_len=None).collect()}
+    assert got == expected and max(map(len, got)) > 2
+    wanted = spark.createDataFrame([("d", 0, ["s0", "s1"]), ("d", 0, ["nowhere"]), ("d", 0, ["own3-1", "s2"])], "dataset string, segment int, itemset array<string>")
+    counts = {tuple(r.itemset): r.freq for r in count_contained(tx, wanted, ["dataset", "segment"]).collect()}
+    assert counts == {i: sum(set(i) <= set(b) for b in baskets) for i in [("s0", "s1"), ("nowhere",), ("own3-1", "s2")]}
+
+
+def test_groups_too_large_for_one_tree_are_dealt_again(spark):
+    rng = random.Random(5)
+    baskets = [sorted(rng.sample([f"i{j}" for j in range(9)], rng.randint(2, 7))) for _ in range(250)]
+    tx = _segment(spark, baskets)
+    for longest in (3, 9):
+        grown = pattern_growth(tx, ["dataset", "segment"], 0.1, max_len=longest, tree_rows=20)
+        assert {tuple(r.itemset): r.freq for r in grown.collect()} == _brute_force(baskets, lambda c: c >= 25, longest)
+
+
+def test_the_least_count_is_where_each_policy_begins(spark):
+    n = spark.range(1, 400).select(F.col("id").alias("n"))
+    for policy in POLICIES:
+        for s in (0.07, 0.3, 0.6, 1.0):
+            least = least_count(F.col("n"), s, policy)
+            enough, short = (support_predicate(f, F.col("n"), s, policy) for f in (least, least - 1))
+            assert n.where(~enough | (short & (least > 1)) | least.isNull()).isEmpty(), (policy, s)
+
+
+def test_the_least_clustering_cost_equals_brute_force():
+    rng = random.Random(1)
+    for _ in range(100):
+        x = np.array(sorted(rng.sample(range(40), rng.randint(1, 8))), float)
+        w = np.array([rng.randint(1, 5) for _ in x], float)
+        one = lambda a, b: float(np.sum(w[a:b] * (x[a:b] - np.average(x[a:b], weights=w[a:b])) ** 2))
+        for k, cost in enumerate(interval_costs(x, w, 5), 1):
+            cuts = [c for j in range(min(k, len(x))) for c in itertools.combinations(range(1, len(x)), j)]
+            assert cost == pytest.approx(min(sum(map(one, (0, *c), (*c, len(x)))) for c in cuts), abs=1e-9)
+
+
+def test_rounds_as_aggregations_give_the_same_centers(spark):
+    rng = random.Random(2)
+    rows = [(d, float(x), rng.randint(1, 9)) for d in ("a", "b") for x in rng.sample(range(900), 120)]
+    hist = spark.createDataFrame(rows, "dataset string, x double, weight bigint")
+    in_tasks, as_jobs = (sorted(lloyd_1d(hist, ["dataset"], 4, task_bins=n).collect()) for n in (1000, 0))
+    assert in_tasks == as_jobs

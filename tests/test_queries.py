@@ -3,7 +3,7 @@ rows and repeated keys."""
 
 import pytest
 
-from seismine.plans import catalog, events, mining, rule_files, rule_jobs, rule_studies, runlog
+from seismine.plans import catalog, events, mining, rule_files, rule_jobs, rule_studies, runlog, seismicity
 from seismine.streaming import catalog_ingest, rule_rescore_stream, runlog_stream
 
 from .conftest import assert_same_rows, duck, sf_dir
@@ -43,6 +43,12 @@ CASES = [
     (rule_studies.rules_threshold_sweep, rule_studies.RULE_COUNTS_BY_THRESHOLD_SQL),
     (rule_studies.rules_compact, rule_studies.UNCOVERED_RULES_SQL),
     (rule_studies.rules_by_segment_rescored, rule_studies.RULES_IN_SEGMENTS_SQL),
+    (rule_studies.rules_column_segments_job, rule_studies.RULES_BY_COLUMN_SQL),
+    (rule_studies.rules_exceptions_job, rule_studies.BROKEN_RULES_SQL),
+    (events.kmeans_elbow_optimal, events.OPTIMAL_COSTS_SQL),
+    (seismicity.catalog_decluster_job, seismicity.MAINSHOCKS_SQL),
+    (seismicity.catalog_completeness, seismicity.COMPLETENESS_SQL),
+    (seismicity.rules_forecast_job, seismicity.FORECAST_RULES_SQL),
     (catalog.catalog_feed_gaps, catalog.SHARE_DROPS_SQL),
     (catalog.catalog_filter, catalog.FILTERED_FEED_SQL),
     (catalog.catalog_reconcile, catalog.FILE_ROW_COUNTS_SQL),
