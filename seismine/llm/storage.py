@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 from seismine.session import shared_dir
 
 
-def stored(df: DataFrame) -> DataFrame:
-    """Write ``df`` once as compressed Parquet in the shared folder and return it as read back.
+def stored(df: DataFrame, level: int = 3) -> DataFrame:
+    """Write ``df`` once as Parquet, compressed at ``level``, in the shared folder and return it as read back.
 
     Later passes read the files, so a lost executor never forces the work before them to run
     again, and Spark knows the table's true size when it plans a join.
     """
     path = f"{shared_dir(df.sparkSession).rstrip('/')}/stored-{uuid.uuid4().hex}"
-    df.write.option("compression", "zstd").parquet(path)
+    df.write.option("compression", "zstd").option("parquet.compression.codec.zstd.level", level).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -16,6 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -99,7 +100,7 @@ def cut_sequences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
     pieces = f"array<struct<doc_id:{id_type.simpleString()},start:bigint,length:bigint>>"
     cuts = docs.select(id_col, text_col).mapInArrow(cut, f"tokens int, ids binary, pieces {pieces}").withColumn("row", F.monotonically_increasing_id())
-    cuts = stored(cuts).withColumn("part", F.shiftright("row", 33))
+    cuts = stored(cuts, level=6).withColumn("part", F.shiftright("row", 33))
     # One row for each task: what the tasks before it hold tells where its numbers begin.
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     first = cuts.groupBy("part").agg(F.min("row").alias("least"), F.count(F.lit(1)).alias("n"))
@@ -124,17 +125,22 @@ def write_shards(docs: DataFrame, path: str, key: str = "epoch-0", id_col: str =
     def slot(numbers: pd.Series) -> pd.Series:
         return pd.Series(permute(numbers.to_numpy(), size, key))
 
+    @F.pandas_udf("binary")
+    def packed(ids: pd.Series) -> pd.Series:
+        return ids.map(zstandard.ZstdCompressor().compress)
+
     @F.pandas_udf("binary")
     def record(ids: pd.Series) -> pd.Series:
         layout = record_layout(length)
-        return ids.map(lambda own: np.array([(len(own) // 2, np.frombuffer(own.ljust(2 * length, b"\0"), "<u2"), MARK)], layout).tobytes()[: -len(MARK)])
+        return ids.map(zstandard.ZstdDecompressor().decompress).map(lambda own: np.array([(len(own) // 2, np.frombuffer(own.ljust(2 * length, b"\0"), "<u2"), MARK)], layout).tobytes()[: -len(MARK)])
 
     placed = sequences.withColumn("slot", slot("number"))
     pieces = placed.select("slot", F.posexplode("pieces").alias("piece", "p"), "pieces")
     offset = F.aggregate(F.slice("pieces", 1, F.col("piece")), F.lit(0).cast("bigint"), lambda total, p: total + p["length"])
     pieces.select("slot", offset.alias("offset"), "p.*").write.parquet(f"{path}/index")
     shard = F.floor(F.col("slot") * shards / max(1, size)).cast("int")
-    ordered = placed.select("slot", shard.alias("shard"), "ids").repartitionById(shards, "shard").sortWithinPartitions("slot")
+    # Ids travel compressed, since nearly all of the shuffle is theirs.
+    ordered = placed.select("slot", shard.alias("shard"), packed("ids").alias("ids")).repartitionById(shards, "shard").sortWithinPartitions("slot")
     # The mark of each record is what the writer puts between lines.
     ordered.select(record("ids").cast("string").alias("value")).write.option("lineSep", MARK.decode()).option("compression", "none").text(f"{path}/shards")
 
