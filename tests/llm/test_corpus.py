@@ -124,6 +124,26 @@ def test_short_runs_of_lines_count_by_their_words_or_as_whole_documents(spark):
     assert [got[i] for i in range(len(texts))] == [texts[0], "new\nend", "start\nstop", "", "a b\nmore", "last", "alone\nhere", "", texts[8], "z\ny"]
 
 
+@pytest.mark.parametrize("window", [2, 4])
+def test_long_runs_are_found_wherever_they_lie(spark, window):
+    # Invented lines, so few that runs overlap, repeat within a document and continue differently.
+    rng = random.Random(window)
+    split = {i: rng.choices("abcd", k=rng.randint(1, 25)) for i in range(60)}
+    docs = spark.createDataFrame([(i, "\n".join(lines)) for i, lines in split.items()], "doc_id bigint, text string")
+    got = {r["doc_id"]: r["text"] for r in line_dedup.drop_repeated_runs(docs, window=window, min_words=99).collect()}
+    seen = set()
+    for i, lines in split.items():
+        gone = set()
+        for k in range(len(lines)):
+            for n in {window, len(lines)} if k == 0 else {window}:
+                run = tuple(lines[k : k + n])
+                if len(run) == n and run in seen:
+                    gone |= set(range(k, k + n))
+            # Shorter runs only repeat whole documents.
+            seen |= {tuple(lines[k : k + n]) for n in range(1, window + 1) if k + n <= len(lines)}
+        assert got[i] == "\n".join(x for k, x in enumerate(lines) if k not in gone), i
+
+
 def test_phrases_are_found_whole_and_nearby(spark, docs):
     some = [(7, " ".join(words(TEXTS[i][1])[2:14])) for i in (3, 45)] + [(None, "C D"), (9, ""), (10, None), (11, "no such words anywhere")]
     items = spark.createDataFrame(some, "item_id bigint, text string")
