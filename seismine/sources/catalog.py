@@ -4,10 +4,10 @@ An event (``event_id``) may come in several versions (later ``updated``); a vers
 in more than one monthly file (events at a month's first instant are in two files, and files
 may be re-downloaded). Rows equal in ``event_id`` and ``updated`` are copies of one version.
 
-The latest-version event table is kept as a sequence of snapshots in one folder: each merge
-reads the newest committed snapshot, combines it with the new rows, and writes the next
-snapshot. A snapshot is committed when its writer's ``_SUCCESS`` marker exists, so a merge that
-dies half-way leaves the table as it was.
+The latest-version event table is one folder to which each merge adds a snapshot of the events that
+it changed; nothing written before is written again. Reading the table reduces all snapshots to the
+latest version of each event. A snapshot is committed when its writer's ``_SUCCESS`` marker exists,
+so a merge that dies half-way leaves the table as it was.
 """
 
 from __future__ import annotations
@@ -97,6 +97,12 @@ def distinct_versions(feed: DataFrame) -> DataFrame:
     return grouped.select("event_id", "updated", *[F.col(f"v.{c}").alias(c) for c in ["source_file", *others]], "copies")
 
 
+def _age() -> Column:
+    """Orders the versions of an event: the latest first, then by the name of their file."""
+    age = F.lit("2000-01-01").cast("timestamp_ntz") - F.col("updated")
+    return F.struct(F.col("updated").isNull().alias("undated"), age.alias("age"), "source_file")
+
+
 def latest_versions(feed: DataFrame) -> DataFrame:
     """One row per ``event_id``, with the columns of ``feed``: the version with the greatest
     ``updated``; among its copies, the one with the smallest ``source_file``.
@@ -105,8 +111,7 @@ def latest_versions(feed: DataFrame) -> DataFrame:
     map task, not one task. Select the columns that are needed first: all of them are shuffled.
     """
     others = [c for c in feed.columns if c != "event_id"]
-    age = F.lit("2000-01-01").cast("timestamp_ntz") - F.col("updated")
-    newest = F.min_by(F.struct(*others), F.struct(F.col("updated").isNull(), age, "source_file")).alias("v")
+    newest = F.min_by(F.struct(*others), _age()).alias("v")
     return feed.groupBy("event_id").agg(newest).select("event_id", *[F.col(f"v.{c}").alias(c) for c in others]).select(*feed.columns)
 
 
@@ -234,26 +239,31 @@ def committed_snapshots(spark: SparkSession, table_path: str) -> list[int]:
     return sorted(out)
 
 
+def _written_versions(spark: SparkSession, table_path: str) -> DataFrame | None:
+    """All rows of the table's committed snapshots, or None if there are none."""
+    paths = [f"{table_path}/snapshot={n}" for n in committed_snapshots(spark, table_path)]
+    return spark.read.schema(FEED_SCHEMA).parquet(*paths) if paths else None
+
+
 def read_event_table(spark: SparkSession, table_path: str) -> DataFrame | None:
-    """The newest committed snapshot of a latest-version event table, or None if there is none."""
-    snaps = committed_snapshots(spark, table_path)
-    if not snaps:
-        return None
-    return spark.read.schema(FEED_SCHEMA).parquet(f"{table_path}/snapshot={snaps[-1]}")
+    """The latest version of every event merged so far, or None if nothing was."""
+    written = _written_versions(spark, table_path)
+    return None if written is None else latest_versions(written)
 
 
 def upsert_latest(spark: SparkSession, rows: DataFrame, table_path: str) -> DataFrame:
-    """Merge feed rows into the latest-version event table keyed by ``event_id``.
+    """Merge feed rows into the latest-version event table keyed by ``event_id``; return the table.
 
-    The newest committed snapshot and the new rows are reduced together to one row per event
-    (greatest ``updated``, smallest ``source_file`` among copies), so an older version never
-    replaces a newer one and merging the same rows again changes nothing. The result is written
-    as the next snapshot and returned.
+    Only events that are new, or newer than what the table holds, are written, as its next snapshot.
+    So an older version never replaces a newer one, and merging the same rows again changes nothing.
+    Of what was written before, a merge reads only the columns that order an event's versions.
     """
-    current = read_event_table(spark, table_path)
-    incoming = rows.select(*FEED_COLUMNS)
-    combined = incoming if current is None else current.select(*FEED_COLUMNS).unionByName(incoming)
+    changed = latest_versions(rows.select(*FEED_COLUMNS))
+    written = _written_versions(spark, table_path)
+    if written is not None:
+        held = written.groupBy(F.col("event_id").alias("held_id")).agg(F.min(_age()).alias("held"))
+        changed = changed.join(held, F.col("event_id").eqNullSafe(F.col("held_id")), "left")
+        changed = changed.where(F.col("held").isNull() | (_age() < F.col("held"))).select(*FEED_COLUMNS)
     snaps = committed_snapshots(spark, table_path)
-    target = f"{table_path}/snapshot={(snaps[-1] + 1) if snaps else 0}"
-    latest_versions(combined).write.mode("overwrite").parquet(target)
-    return spark.read.schema(FEED_SCHEMA).parquet(target)
+    changed.write.mode("overwrite").parquet(f"{table_path}/snapshot={(snaps[-1] + 1) if snaps else 0}")
+    return read_event_table(spark, table_path)

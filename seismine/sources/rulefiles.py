@@ -84,8 +84,9 @@ def folder_dataset(folder: Column) -> Column:
     return F.element_at(F.split(name, "_"), -1).try_cast("int")
 
 
-def load_rule_files(rule_files: DataFrame) -> DataFrame:
-    """``(row_id, master, dataset, algorithm, antecedent, consequent, accuracy)`` with sorted itemsets."""
+def load_rule_files(rule_files: DataFrame, *extra: Column | str) -> DataFrame:
+    """``(row_id, master, dataset, algorithm, antecedent, consequent, accuracy)`` with sorted itemsets,
+    followed by the ``extra`` columns of ``rule_files``."""
     folder = run_folder(F.col("file_path"))
     return rule_files.select(
         "row_id",
@@ -95,4 +96,5 @@ def load_rule_files(rule_files: DataFrame) -> DataFrame:
         parse_item_list(F.col("antecedent")).alias("antecedent"),
         parse_item_list(F.col("consequent")).alias("consequent"),
         "accuracy",
+        *extra,
     )

@@ -31,7 +31,8 @@ def rescore_stream(lines: DataFrame, rules: DataFrame, result_path: str, checkpo
     )
 
     def score(batch: DataFrame, _batch_id: int) -> None:
-        score_on_datasets(rules, batch).write.mode("overwrite").parquet(result_path)
+        # Scoring reads the counts several times; the stream's state is only read once.
+        score_on_datasets(rules, materialize(batch)).write.mode("overwrite").parquet(result_path)
 
     writer = counts.writeStream.outputMode("complete").foreachBatch(score).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -45,6 +45,9 @@ def test_upsert_in_any_order_and_split_gives_the_same_table(spark, data_root):
     b = read_event_table(spark, f"{work}/b")
     assert rows_of(a.toPandas()) == rows_of(b.toPandas())
     assert_same_rows(a, duck(d), catalog.LATEST_VERSIONS_SQL)
+    # A merge writes only what it changes: part 2 came twice in a row, and the second time nothing was new.
+    assert spark.read.schema(FEED_SCHEMA).parquet(f"{work}/b/snapshot=3").count() > 0
+    assert spark.read.schema(FEED_SCHEMA).parquet(f"{work}/b/snapshot=4").count() == 0
 
 
 def test_feed_stream_restarts_without_loss_or_duplicates(spark, data_root):
