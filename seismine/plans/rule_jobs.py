@@ -40,37 +40,45 @@ def run_rule_job(
     seg: Segmented,
     algorithms,
     output_dir: str,
+    side_by_side: bool = False,
 ) -> DataFrame:
     """Mine, merge, re-score and write rules of each algorithm over one segmentation.
 
-    Returns ``(algorithm, dataset, antecedent, consequent, accuracy)`` for all algorithms.
+    Returns ``(algorithm, dataset, antecedent, consequent, accuracy)`` for all algorithms. With
+    ``side_by_side`` the miners share the cluster, each in a scheduler pool of its own: the whole job
+    ends sooner, but each logged time includes waiting for the others. Otherwise each miner has the
+    cluster to itself, so their times can be compared.
     """
     master = spark.sparkContext.master
     datasets = [r[0] for r in seg.model.select(*seg.keys).collect()]
-    mined, log = {}, []
-    for algorithm in algorithms:
+
+    def mine_timed(algorithm: str) -> tuple[DataFrame, int]:
+        spark.sparkContext.setLocalProperty("spark.scheduler.pool", algorithm)
         start = time.perf_counter()
-        mined[algorithm] = materialize(segment_rules(seg.transactions, algorithm, SEGMENT_KEYS))
-        elapsed_ms = int(round((time.perf_counter() - start) * 1000))
-        log += [(algorithm, master, d, elapsed_ms) for d in datasets]
+        rules = materialize(segment_rules(seg.transactions, algorithm, SEGMENT_KEYS))
+        return rules, int(round((time.perf_counter() - start) * 1000))
+
+    with ThreadPoolExecutor(max_workers=len(algorithms) if side_by_side else 1) as pool:
+        mined = dict(zip(algorithms, pool.map(inheritable_thread_target(mine_timed), algorithms)))
+    log = [(algorithm, master, d, elapsed_ms) for algorithm, (_, elapsed_ms) in mined.items() for d in datasets]
     append_run_log(spark, log, f"{output_dir}/times")
 
     def finish(algorithm: str) -> DataFrame:
-        scored = materialize(rescore(merge_rules(mined[algorithm], ["dataset"]), seg.totals))
+        rules, _ = mined[algorithm]
+        scored = materialize(rescore(merge_rules(rules, ["dataset"]), seg.totals))
         write_rules_csv(scored, f"{output_dir}/associationrules/{algorithm}", ["dataset"], groups=seg.model.select("dataset"))
         return scored.select(F.lit(algorithm).alias("algorithm"), "*")
 
-    # Mining is timed, so each algorithm has the cluster to itself; what follows runs side by side.
     with ThreadPoolExecutor(max_workers=len(mined)) as pool:
         return reduce(DataFrame.unionByName, pool.map(inheritable_thread_target(finish), mined))
 
 
 def events_rule_job(spark: SparkSession, events: DataFrame, algorithms, output_dir: str,
-                    method: str = "lloyd", seed: int | None = 42) -> DataFrame:
+                    method: str = "lloyd", seed: int | None = 42, side_by_side: bool = False) -> DataFrame:
     """The rule job over decoded events ``(dataset, latitude, longitude, depth, mag, ...)``:
     segment each dataset once, then mine, merge, re-score and write per algorithm."""
     seg = segment_events(events, method=method, seed=seed)
-    return run_rule_job(spark, seg, list(algorithms), output_dir)
+    return run_rule_job(spark, seg, list(algorithms), output_dir, side_by_side)
 
 
 def rule_job(spark: SparkSession, data_dir: str, algorithm: str, output_dir: str | None = None,
@@ -109,20 +117,20 @@ def rules_job_mllib_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return rule_job(spark, data_dir, "aprioriseq", method="mllib", seed=None)
 
 
-def rules_all_algorithms(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """All four algorithms on one shared segmentation of each dataset."""
-    output_dir = output_dir or job_output(spark, data_dir, "all_algorithms")
-    return events_rule_job(spark, valid_events(spark, data_dir), ALGORITHMS, output_dir)
+def rules_all_algorithms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All four algorithms, side by side, on one shared segmentation of each dataset."""
+    output_dir = job_output(spark, data_dir, "all_algorithms")
+    return events_rule_job(spark, valid_events(spark, data_dir), ALGORITHMS, output_dir, side_by_side=True)
 
 
 def mining_time_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run all four algorithms and return the run log they appended to.
+    """Run all four algorithms, one after the other, and return the run log they appended to.
 
     Rows are ``(algorithm, master, dataset, elapsed_ms)``; the log keeps rows of earlier runs
     written to the same output folder.
     """
     output_dir = job_output(spark, data_dir, "mining_time_log")
-    rules_all_algorithms(spark, data_dir, output_dir).count()
+    events_rule_job(spark, valid_events(spark, data_dir), ALGORITHMS, output_dir)
     return read_run_log(spark, f"{output_dir}/times")
 
 

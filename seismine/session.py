@@ -22,7 +22,7 @@ def build_session(
     """Create (or reuse) a session with the settings the jobs are written for.
 
     AQE is on so that shuffle partitions are coalesced and skewed joins are split at run time;
-    times are UTC; the web UI is off for batch runs.
+    times are UTC; the web UI is off for batch runs. Jobs started side by side share the cores fairly.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -32,6 +32,7 @@ def build_session(
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
+        "spark.scheduler.mode": "FAIR",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }

@@ -12,8 +12,12 @@ so a merge that dies half-way leaves the table as it was.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -77,6 +81,12 @@ def check_reconciled(counts: DataFrame, rows: int) -> None:
         raise ValueError(f"per-file row counts add up to {files}, but the table has {rows} rows")
 
 
+def check_written(written: int, rows: int) -> None:
+    """Raise unless as many rows were written as the table has."""
+    if written != rows:
+        raise ValueError(f"{written} rows were written, but the table has {rows} rows")
+
+
 def dataset_name(feed: DataFrame) -> str:
     """``dataset_from_YYYY_MM_to_YYYY_MM`` from the first and last monthly file present."""
     row = feed.agg(F.min("source_file").alias("lo"), F.max("source_file").alias("hi")).first()
@@ -183,35 +193,45 @@ MONTHLY_SCHEMA = (
 )
 
 
-def write_by_month(rows: DataFrame, path: str) -> None:
-    """Write rows as header CSV, one folder per month (``month=yyyy-MM``).
+def write_by_month(rows: DataFrame, path: str) -> list[str]:
+    """Write rows as header CSV, one folder per month named ``yyyy-MM``; return the months written.
 
-    A rerun replaces the whole layout. Origin times are UTC text, so their first seven characters
-    are the month in any session time zone.
-    Rows are range-partitioned by month and then event id, so a large month is spread over
-    several tasks and files instead of landing in one.
+    A rerun replaces the folders of its own months and leaves others alone. Spark would name the folders
+    ``month=yyyy-MM``, so the rows are first dealt to months in a staging folder, in one shuffle that spreads
+    a large month over several tasks. Each month is then written from its part of that folder.
     """
-    (
-        rows.repartitionByRange("month", "event_id")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .partitionBy("month")
-        .option("header", True)
-        .option("timestampNTZFormat", TIMESTAMP_FORMAT)
-        .csv(path)
-    )
-
-
-def read_by_month(spark: SparkSession, path: str) -> DataFrame:
-    """Read a monthly layout back with its declared schema; ``month`` comes from the folder."""
-    return (
-        spark.read.schema(f"{MONTHLY_SCHEMA}, month string")
+    spark = rows.sparkSession
+    staged = f"{path}-staged-{uuid.uuid4().hex}"
+    rows.repartitionByRange("month", "event_id").write.partitionBy("month").parquet(staged)
+    fs, root = _fs(spark, staged)
+    folders = [status.getPath().getName() for status in fs.listStatus(root) if status.isDirectory()]
+
+    def write_month(folder: str) -> str:
+        month = folder.removeprefix("month=")
+        one = spark.read.parquet(f"{staged}/{folder}")
+        one.write.mode("overwrite").option("header", True).option("timestampNTZFormat", TIMESTAMP_FORMAT).csv(f"{path}/{month}")
+        return month
+
+    try:
+        with ThreadPoolExecutor(max_workers=8) as pool:
+            return sorted(pool.map(inheritable_thread_target(write_month), folders))
+    finally:
+        fs.delete(root, True)
+
+
+def read_by_month(spark: SparkSession, path: str, months: Sequence[str]) -> DataFrame:
+    """Read these months of a monthly layout with its declared schema; ``month`` comes from the folder."""
+    if not months:
+        return spark.createDataFrame([], f"{MONTHLY_SCHEMA}, month string")
+    rows = (
+        spark.read.schema(MONTHLY_SCHEMA)
         .option("header", True)
         .option("enforceSchema", False)
         .option("mode", "FAILFAST")
         .option("timestampNTZFormat", TIMESTAMP_FORMAT)
-        .csv(path)
+        .csv([f"{path}/{month}" for month in months])
     )
+    return rows.withColumn("month", F.regexp_extract("_metadata.file_path", r"([^/]+)/[^/]+$", 1))
 
 
 # ---------------------------------------------------------------------------------------------

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from seismine.operators.fp_tree import pattern_growth
+from seismine.operators.item_index import count_indexed, index_items
 from seismine.operators.kmeans import interval_costs, lloyd_1d
 from seismine.operators.miners import levelwise, mine, mllib_fpgrowth
 from seismine.operators.rules import generate_rules, merge_rules, score_rules
@@ -178,3 +179,23 @@ def test_rounds_as_aggregations_give_the_same_centers(spark):
     hist = spark.createDataFrame(rows, "dataset string, x double, weight bigint")
     in_tasks, as_jobs = (sorted(lloyd_1d(hist, ["dataset"], 4, task_bins=n).collect()) for n in (1000, 0))
     assert in_tasks == as_jobs
+
+
+def test_itemsets_are_counted_from_the_index_alone(spark):
+    rng = random.Random(11)
+    vocab = [f"i{j}" for j in range(9)]
+    # More baskets than one bitmap holds, dealt unevenly to tasks; some are empty or hold a NULL.
+    baskets = [rng.sample(vocab, rng.randint(0, 6)) for _ in range(400)] * 90 + [[None, "i0"], [None]] * 3
+    frame = spark.createDataFrame([(b,) for b in baskets], "items array<string>").repartition(5)
+    index = index_items(frame)
+    assert index.select("block").distinct().count() == 2
+    wanted = [list(s) for k in (1, 2, 3) for s in itertools.combinations(vocab, k)] + [["i0", "unknown"]]
+    candidates = spark.createDataFrame([(s,) for s in wanted + wanted[:5]], "itemset array<string>")
+    got = sorted((tuple(r["itemset"]), r["freq"]) for r in count_indexed(index, candidates).collect())
+    assert got == sorted((tuple(s), sum(set(s) <= set(b) for b in baskets)) for s in wanted)
+
+
+def test_an_index_of_no_baskets_counts_nothing(spark):
+    index = index_items(spark.createDataFrame([], "items array<string>"))
+    candidates = spark.createDataFrame([(["a", "b"],)], "itemset array<string>")
+    assert [tuple(r) for r in count_indexed(index, candidates).collect()] == [(["a", "b"], 0)]

@@ -7,7 +7,15 @@ from pyspark.sql import functions as F
 
 from seismine.plans import catalog, rule_jobs
 from seismine.session import job_output
-from seismine.sources.catalog import check_reconciled, file_counts, latest_versions
+from seismine.sources.catalog import (
+    MONTHLY_SCHEMA,
+    check_reconciled,
+    check_written,
+    file_counts,
+    latest_versions,
+    read_by_month,
+    write_by_month,
+)
 from seismine.sources.catalog_csv import scan_catalog_csv
 from seismine.sources.events import EVENT_CSV_SCHEMA
 from seismine.sources.rulefiles import read_rules_csv, write_rules_csv
@@ -52,6 +60,24 @@ def test_counts_that_do_not_add_up_are_reported(spark, data_root):
     check_reconciled(file_counts(feed), feed.count())
     with pytest.raises(ValueError, match="add up"):
         check_reconciled(file_counts(feed), feed.count() + 1)
+    with pytest.raises(ValueError, match="were written"):
+        check_written(1, 2)
+
+
+def test_a_month_has_its_own_folder_which_a_rerun_replaces(spark, tmp_path):
+    rows = [("a", "2020-01-05T00:00:00Z", "2020-01"), ("b", "2020-01-06T00:00:00Z", "2020-01"), ("c", "2020-02-01T00:00:00Z", "2020-02")]
+    feed = spark.createDataFrame(rows, "event_id string, time string, month string")
+    others = [F.lit(None).cast("double").alias(c) for c in ("latitude", "longitude", "depth", "mag")]
+    feed = feed.select("event_id", "time", *others, F.lit(None).cast("timestamp_ntz").alias("updated"), "month")
+    path = str(tmp_path / "months")
+    assert write_by_month(feed, path) == ["2020-01", "2020-02"]
+    assert write_by_month(feed.where("event_id = 'b'"), path) == ["2020-01"]
+    assert [p.name for p in tmp_path.iterdir()] == ["months"]
+    assert sorted(p.name for p in (tmp_path / "months").iterdir()) == ["2020-01", "2020-02"]
+    got = read_by_month(spark, path, ["2020-01", "2020-02"])
+    assert sorted((r["event_id"], r["month"]) for r in got.collect()) == [("b", "2020-01"), ("c", "2020-02")]
+    assert write_by_month(feed.limit(0), path) == []
+    assert read_by_month(spark, path, []).columns == got.columns == [*spark.createDataFrame([], MONTHLY_SCHEMA).columns, "month"]
 
 
 def test_latest_version_is_chosen_to_the_microsecond(spark):
