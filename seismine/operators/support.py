@@ -9,6 +9,7 @@ aggregation is partial on the map side, so a hot itemset or group does not overl
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -60,6 +61,25 @@ def count_all_subsets(weighted: DataFrame, keys: Sequence[str], max_len: int) ->
     return exploded.groupBy(*keys, "itemset").agg(F.sum("weight").cast("bigint").alias("freq"))
 
 
+def count_label_sets(labelled: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """``(keys, itemset, freq)`` for every set of labels that takes at most one from each of ``columns``.
+
+    Where each family of labels has a column of its own, a cube over these columns counts all sets, without
+    building any per row. The rows are first reduced to one for each combination, so the cube multiplies
+    only those. The empty itemset counts the rows of its group. A NULL label is not part of any set.
+    """
+    keys, columns = list(keys), list(columns)
+    reduced = labelled.groupBy(*keys, *columns).agg(F.count(F.lit(1)).alias("weight"))
+    sets = [[*keys, *some] for size in range(len(columns) + 1) for some in combinations(columns, size)]
+    # A column that is absent from a grouping set is NULL there, and so is a NULL label: leave the latter out.
+    known = [F.when((F.grouping(c) == 1) | F.col(c).isNotNull(), True) for c in columns]
+    cube = reduced.groupingSets([[F.col(c) for c in s] for s in sets], *keys, *columns).agg(
+        F.sum("weight").cast("bigint").alias("freq"), F.array_size(F.array_compact(F.array(*known))).alias("known")
+    )
+    itemset = F.sort_array(F.array_compact(F.array(*columns)))
+    return cube.where(F.col("known") == len(columns)).select(*keys, itemset.alias("itemset"), "freq")
+
+
 def _subset_rows(weighted: DataFrame, keys: Sequence[str], sizes: Sequence[int], universe: DataFrame | None) -> DataFrame:
     """``(keys, itemset, weight)``: every subset of the given sizes of each weighted transaction,
     after cutting the transaction down to its group's ``universe`` of items when one is given."""

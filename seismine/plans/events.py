@@ -8,11 +8,12 @@ input tables (registered as views under their names); the tests compare the two.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seismine.functions.labels import label_items, with_labels
 from seismine.operators.kmeans import least_costs, lloyd_1d, mllib_kmeans, nearest_segment, quantize
+from seismine.operators.support import count_label_sets
 from seismine.operators.transactions import to_indicators
 from seismine.plans.segmentation import MAG_SCALE, segment_events
 from seismine.session import job_output, materialize
@@ -105,6 +106,13 @@ SELECT line_id, dataset, latitude, longitude, depth, mag, year FROM valid"""
 EVENT_LABELS_SQL = f"""WITH RECURSIVE {LABELLED_LINES_CTE}
 SELECT line_id, hemisphere, quadrant, mag_band, depth_band FROM labelled"""
 
+YEARLY_LABEL_SHARES_SQL = f"""WITH RECURSIVE {LABELLED_LINES_CTE},
+cubed AS (
+  SELECT dataset, year, list_sort(list_filter([hemisphere, quadrant, mag_band, depth_band], lambda x: x IS NOT NULL)) AS itemset, count(*) AS freq
+  FROM labelled GROUP BY dataset, year, CUBE (hemisphere, quadrant, mag_band, depth_band))
+SELECT dataset, year, itemset, freq, freq::DOUBLE / max(freq) OVER (PARTITION BY dataset, year) AS share
+FROM cubed QUALIFY len(itemset) > 0"""
+
 INVALID_VALUE_COUNTS_SQL = f"""WITH RECURSIVE {PARSED_LINES_CTE},
 per_dataset AS (
   SELECT dataset, count(*) AS rows,
@@ -179,6 +187,19 @@ def event_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled.select("line_id", "hemisphere", "quadrant", "mag_band", "depth_band")
 
 
+def event_label_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every combination of labels, its lines in each year of each dataset and their share of the year.
+
+    A share that drifts over the years warns that rules mined from the whole dataset may no longer hold.
+    """
+    labelled = with_labels(valid_events(spark, data_dir))
+    counts = count_label_sets(labelled, ["dataset", "year"], ["hemisphere", "quadrant", "mag_band", "depth_band"])
+    # The empty set, which counts all lines of the year, is its largest.
+    lines = F.max("freq").over(Window.partitionBy("dataset", "year"))
+    shares = counts.withColumn("share", F.col("freq") / lines)
+    return shares.where(F.size("itemset") > 0)
+
+
 def event_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invalid values per dataset and column, with dataset row counts."""
     return validation_report(_lines(spark, data_dir))

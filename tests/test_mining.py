@@ -12,7 +12,7 @@ from seismine.operators.item_index import count_indexed, index_items
 from seismine.operators.kmeans import interval_costs, lloyd_1d
 from seismine.operators.miners import levelwise, mine, mllib_fpgrowth
 from seismine.operators.rules import generate_rules, merge_rules, score_rules
-from seismine.operators.support import POLICIES, count_contained, least_count, support_predicate
+from seismine.operators.support import POLICIES, count_contained, count_label_sets, least_count, support_predicate
 from seismine.operators.transactions import weigh
 from seismine.plans.mining import segment_rules
 from seismine.plans.segmentation import segment_events
@@ -199,3 +199,13 @@ def test_an_index_of_no_baskets_counts_nothing(spark):
     index = index_items(spark.createDataFrame([], "items array<string>"))
     candidates = spark.createDataFrame([(["a", "b"],)], "itemset array<string>")
     assert [tuple(r) for r in count_indexed(index, candidates).collect()] == [(["a", "b"], 0)]
+
+
+def test_a_cube_counts_label_sets_and_leaves_null_labels_out(spark):
+    rows = [(1, "NH", "Q1"), (1, "NH", "Q1"), (1, "NH", "Q2"), (1, None, "Q1"), (None, "SH", None)]
+    got = count_label_sets(spark.createDataFrame(rows, "g int, h string, q string"), ["g"], ["h", "q"])
+    assert {(r["g"], tuple(r["itemset"])): r["freq"] for r in got.collect()} == {
+        (1, ()): 4, (1, ("NH",)): 3, (1, ("Q1",)): 3, (1, ("Q2",)): 1, (1, ("NH", "Q1")): 2, (1, ("NH", "Q2")): 1,
+        (None, ()): 1, (None, ("SH",)): 1,
+    }
+    assert got.count() == 8

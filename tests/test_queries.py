@@ -11,6 +11,7 @@ from .conftest import assert_same_rows, duck, sf_dir
 CASES = [
     (events.event_decode, events.VALID_EVENTS_SQL),
     (events.event_labels, events.EVENT_LABELS_SQL),
+    (events.event_label_trends, events.YEARLY_LABEL_SHARES_SQL),
     (events.event_validation_report, events.INVALID_VALUE_COUNTS_SQL),
     (events.event_csv_roundtrip, events.EVENT_CSV_ROWS_SQL),
     (events.transactions, events.TRANSACTIONS_SQL),
