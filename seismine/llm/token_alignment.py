@@ -2,9 +2,9 @@
 
 Each text is encoded by a byte-level vocabulary (A) and by one of word pieces (B). The places where
 tokens of both end cut a text into groups, and the two tokens that end a group together are linked.
-Most groups are one token of each with the same bytes. For these a map from every id of A to the id
-of B with the same bytes is made once, so a segment of documents counts them in one vector with a
-place for each id of A. Only the links of irregular groups are counted as pairs of ids, in a shuffle.
+Linked tokens end with the same bytes, so the bytes of one are the end of the other's. The vocabularies
+alone therefore fix which pairs of ids can ever be linked. Counts are kept in a vector with a place for
+each of these pairs, whose length does not depend on the corpus.
 """
 
 from __future__ import annotations
@@ -24,13 +24,10 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 from seismine.llm.storage import stored
 from seismine.llm.tokens import SPLIT_PATTERN, read_ranks, read_vocabulary
-from seismine.session import materialize
 from seismine.sources.tables import read_table
 
 PIECE_FILE = "piece_bpe_32k.model"
-#: Text bytes of a segment of documents; a longer document is a segment of its own.
-SEGMENT_BYTES = 4 << 20
-#: Documents that are encoded together.
+#: Documents that are encoded or aligned together.
 BATCH = 256
 
 
@@ -66,6 +63,21 @@ class Vocabularies:
         ids = {self.tokens_b[i]: i for i in sorted(range(len(self.tokens_b)), key=model.is_byte, reverse=True) if not model.is_control(i)}
         return np.array([ids.get(t, -1) for t in self.tokens_a], np.int64)
 
+    @cached_property
+    def links(self) -> np.ndarray:
+        """All pairs of ids that can be linked, in order: the bytes of one are the end of the other's."""
+        ids_a, ids_b = {t: [i] for i, t in enumerate(self.tokens_a)}, {}
+        for i, token in enumerate(self.tokens_b):
+            ids_b.setdefault(token, []).append(i)
+        ends = lambda tokens, ids: ((i, j) for i, t in enumerate(tokens) for at in range(len(t)) for j in ids.get(t[at:], ()))
+        found = {_pair(i, j) for i, j in ends(self.tokens_a, ids_b)} | {_pair(i, j) for j, i in ends(self.tokens_b, ids_a)}
+        return np.array(sorted(found), np.int64)
+
+    @cached_property
+    def same_links(self) -> np.ndarray:
+        """For each id of A the place in ``links`` of its pair with the same bytes, where there is one."""
+        return np.searchsorted(self.links, _pair(np.arange(len(self.same)), np.maximum(self.same, 0)))
+
     @cached_property
     def lengths(self) -> tuple[np.ndarray, np.ndarray]:
         return np.array([*map(len, self.tokens_a)], np.int64), np.array([*map(len, self.tokens_b)], np.int64)
@@ -101,54 +113,50 @@ def common_ends(a: np.ndarray, b: np.ndarray, vocabularies: Vocabularies) -> tup
     return within(ends_a, ends_b), within(ends_b, ends_a)
 
 
-def _pairs(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    return a.astype(np.int64) << 16 | b
+def _pair(a, b):
+    return a << 16 | b
+
+
+def link_places(last_a: np.ndarray, last_b: np.ndarray, vocabularies: Vocabularies) -> np.ndarray:
+    """The place of each link in ``vocabularies.links``. Most links join the same bytes, which needs no search."""
+    places = vocabularies.same_links[last_a]
+    odd = vocabularies.same[last_a] != last_b
+    places[odd] = np.searchsorted(vocabularies.links, _pair(last_a[odd], last_b[odd]))
+    return places
+
+
+def _joined(tokens: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all documents in a row, and how many each has."""
+    return np.frombuffer(b"".join(tokens), "<u2").astype(np.int64), np.array([*map(len, tokens)], np.int64) // 2
 
 
 def _encoded(docs: DataFrame, vocabularies) -> DataFrame:
-    """The stored tokens of all documents, one row per segment, with the counts of the segment's links.
+    """The stored tokens ``(id, a, b)`` of each document, and the counts of all links.
 
-    ``regular`` counts, for each id of A, its links with the same bytes in B. ``pairs`` lists the other
-    pairs of ids in order, and ``held`` how often each is linked.
+    Each task adds one row without tokens. Its ``places`` are those in ``links`` that the task met, and
+    ``held`` how often.
     """
     id_type = docs.schema["id"].dataType
-    arrow = pa.schema([
-        ("segment", pa.int64()), ("ids", pa.list_(to_arrow_type(id_type))), ("n_a", pa.list_(pa.int32())), ("n_b", pa.list_(pa.int32())),
-        ("a", pa.binary()), ("b", pa.binary()), ("regular", pa.list_(pa.int32())), ("pairs", pa.list_(pa.int64())), ("held", pa.list_(pa.int32())),
-    ])
-    schema = f"segment bigint, ids array<{id_type.simpleString()}>, n_a array<int>, n_b array<int>, a binary, b binary, regular array<int>, pairs array<bigint>, held array<int>"
+    arrow = pa.schema([("id", to_arrow_type(id_type)), ("a", pa.binary()), ("b", pa.binary()), ("places", pa.list_(pa.int32())), ("held", pa.list_(pa.int64()))])
+    schema = f"id {id_type.simpleString()}, a binary, b binary, places array<int>, held array<bigint>"
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = vocabularies.value
-        ids, tokens, size = [], [], 0
-
-        def segment() -> pa.RecordBatch:
-            a, b = (np.concatenate(side) for side in zip(*tokens, strict=True))
-            end_a, end_b = common_ends(a, b, own)
-            last_a, last_b = a[end_a], b[end_b]
-            regular = own.same[last_a] == last_b
-            pairs, held = np.unique(_pairs(last_a[~regular], last_b[~regular]), return_counts=True)
-            row = {
-                "segment": 0, "ids": ids, "n_a": [len(x) for x, _ in tokens], "n_b": [len(x) for _, x in tokens], "a": a.tobytes(), "b": b.tobytes(),
-                "regular": np.bincount(last_a[regular], minlength=len(own.same)).astype(np.int32), "pairs": pairs, "held": held.astype(np.int32),
-            }
-            return pa.RecordBatch.from_pylist([row], schema=arrow)
-
+        held = np.zeros(len(own.links), np.int64)
         for batch in batches:
             for at in range(0, batch.num_rows, BATCH):
                 some = batch.slice(at, BATCH)
-                texts = some.column(1).to_pylist()
-                for key, text, both in zip(some.column(0).to_pylist(), texts, own.encode(texts), strict=True):
-                    ids.append(key)
-                    tokens.append(both)
-                    size += 16 + len(text or "")
-                    if size >= SEGMENT_BYTES:
-                        yield segment()
-                        ids, tokens, size = [], [], 0
-        if ids:
-            yield segment()
+                tokens = [[ids.tobytes() for ids in side] for side in zip(*own.encode(some.column(1).to_pylist()), strict=True)]
+                (a, _), (b, _) = map(_joined, tokens)
+                end_a, end_b = common_ends(a, b, own)
+                held += np.bincount(link_places(a[end_a], b[end_b], own), minlength=len(held))
+                none = [pa.nulls(some.num_rows, arrow.field(name).type) for name in ("places", "held")]
+                yield pa.RecordBatch.from_arrays([some.column(0), *[pa.array(side, pa.binary()) for side in tokens], *none], schema=arrow)
+        places = np.flatnonzero(held)
+        if len(places):
+            yield pa.RecordBatch.from_pylist([{"places": places.astype(np.int32), "held": held[places]}], schema=arrow)
 
-    return stored(docs.mapInArrow(encode, schema).withColumn("segment", F.monotonically_increasing_id()))
+    return stored(docs.mapInArrow(encode, schema))
 
 
 def align_tokens(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", tokenizer_dir: str | None = None) -> DataFrame:
@@ -160,47 +168,36 @@ def align_tokens(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     ids of A and B in each group, such as ``7,8|5;9|6,4``. Both sides begin with a space before the text.
     Null and empty texts have no tokens, and neither have those that B changes, such as texts with the
     sign for a space in word pieces. Names of special tokens are plain text. Null ids and repeated rows
-    are kept, each with its own row. Other columns are not read. What goes to every task are two
-    vectors, of the length of a vocabulary each.
+    are kept, each with its own row. Other columns are not read. What goes to every task is one count
+    for each pair of ids that can be linked.
     """
     spark = docs.sparkSession
     own = read_vocabularies(tokenizer_dir)
     vocabularies = spark.sparkContext.broadcast(own)
     id_type = docs.schema[id_col].dataType
-    segments = _encoded(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), vocabularies)
-
-    counted = segments.select(F.posexplode("regular").alias("a", "n")).where("n > 0").groupBy("a").agg(F.sum("n").alias("n"))
-    regular = np.zeros(len(own.same), np.int64)
-    for row in counted.collect():  # at most one row for each id of A
-        regular[row["a"]] = row["n"]
-    irregular = segments.select("segment", F.explode(F.arrays_zip("pairs", "held")).alias("p")).select("segment", F.col("p.pairs").alias("pair"), F.col("p.held").alias("held"))
-    totals = materialize(irregular.groupBy("pair").agg(F.sum("held").alias("total")))
+    encoded = _encoded(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), vocabularies)
+
+    met = encoded.select(F.explode(F.arrays_zip("places", "held")).alias("met")).groupBy("met.places").agg(F.sum("met.held").alias("n"))
+    met = met.toArrow()  # at most one row for each pair that can be linked
+    counts = np.zeros(len(own.links), np.int64)
+    counts[met["places"].to_numpy()] = met["n"].to_numpy()
     best = np.zeros(len(own.tokens_b), np.int64)
-    np.maximum.at(best, own.same[own.same >= 0], regular[own.same >= 0])
-    for row in totals.groupBy(F.col("pair").bitwiseAND(F.lit(0xFFFF)).alias("b")).agg(F.max("total").alias("n")).collect():  # at most one row for each id of B
-        best[row["b"]] = max(best[row["b"]], row["n"])
-    vectors = spark.sparkContext.broadcast((regular, best))
-
-    # Each segment learns the corpus-wide counts of its own irregular pairs.
-    answers = irregular.join(totals, "pair").groupBy("segment").agg(F.sort_array(F.collect_list(F.struct("pair", "total"))).alias("known"))
-    answered = segments.select("segment", "ids", "n_a", "n_b", "a", "b", "pairs").join(answers.select("segment", F.col("known.total").alias("totals")), "segment", "left")
+    np.maximum.at(best, own.links & 0xFFFF, counts)
+    vectors = spark.sparkContext.broadcast((counts, best))
+
     names = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
     arrow = pa.schema([(id_col, to_arrow_type(id_type)), *[(n, pa.int64()) for n in names], ("groups", pa.string())])
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, (regular, best) = vocabularies.value, vectors.value
+        own, (counts, best) = vocabularies.value, vectors.value
         size_a, size_b = len(own.tokens_a), len(own.tokens_b)
         for batch in batches:
-            for i in range(batch.num_rows):
-                column = lambda name: batch.column(name)[i]
-                numbers = lambda name: np.array(column(name).values if column(name).is_valid else [], np.int64)
-                a, b = (np.frombuffer(column(name).as_py(), "<u2").astype(np.int64) for name in ("a", "b"))
+            for at in range(0, batch.num_rows, BATCH):
+                some = batch.slice(at, BATCH)
+                (a, n_a), (b, n_b) = (_joined(some.column(i).to_pylist()) for i in (1, 2))
                 end_a, end_b = common_ends(a, b, own)
-                last_a, last_b = a[end_a], b[end_b]
-                count = regular[last_a]
-                odd = own.same[last_a] != last_b
-                if odd.any():
-                    count[odd] = numbers("totals")[np.searchsorted(numbers("pairs"), _pairs(last_a[odd], last_b[odd]))]
+                last_b = b[end_b]
+                count = counts[link_places(a[end_a], last_b, own)]
                 # Group by group, the tokens of A come before those of B.
                 ends = np.flatnonzero(end_a) + 1, np.flatnonzero(end_b) + 1
                 place_a = np.arange(len(a)) + np.append(0, ends[1])[np.cumsum(end_a) - end_a]
@@ -209,17 +206,16 @@ def align_tokens(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                 marks[place_a] = a + size_a * end_a
                 marks[place_b] = b + 2 * size_a + size_b * end_b
 
-                n_a, n_b = numbers("n_a"), numbers("n_b")
                 until = np.cumsum(n_a + n_b)
                 sums = lambda x, cuts: np.diff(np.append(0, np.cumsum(x))[np.append(0, cuts)])
                 groups = sums(end_a, np.cumsum(n_a))
                 of_links = [sums(x, np.cumsum(groups)) for x in (count == best[last_b], count)]
                 texts = [b"".join(map(own.written.__getitem__, part.tolist()))[:-1] for part in np.split(marks, until[:-1])]
                 columns = [n_a, n_b, groups, groups, *of_links]
-                yield pa.RecordBatch.from_arrays([column("ids").values, *[pa.array(c, pa.int64()) for c in columns], pa.array(texts, pa.binary()).cast(pa.string())], schema=arrow)
+                yield pa.RecordBatch.from_arrays([some.column(0), *[pa.array(c, pa.int64()) for c in columns], pa.array(texts, pa.binary()).cast(pa.string())], schema=arrow)
 
     schema = f"`{id_col}` {id_type.simpleString()}, " + ", ".join(f"{n} bigint" for n in names) + ", groups string"
-    return answered.mapInArrow(finish, schema)
+    return encoded.where("a is not null").select("id", "a", "b").mapInArrow(finish, schema)
 
 
 def document_alignment(spark: SparkSession, data_dir: str) -> DataFrame:

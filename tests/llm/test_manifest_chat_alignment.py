@@ -141,3 +141,13 @@ def test_tokens_of_both_vocabularies_are_cut_where_both_end(spark):
         text = ";".join(",".join(map(str, x)) + "|" + ",".join(map(str, y)) for x, y in groups)
         assert got[key] == (n_a, n_b, len(links), len(links), sum(counts[p] == best[p[1]] for p in links), sum(counts[p] for p in links), text), key
     assert token_alignment.align_tokens(docs.limit(0)).count() == 0
+
+
+def test_aligned_documents_are_stored_one_by_one(spark, monkeypatch):
+    kept = []
+    monkeypatch.setattr(token_alignment, "stored", lambda df, store=token_alignment.stored: kept.append(store(df)) or kept[-1])
+    docs = spark.range(600).select(F.col("id").alias("doc_id"), F.lit("the cat sat on the mat").alias("text")).coalesce(1)
+    assert token_alignment.align_tokens(docs).select("n_groups").distinct().count() == 1
+    # A row that held many documents would need memory for all of them at once.
+    assert kept[0].where("a is not null").count() == 600
+    assert kept[0].agg(F.max(F.length("a"))).first()[0] < 100
