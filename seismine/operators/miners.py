@@ -137,7 +137,7 @@ def levelwise(
     Level 1 holds all occurring items; level k (2 to ``max_len``, or without end for None) holds the candidates built from the
     frequent itemsets of level k-1, by ``'union'`` or ``'extension'``. Counts of 0 are kept for
     candidates no transaction contains. Narrow transactions list their own subsets; where some are
-    wider than ``LISTED_ITEMS``, they look the candidates up by rarest item instead.
+    wider than ``LISTED_ITEMS``, the candidates are counted from bitmaps of their items instead.
     """
     keys = list(keys)
     sizes = group_sizes(weighted, keys)

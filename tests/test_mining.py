@@ -16,6 +16,7 @@ from seismine.operators.support import POLICIES, count_contained, count_label_se
 from seismine.operators.transactions import weigh
 from seismine.plans.mining import segment_rules
 from seismine.plans.segmentation import segment_events
+from seismine.session import materialize
 
 A = ["LOW_DEPTH", "LOW_MAG", "NH", "Q2"]
 B = ["MED_DEPTH", "MED_MAG", "Q4", "SH"]
@@ -144,6 +145,27 @@ def test_wide_baskets_are_counted_by_their_rarest_items(spark):
     assert counts == {i: sum(set(i) <= set(b) for b in baskets) for i in [("s0", "s1"), ("nowhere",), ("own3-1", "s2")]}
 
 
+def test_wide_baskets_make_no_row_for_every_itemset_that_they_hold(spark):
+    # Made-up baskets: all of them hold nearly every candidate.
+    items = [f"i{j:02d}" for j in range(15)]
+    baskets = [("d", [x for x in items if x != items[i % 15]], 1 + i % 6) for i in range(600)]
+    tx = materialize(spark.createDataFrame(baskets, "dataset string, items array<string>, weight bigint"))
+    triples = [list(c) for c in itertools.combinations(items, 3)]
+    wanted = spark.createDataFrame([("d", c) for c in triples], "dataset string, itemset array<string>")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        counted = count_contained(tx, wanted, ["dataset"])
+        got = {tuple(r.itemset): r.freq for r in counted.collect()}
+        nodes = [counted._jdf.queryExecution().executedPlan()]
+        for node in nodes:
+            nodes += [node.children().apply(i) for i in range(node.children().size())]
+        rows = [node.metrics().apply("numOutputRows").value() for node in nodes if node.metrics().contains("numOutputRows")]
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert got == {tuple(c): sum(w for _, b, w in baskets if set(c) <= set(b)) for c in triples}
+    assert 0 < max(rows) < 600 * 15 * 4 < 600 * len(triples) // 2
+
+
 def test_groups_too_large_for_one_tree_are_dealt_again(spark):
     rng = random.Random(5)
     baskets = [sorted(rng.sample([f"i{j}" for j in range(9)], rng.randint(2, 7))) for _ in range(250)]
