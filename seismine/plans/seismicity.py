@@ -6,6 +6,7 @@ Each function takes ``(spark, data_dir)`` and reads ``quake_feed``. SQL statemen
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,8 @@ from seismine.sources.tables import read_table
 
 EARTH_RADIUS_KM = 6371.0
 REGION_DEGREES = 10
+#: Earthquakes in the first step of the search for mainshocks, and how much each step adds to those before it.
+FIRST_STEP, STEP_GROWTH = 1000, 8
 
 
 def window_km(mag: Column) -> Column:
@@ -40,23 +43,54 @@ def distance_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Colum
     return 2 * EARTH_RADIUS_KM * F.asin(F.least(F.lit(1.0), F.sqrt(chord)))
 
 
+def magnitude_steps(placed: DataFrame) -> list[int]:
+    """Where to cut magnitudes, in hundredths and from the top, so that each step has ``STEP_GROWTH`` times the earthquakes above it."""
+    counts = placed.groupBy("hundredths").count().orderBy(F.desc("hundredths")).collect()  # one row for each hundredth of magnitude
+    cuts, above, aim = [], 0, FIRST_STEP
+    for row in counts:
+        above += row["count"]
+        if above >= aim or row is counts[-1]:
+            cuts.append(row["hundredths"])
+            aim = above * STEP_GROWTH
+    return cuts
+
+
 def find_mainshocks(events: DataFrame) -> DataFrame:
     """``(event_id, mainshock_id)`` for every aftershock in ``events``.
 
-    ``events`` has ``event_id``, ``time`` (UTC text), ``latitude``, ``longitude`` and ``mag``. The window of an
-    earthquake holds smaller and later ones near it. Of several windows that hold an event, that of the
+    ``events`` has ``event_id`` (unique), ``time`` (UTC text), ``latitude``, ``longitude`` and ``mag``. The window
+    of an earthquake holds smaller and later ones near it. Of several windows that hold an event, that of the
     greatest magnitude counts, then that of the earlier time, then that of the smaller id.
 
+    The greatest earthquakes come first, then ever larger steps of smaller ones. An event that has a mainshock
+    is not looked up again. Where earthquakes are dense, few events are left when the many small ones come, so
+    the work follows the number of events and not that of all pairs in a window.
+    """
+    seconds = F.unix_micros(F.to_timestamp("time")) / 1e6
+    placed = events.select("event_id", "latitude", "longitude", "mag", seconds.alias("t"), F.floor(F.col("mag") * 100).alias("hundredths"))
+    placed = materialize(placed)
+    found, rest, mains = [], placed, placed
+    for least in magnitude_steps(placed):
+        if found:
+            rest = materialize(rest.where(smaller).join(found[-1], "event_id", "left_anti"))
+            mains = placed.where(smaller)
+        found.append(materialize(strongest_windows(mains.where(F.col("hundredths") >= least), rest)))
+        smaller = F.col("hundredths") < least
+    return reduce(DataFrame.unionByName, found) if found else placed.select("event_id", F.col("event_id").alias("mainshock_id"))
+
+
+def strongest_windows(mains: DataFrame, events: DataFrame) -> DataFrame:
+    """``(event_id, mainshock_id)`` for each of ``events`` in the window of any of ``mains``.
+
     Earthquakes are joined over cells of space and time. Each whole magnitude has a grid of its own, as wide
     as its windows, so a window lies in few cells and an event in one cell of each grid. Space is cut as a cube
     around the globe, in which neither the 180th meridian nor the poles are a border.
     """
     lat, lon = F.radians("latitude"), F.radians("longitude")
     axes = {"x": F.cos(lat) * F.cos(lon), "y": F.cos(lat) * F.sin(lon), "z": F.sin(lat)}
-    seconds = F.unix_micros(F.to_timestamp("time")) / 1e6
-    placed = events.select("event_id", "latitude", "longitude", "mag", seconds.alias("t"), *[(a * EARTH_RADIUS_KM).alias(n) for n, a in axes.items()])
-    placed = materialize(placed.withColumn("grid", F.floor("mag").cast("int")))
-    grids = placed.select("grid").distinct()  # one row for each whole magnitude
+    axes = {name: (axis * EARTH_RADIUS_KM).alias(name) for name, axis in axes.items()}
+    mains = mains.select("*", *axes.values(), F.floor("mag").cast("int").alias("grid"))
+    grids = mains.select("grid").distinct()  # one row for each whole magnitude
     # No window of a grid is wider than that of the next whole magnitude, or longer than either formula gives.
     top = F.col("grid") + 1.0
     km, span = 2 * window_km(top), 86400 * F.greatest(window_days(top), window_days(F.least(top, F.lit(6.4999999))))
@@ -64,17 +98,20 @@ def find_mainshocks(events: DataFrame) -> DataFrame:
     covered = lambda name, reach: F.sequence(cell(F.col(name) - reach, km), cell(F.col(name) + reach, km))
 
     reach = window_km(F.col("mag")) + 1e-6
-    windows = placed.select("*", *[covered(n, reach).alias(f"{n}s") for n in axes], F.sequence(cell(F.col("t"), span), cell(F.col("t") + 86400 * window_days(F.col("mag")), span)).alias("ts"))
+    windows = mains.select("*", *[covered(n, reach).alias(f"{n}s") for n in axes], F.sequence(cell(F.col("t"), span), cell(F.col("t") + 86400 * window_days(F.col("mag")), span)).alias("ts"))
     for name in (*axes, "t"):
         windows = windows.withColumn(f"cell_{name}", F.explode(f"{name}s"))
     cells = ["grid", *[f"cell_{name}" for name in (*axes, "t")]]
-    windows = windows.select(*cells, *[F.col(c).alias(f"main_{c}") for c in ("event_id", "latitude", "longitude", "mag", "t")])
-    probes = placed.drop("grid").join(F.broadcast(grids), F.floor("mag") <= F.col("grid"))
+    extent = [window_km(F.col("mag")).alias("km"), (86400 * window_days(F.col("mag"))).alias("span")]
+    windows = windows.select(*cells, *extent, *[F.col(c).alias(f"main_{c}") for c in ("event_id", "latitude", "longitude", "mag", "t")])
+    probes = events.select("*", *axes.values()).join(F.broadcast(grids), F.floor("mag") <= F.col("grid"))
     probes = probes.select("*", *[cell(F.col(n), km).alias(f"cell_{n}") for n in axes], cell(F.col("t"), span).alias("cell_t"))
 
     later = F.col("t") - F.col("main_t")
-    inside = (F.col("mag") < F.col("main_mag")) & (later > 0) & (later <= 86400 * window_days(F.col("main_mag")))
-    near = distance_km(F.col("latitude"), F.col("longitude"), F.col("main_latitude"), F.col("main_longitude")) <= window_km(F.col("main_mag"))
+    inside = (F.col("mag") < F.col("main_mag")) & (later > 0) & (later <= F.col("span"))
+    # Most pairs lie too far apart in latitude alone, which is quick to see.
+    inside &= F.abs(F.col("latitude") - F.col("main_latitude")) * math.radians(EARTH_RADIUS_KM) <= F.col("km") + 1e-6
+    near = distance_km(F.col("latitude"), F.col("longitude"), F.col("main_latitude"), F.col("main_longitude")) <= F.col("km")
     first = F.struct(-F.col("main_mag"), "main_t", "main_event_id")
     return probes.join(windows, cells).where(inside & near).groupBy("event_id").agg(F.min_by("main_event_id", first).alias("mainshock_id"))
 
